@@ -154,3 +154,30 @@ def auc_from_running(running: DataFrame) -> DataFrame:
 def class_running(long_df: DataFrame, label: str, ranges: int | None = None) -> DataFrame:
     """Value counts split by class with running class counts."""
     return with_running(value_counts(long_df, label), ("n", "n_bad", "n_good"), ranges)
+
+
+def with_next_value(counts: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Add ``next_value``: the next larger distinct value of the same variable.
+
+    ``counts`` holds one row per ``(variable, value)``. The lead is taken inside
+    value ranges; the last row of a range takes the smallest value of the next
+    non-empty range from a ``variables x ranges`` table.
+    """
+    ranges = ranges or default_ranges(counts)
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = (counts.groupBy("variable")
+                  .agg(F.array_distinct(F.percentile_approx("value", probs, 10000)).alias("_bounds")))
+        ranged = (counts.join(F.broadcast(bounds), "variable")
+                  .withColumn("_range", F.size(F.filter("_bounds", lambda b: b < F.col("value"))))
+                  .drop("_bounds"))
+    else:
+        ranged = counts.withColumn("_range", F.lit(0))
+    mins = ranged.groupBy("variable", "_range").agg(F.min("value").alias("_min"))
+    following = Window.partitionBy("variable").orderBy("_range")
+    heads = mins.select("variable", "_range", F.lead("_min").over(following).alias("_next_head"))
+    inside = Window.partitionBy("variable", "_range").orderBy("value")
+    keep = [c for c in ranged.columns if c != "_range"]
+    return (ranged.join(F.broadcast(heads), ["variable", "_range"])
+            .select(*keep, F.coalesce(F.lead("value").over(inside), F.col("_next_head"))
+                    .alias("next_value")))
