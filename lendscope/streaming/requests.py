@@ -212,7 +212,7 @@ def process_batch(out: BatchFolders, known_ids: DataFrame, scores: DataFrame,
             new_arrivals = arrivals.join(seen_arrivals.select("request_id", "received_at"),
                                          ["request_id", "received_at"], "left_anti")
         out.write(arrivals, "arrivals", batch_id)
-        dur = (F.col("completed_at").cast("double") - F.col("received_at").cast("double"))
+        dur = (F.unix_micros("completed_at") - F.unix_micros("received_at")) / 1e6
         timed = new_arrivals.where(F.col("completed_at").isNotNull()).select(dur.alias("d"))
         out.write(timed.agg(*[F.count_if(F.col("d") <= b).alias(f"le_{i}")
                               for i, b in enumerate(LATENCY_BUCKETS)],
@@ -291,7 +291,7 @@ def dedup_view(out: BatchFolders) -> DataFrame:
         F.sum("copies").alias("copies"),
         F.min_by("event_time", "received_at").alias("_sent")).select(
         "request_id", "first_received_at", "last_received_at", "arrivals", "copies",
-        (F.col("first_received_at").cast("double") - F.col("_sent").cast("double")).alias("lag_seconds"))
+        ((F.unix_micros("first_received_at") - F.unix_micros("_sent")) / 1e6).alias("lag_seconds"))
 
 
 def decisions_view(out: BatchFolders) -> DataFrame:
