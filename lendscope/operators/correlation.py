@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import ranks
@@ -81,3 +81,50 @@ def collinearity_walk(candidates: list[tuple[str, float]], rho: dict[tuple[str,
             else:
                 kept[e], lost_to[e] = False, c
     return [(name, power[name], kept[name], lost_to[name]) for name in order]
+
+
+# Value buckets per column for the approximate matrix; ties inside a bucket
+# move a normalised rank by at most 1 / APPROX_BUCKETS.
+APPROX_BUCKETS = 2048
+
+
+def spearman_matrix_approx(df: DataFrame, columns: Sequence[str], buckets: int = APPROX_BUCKETS) -> DataFrame:
+    """Spearman per pair on complete rows, with values replaced by quantile buckets.
+
+    Pairs are reduced at once to ``(pair, bucket_a, bucket_b)`` cell counts by
+    map-side aggregation, so the shuffle carries cells, not rows; ranks and the
+    Pearson moments come from the cells. Columns with fewer distinct values than
+    buckets keep their exact ranks.
+    """
+    cols = list(columns)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.select(*[F.array_distinct(F.percentile_approx(F.col(f"`{c}`").cast("double"), probs, 100000))
+                         .alias(f"b{i}") for i, c in enumerate(cols)]).first()
+    bucketed = df.select(*[F.when(F.col(f"`{c}`").isNotNull(),
+                                  F.size(F.filter(F.array(*[F.lit(float(v)) for v in (bounds[f"b{i}"] or [])]),
+                                                  lambda e: e < F.col(f"`{c}`").cast("double"))))
+                           .alias(c) for i, c in enumerate(cols)])
+    cells = pairs_long(bucketed, cols).groupBy("pair_id", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    w_a = Window.partitionBy("pair_id").orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
+    w_b = Window.partitionBy("pair_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    side_a = cells.groupBy("pair_id", "a").agg(F.sum("c").alias("na")).select(
+        "pair_id", "a", (F.coalesce(F.sum("na").over(w_a), F.lit(0)) + (F.col("na") + 1) / 2.0).alias("ra"))
+    side_b = cells.groupBy("pair_id", "b").agg(F.sum("c").alias("nb")).select(
+        "pair_id", "b", (F.coalesce(F.sum("nb").over(w_b), F.lit(0)) + (F.col("nb") + 1) / 2.0).alias("rb"))
+    ranked = cells.join(side_a, ["pair_id", "a"]).join(side_b, ["pair_id", "b"])
+    m = ranked.groupBy("pair_id").agg(
+        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("ra")).alias("sa"),
+        F.sum(F.col("c") * F.col("rb")).alias("sb"),
+        F.sum(F.col("c") * F.col("ra") * F.col("ra")).alias("saa"),
+        F.sum(F.col("c") * F.col("rb") * F.col("rb")).alias("sbb"),
+        F.sum(F.col("c") * F.col("ra") * F.col("rb")).alias("sab"))
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")
+    va = F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / F.col("n")
+    ok = (F.col("n") >= 2) & (va > 1e-9) & (vb > 1e-9)
+    rho = F.when(ok, F.least(F.lit(1.0), F.abs(cov / F.sqrt(va * vb))))
+    names = df.sparkSession.createDataFrame(
+        [(i * len(cols) + j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))],
+        "pair_id long, variable_a string, variable_b string")
+    return (names.join(m, "pair_id", "left")
+            .select("variable_a", "variable_b", F.coalesce("n", F.lit(0)).alias("n"), rho.alias("rho")))

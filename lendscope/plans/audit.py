@@ -288,3 +288,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_n(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     return sampling.sample_n(_people(spark, data_dir).select(KEY, LABEL), n)
+
+
+def spearman_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    people = _people(spark, data_dir)
+    return correlation.spearman_matrix_approx(people, numeric_columns(people))

@@ -252,10 +252,15 @@ def live_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def run_request_stream(spark: SparkSession, data_dir: str, out_dir: str,
-                       checkpoint: str | None = None) -> BatchFolders:
-    """Process every available request (``availableNow``) and return the output folders."""
+                       checkpoint: str | None = None, scores: DataFrame | None = None) -> BatchFolders:
+    """Process every available request (``availableNow``) and return the output folders.
+
+    ``scores`` (``SK_ID_CURR, p``) replaces the stored live-model scores, for
+    example with scores from a freshly trained model.
+    """
     out = BatchFolders(spark, out_dir)
-    known, scores = live_lookups(spark, data_dir)
+    known, stored = live_lookups(spark, data_dir)
+    scores = stored if scores is None else scores
     handler: Callable[[DataFrame, int], None] = (
         lambda b, i: process_batch(out, known, scores, b, i))
     query = (request_stream(spark, data_dir).writeStream
