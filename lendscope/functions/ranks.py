@@ -24,11 +24,18 @@ from pyspark.sql import functions as F
 
 # Upper bound on value ranges per variable; keeps the broadcast offset table small.
 MAX_RANGES = 256
+# Distinct values one window task may sort; more values per variable split into ranges.
+ROWS_PER_RANGE = 500_000
 
 
-def default_ranges(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_RANGES, parts))
+def default_ranges(counts: DataFrame) -> int:
+    """Ranges needed so no window task sorts more than ``ROWS_PER_RANGE`` values.
+
+    Reads only the per-variable size of the distinct-value table (one small
+    aggregation; cheap when that table is materialised).
+    """
+    widest = counts.groupBy("variable").count().agg(F.max("count")).first()[0] or 0
+    return max(1, min(MAX_RANGES, -(-widest // ROWS_PER_RANGE)))
 
 
 def long_form(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
@@ -53,9 +60,13 @@ def with_running(counts: DataFrame, measures: Sequence[str] = ("n",),
                  ranges: int | None = None) -> DataFrame:
     """Add ``<m>_below`` (sum over smaller values) and ``<m>_total`` per variable.
 
-    ``counts`` must hold one row per ``(variable, value)``.
+    ``counts`` must hold one row per ``(variable, value)``. Without an explicit
+    ``ranges`` the counts are materialised (reliable checkpoint) so that sizing
+    the ranges and computing the sums read them once.
     """
-    ranges = ranges or default_ranges(counts)
+    if ranges is None:
+        counts = counts.checkpoint()
+        ranges = default_ranges(counts)
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = (counts.groupBy("variable")
@@ -151,9 +162,37 @@ def auc_from_running(running: DataFrame) -> DataFrame:
                           (F.col("n_bad") * F.col("n_good")).cast("double")).alias("auc"))
 
 
-def class_running(long_df: DataFrame, label: str, ranges: int | None = None) -> DataFrame:
-    """Value counts split by class with running class counts."""
-    return with_running(value_counts(long_df, label), ("n", "n_bad", "n_good"), ranges)
+def class_running(long_df: DataFrame, label: str, ranges: int | None = None,
+                  materialize: bool = True) -> DataFrame:
+    """Value counts split by class with running class counts.
+
+    The counts are read by several statistics (AUC, quantile edges, bins,
+    moments), so by default they are cut from their lineage with a reliable
+    checkpoint: the source is scanned and aggregated once.
+    """
+    counts = value_counts(long_df, label)
+    running = with_running(counts, ("n", "n_bad", "n_good"), ranges)
+    return running.checkpoint() if materialize else running
+
+
+def moments_from_counts(counts: DataFrame) -> DataFrame:
+    """Per variable: n, distinct values, population skewness and excess kurtosis.
+
+    Central moments are taken around the exact mean in a second pass over the
+    distinct value counts, as Spark's own ``skewness`` and ``kurtosis`` define them.
+    """
+    first = counts.groupBy("variable").agg(
+        F.sum("n").alias("_n"), F.count(F.lit(1)).alias("distinct_values"),
+        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("_mean"))
+    d = F.col("value") - F.col("_mean")
+    m = (counts.join(F.broadcast(first), "variable").groupBy("variable", "_n", "distinct_values").agg(
+        (F.sum(F.col("n") * d * d) / F.first("_n")).alias("_m2"),
+        (F.sum(F.col("n") * d * d * d) / F.first("_n")).alias("_m3"),
+        (F.sum(F.col("n") * d * d * d * d) / F.first("_n")).alias("_m4")))
+    ok = F.col("_m2") > 0
+    return m.select("variable", F.col("_n").alias("n"), "distinct_values",
+                    F.when(ok, F.col("_m3") / F.pow(F.col("_m2"), 1.5)).alias("skewness"),
+                    F.when(ok, F.col("_m4") / (F.col("_m2") * F.col("_m2")) - 3.0).alias("kurtosis"))
 
 
 def with_next_value(counts: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -163,7 +202,9 @@ def with_next_value(counts: DataFrame, ranges: int | None = None) -> DataFrame:
     value ranges; the last row of a range takes the smallest value of the next
     non-empty range from a ``variables x ranges`` table.
     """
-    ranges = ranges or default_ranges(counts)
+    if ranges is None:
+        counts = counts.checkpoint()
+        ranges = default_ranges(counts)
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         bounds = (counts.groupBy("variable")

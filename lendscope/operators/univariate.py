@@ -93,9 +93,10 @@ def information_value(long_df: DataFrame, label: str = LABEL, bins: int = 10,
             .select("variable", "iv", iv_grade(F.col("iv")).alias("iv_interpretation")))
 
 
-def auc_and_iv(long_df: DataFrame, label: str = LABEL, bins: int = 10) -> DataFrame:
+def auc_and_iv(long_df: DataFrame, label: str = LABEL, bins: int = 10,
+               running: DataFrame | None = None) -> DataFrame:
     """AUC, IV and their grade for every feature from one set of value counts."""
-    running = ranks.class_running(long_df, label)
+    running = running if running is not None else ranks.class_running(long_df, label)
     auc = ranks.auc_from_running(running)
     woe = woe_table(long_df, label, bins, running)
     iv = woe.groupBy("variable").agg(F.sum("iv_part").alias("iv"))
@@ -146,13 +147,16 @@ def pillar(name: Column) -> Column:
 
 
 def univariate_audit(long_df: DataFrame, label: str = LABEL) -> DataFrame:
-    """One row per non-constant feature: shape, AUC, IV, power, grade and pillar."""
-    stats = auc_and_iv(long_df, label)
-    shape = shape_moments(long_df)
-    distinct = long_df.groupBy("variable").agg(
-        (F.min("value") < F.max("value")).alias("_varies"))
-    return (stats.join(shape.select("variable", "skewness", "kurtosis"), "variable")
-            .join(distinct.where("_varies"), "variable")
+    """One row per non-constant feature: shape, AUC, IV, power, grade and pillar.
+
+    Every statistic derives from one materialised table of class-split value
+    counts, so the source is scanned once.
+    """
+    running = ranks.class_running(long_df, label)
+    stats = auc_and_iv(long_df, label, running=running)
+    shape = ranks.moments_from_counts(running.select("variable", "value", "n"))
+    return (stats.join(shape.where(F.col("distinct_values") >= 2)
+                       .select("variable", "skewness", "kurtosis"), "variable")
             .select("variable", "skewness", "kurtosis", "auc", "iv",
                     pillar(F.col("variable")).alias("pillar"), "predictive_power",
                     "iv_interpretation"))
