@@ -58,9 +58,14 @@ def _numeric_long(stacked: DataFrame) -> DataFrame:
         (F.col("side") == "current").cast("int").alias("_cur"))
 
 
-def ks_tests(stacked: DataFrame) -> DataFrame:
+def numeric_running(stacked: DataFrame) -> DataFrame:
+    """Materialised running counts of numeric values split by side (current = 1)."""
+    return ranks.class_running(_numeric_long(stacked), "_cur")
+
+
+def ks_tests(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
     """Two-sample KS statistic and asymptotic p per numeric field."""
-    running = ranks.class_running(_numeric_long(stacked), "_cur")
+    running = running if running is not None else numeric_running(stacked)
     f_cur = (F.col("n_bad_below") + F.col("n_bad")) / F.col("n_bad_total")
     f_base = (F.col("n_good_below") + F.col("n_good")) / F.col("n_good_total")
     d = running.where((F.col("n_bad_total") > 0) & (F.col("n_good_total") > 0)).groupBy("variable").agg(
@@ -109,8 +114,8 @@ def categorical_tests(stacked: DataFrame) -> DataFrame:
     return ztests.unionByName(chi)
 
 
-def drift_tests(stacked: DataFrame) -> DataFrame:
-    tests = ks_tests(stacked).unionByName(categorical_tests(stacked))
+def drift_tests(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
+    tests = ks_tests(stacked, running).unionByName(categorical_tests(stacked))
     return tests.withColumn("drifted", F.col("p_value") < ALPHA)
 
 
@@ -131,23 +136,27 @@ def _js(stacked_values: DataFrame) -> DataFrame:
         F.sqrt(F.greatest(F.col("_jsd"), F.lit(0.0))).alias("score"))
 
 
-def drift_distances(stacked: DataFrame) -> DataFrame:
-    """Normalised Wasserstein for rich numerics, Jensen-Shannon distance otherwise."""
-    nums = _numeric_long(stacked)
-    base_stats = nums.where(F.col("_cur") == 0).groupBy("variable").agg(
-        F.count_distinct("value").alias("_nd"), F.stddev_pop("value").alias("_sd"))
+def drift_distances(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
+    """Normalised Wasserstein for rich numerics, Jensen-Shannon distance otherwise.
+
+    The Wasserstein integral reuses the side-split running counts of the KS
+    test: per distinct value, the CDF gap times the distance to the next value.
+    """
+    running = running if running is not None else numeric_running(stacked)
+    d = F.col("value") - F.col("_mean")
+    base = running.where(F.col("n_good") > 0)
+    first = base.groupBy("variable").agg(
+        F.count(F.lit(1)).alias("_nd"), F.sum("n_good").alias("_n"),
+        (F.sum(F.col("n_good") * F.col("value")) / F.sum("n_good")).alias("_mean"))
+    spread = (base.join(F.broadcast(first), "variable").groupBy("variable", "_nd", "_n")
+              .agg(F.sqrt(F.sum(F.col("n_good") * d * d) / F.first("_n")).alias("_sd")))
     sides_present = (stacked.where(F.col("num").isNotNull() | F.col("text").isNotNull())
                      .groupBy("field").agg(F.count_distinct("side").alias("_sides")))
-    rich = base_stats.where(F.col("_nd") > FEW_VALUES).select("variable", "_sd")
-    counts = (nums.join(F.broadcast(rich.select("variable")), "variable")
-              .groupBy("variable", "value").agg(
-                  F.count_if(F.col("_cur") == 1).alias("n_bad"),
-                  F.count_if(F.col("_cur") == 0).alias("n_good")))
-    running = ranks.with_running(counts, ("n_bad", "n_good"))
-    nxt = ranks.with_next_value(counts).select("variable", "value", "next_value")
+    rich = spread.where(F.col("_nd") > FEW_VALUES).select("variable", "_sd")
+    nxt = ranks.with_next_value(running.select("variable", "value")).select("variable", "value", "next_value")
     gap = F.abs((F.col("n_bad_below") + F.col("n_bad")) / F.col("n_bad_total")
                 - (F.col("n_good_below") + F.col("n_good")) / F.col("n_good_total"))
-    area = (running.join(nxt, ["variable", "value"])
+    area = (running.join(F.broadcast(rich.select("variable")), "variable").join(nxt, ["variable", "value"])
             .where((F.col("n_bad_total") > 0) & (F.col("n_good_total") > 0))
             .groupBy("variable").agg(F.sum(F.coalesce(gap * (F.col("next_value") - F.col("value")),
                                                       F.lit(0.0))).alias("_w")))
