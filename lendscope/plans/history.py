@@ -80,5 +80,8 @@ def history_feature_power(spark: SparkSession, data_dir: str) -> DataFrame:
     prv = previous_rollup(spark, data_dir)
     wide = people.join(bu, KEY, "left").join(prv, KEY, "left")
     long_df = univariate.audit_long(wide, history_columns())
-    return univariate.auc_and_iv(long_df).select(
-        "variable", "n", "auc", "iv", "predictive_power", "iv_interpretation")
+    stats = univariate.auc_and_iv(long_df).select("variable", "n", "auc", "iv", "predictive_power")
+    names = spark.createDataFrame([(c,) for c in history_columns()], "variable string")
+    return names.join(stats, "variable", "left").select(
+        "variable", F.coalesce("n", F.lit(0)).alias("n"), "auc", "iv", "predictive_power",
+        univariate.iv_grade(F.col("iv")).alias("iv_interpretation"))
