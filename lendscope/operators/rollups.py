@@ -19,21 +19,53 @@ def _sum0(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def _share_map(df: DataFrame, key: str, column: str, alias: str) -> DataFrame:
-    """``(key, alias map<string,double>)``: share of rows per exact non-null value.
-
-    The denominator counts every row of the key, null values included. Counts
-    are taken per ``(key, value)`` first, so the list gathered per key is
-    bounded by the number of distinct values, not by rows.
+def rollup_with_shares(df: DataFrame, key: str, categories: list[str], numeric: list[tuple[str, str, str]],
+                       share_names: list[str]) -> DataFrame:
+    """One scan: numeric summaries and per-category row shares per ``key``.
+
+    Level one aggregates per ``(key, categories...)`` with decomposable partial
+    results (min, max, sum, non-null count, rows), map-side combined; level two
+    merges them per key and builds each share map from the per-combination row
+    counts, a list bounded by the category vocabularies. ``numeric`` holds
+    ``(output, function, column)`` with function one of min, max, sum0, mean, rows.
     """
-    per_value = (df.groupBy(key, column).agg(F.count(F.lit(1)).alias("_c")))
-    return per_value.groupBy(key).agg(
-        F.sum("_c").alias("_rows"),
-        F.collect_list(F.when(F.col(column).isNotNull(),
-                              F.struct(F.col(column).alias("k"), F.col("_c").alias("v")))).alias("_e"),
-    ).select(key, F.transform_values(
-        F.map_from_entries("_e"),
-        lambda k, v: v.cast("double") / F.col("_rows")).alias(alias))
+    parts: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    for out, fn, col in numeric:
+        if fn == "min":
+            parts.append(F.min(col).alias(f"_p_{out}"))
+        elif fn == "max":
+            parts.append(F.max(col).alias(f"_p_{out}"))
+        elif fn in ("sum0", "mean"):
+            parts += [F.sum(col).alias(f"_s_{out}"), F.count(col).alias(f"_c_{out}")]
+    level1 = df.groupBy(key, *categories).agg(*parts)
+    merges: list[Column] = [F.sum("_rows").alias("_rows"),
+                            F.collect_list(F.struct(*[F.col(c) for c in categories], F.col("_rows"))).alias("_e")]
+    for out, fn, col in numeric:
+        if fn == "min":
+            merges.append(F.min(f"_p_{out}").alias(out))
+        elif fn == "max":
+            merges.append(F.max(f"_p_{out}").alias(out))
+        elif fn in ("sum0", "mean"):
+            merges += [F.sum(f"_s_{out}").alias(f"_s_{out}"), F.sum(f"_c_{out}").alias(f"_c_{out}")]
+    level2 = level1.groupBy(key).agg(*merges)
+    outs: list[Column] = [F.col(key)]
+    for out, fn, col in numeric:
+        if fn in ("min", "max"):
+            outs.append(F.col(out))
+        elif fn == "sum0":
+            outs.append(F.coalesce(F.col(f"_s_{out}").cast("double"), F.lit(0.0)).alias(out))
+        elif fn == "mean":
+            outs.append(F.when(F.col(f"_c_{out}") > 0, F.col(f"_s_{out}") / F.col(f"_c_{out}")).alias(out))
+        elif fn == "rows":
+            outs.append(F.col("_rows").alias(out))
+    for cat, name in zip(categories, share_names):
+        present = F.filter("_e", lambda e: e[cat].isNotNull())
+        values = F.array_distinct(F.transform(present, lambda e: e[cat]))
+        shares = F.transform(values, lambda v: F.aggregate(
+            F.filter(present, lambda e: e[cat] == v), F.lit(0).cast("long"),
+            lambda acc, e: acc + e["_rows"]).cast("double") / F.col("_rows"))
+        outs.append(F.map_from_arrays(values, shares).alias(name))
+    return level2.select(*outs)
 
 
 def history_span(bureau_balance: DataFrame) -> DataFrame:
@@ -57,20 +89,15 @@ BUREAU_NUMERIC = ["DAYS_CREDIT_MIN", "DAYS_CREDIT_MAX", "DAYS_CREDIT_MEAN",
 
 
 def bureau_rollup(bureau: DataFrame) -> DataFrame:
-    """Per applicant: credit ages, amounts and debts, and status and type shares."""
-    numeric = bureau.groupBy("SK_ID_CURR").agg(
-        F.min("DAYS_CREDIT").alias("DAYS_CREDIT_MIN"),
-        F.max("DAYS_CREDIT").alias("DAYS_CREDIT_MAX"),
-        F.avg("DAYS_CREDIT").alias("DAYS_CREDIT_MEAN"),
-        _sum0(F.col("AMT_CREDIT_SUM")).alias("AMT_CREDIT_SUM_SUM"),
-        F.avg("AMT_CREDIT_SUM").alias("AMT_CREDIT_SUM_MEAN"),
-        F.max("AMT_CREDIT_SUM").alias("AMT_CREDIT_SUM_MAX"),
-        _sum0(F.col("AMT_CREDIT_SUM_DEBT")).alias("AMT_CREDIT_SUM_DEBT_SUM"),
-        F.avg("AMT_CREDIT_SUM_DEBT").alias("AMT_CREDIT_SUM_DEBT_MEAN"),
-        F.max("AMT_CREDIT_SUM_DEBT").alias("AMT_CREDIT_SUM_DEBT_MAX"))
-    active = _share_map(bureau, "SK_ID_CURR", "CREDIT_ACTIVE", "active_share")
-    ctype = _share_map(bureau, "SK_ID_CURR", "CREDIT_TYPE", "type_share")
-    return numeric.join(active, "SK_ID_CURR").join(ctype, "SK_ID_CURR")
+    """Per applicant: credit ages, amounts and debts, and status and type shares (one scan)."""
+    return rollup_with_shares(bureau, "SK_ID_CURR", ["CREDIT_ACTIVE", "CREDIT_TYPE"], [
+        ("DAYS_CREDIT_MIN", "min", "DAYS_CREDIT"), ("DAYS_CREDIT_MAX", "max", "DAYS_CREDIT"),
+        ("DAYS_CREDIT_MEAN", "mean", "DAYS_CREDIT"),
+        ("AMT_CREDIT_SUM_SUM", "sum0", "AMT_CREDIT_SUM"), ("AMT_CREDIT_SUM_MEAN", "mean", "AMT_CREDIT_SUM"),
+        ("AMT_CREDIT_SUM_MAX", "max", "AMT_CREDIT_SUM"),
+        ("AMT_CREDIT_SUM_DEBT_SUM", "sum0", "AMT_CREDIT_SUM_DEBT"),
+        ("AMT_CREDIT_SUM_DEBT_MEAN", "mean", "AMT_CREDIT_SUM_DEBT"),
+        ("AMT_CREDIT_SUM_DEBT_MAX", "max", "AMT_CREDIT_SUM_DEBT")], ["active_share", "type_share"])
 
 
 INSTALLMENT_COLUMNS = ["INST_DAYS_DIFF_MAX", "INST_DAYS_DIFF_MEAN", "INST_DAYS_DIFF_SUM",
@@ -106,30 +133,17 @@ def installment_rollup(installments: DataFrame) -> DataFrame:
         _sum0(F.col("AMT_PAYMENT")).alias("AMT_PAYMENT_SUM"))
 
 
-def _numeric_and_status(df: DataFrame, numeric: list[Column]) -> DataFrame:
-    """Per loan: numeric aggregates joined to the status share map.
-
-    Both sides come out hash-partitioned by loan, so the join adds no shuffle.
-    """
-    key = "SK_ID_PREV"
-    stats = df.groupBy(key).agg(*numeric)
-    status = _share_map(df, key, "NAME_CONTRACT_STATUS", "status_share")
-    return stats.join(status, key)
-
-
 POS_COLUMNS = ["MONTHS_BALANCE_MAX", "MONTHS_BALANCE_MEAN", "MONTHS_BALANCE_SIZE",
                "SK_DPD_MAX", "SK_DPD_MEAN", "SK_DPD_DEF_MAX", "SK_DPD_DEF_MEAN"]
 
 
 def pos_rollup(pos_cash: DataFrame) -> DataFrame:
     """Per cash or consumer loan: history length, days past due, status shares."""
-    rows = pos_cash.dropDuplicates()
-    return _numeric_and_status(rows, [
-        F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX"),
-        F.avg("MONTHS_BALANCE").alias("MONTHS_BALANCE_MEAN"),
-        F.count(F.lit(1)).alias("MONTHS_BALANCE_SIZE"),
-        F.max("SK_DPD").alias("SK_DPD_MAX"), F.avg("SK_DPD").alias("SK_DPD_MEAN"),
-        F.max("SK_DPD_DEF").alias("SK_DPD_DEF_MAX"), F.avg("SK_DPD_DEF").alias("SK_DPD_DEF_MEAN")])
+    return rollup_with_shares(pos_cash.dropDuplicates(), "SK_ID_PREV", ["NAME_CONTRACT_STATUS"], [
+        ("MONTHS_BALANCE_MAX", "max", "MONTHS_BALANCE"), ("MONTHS_BALANCE_MEAN", "mean", "MONTHS_BALANCE"),
+        ("MONTHS_BALANCE_SIZE", "rows", ""),
+        ("SK_DPD_MAX", "max", "SK_DPD"), ("SK_DPD_MEAN", "mean", "SK_DPD"),
+        ("SK_DPD_DEF_MAX", "max", "SK_DPD_DEF"), ("SK_DPD_DEF_MEAN", "mean", "SK_DPD_DEF")], ["status_share"])
 
 
 CARD_COLUMNS = ["AMT_BALANCE_MAX", "AMT_BALANCE_MEAN", "AMT_BALANCE_SUM",
@@ -139,13 +153,12 @@ CARD_COLUMNS = ["AMT_BALANCE_MAX", "AMT_BALANCE_MEAN", "AMT_BALANCE_SUM",
 
 def card_rollup(card: DataFrame) -> DataFrame:
     """Per revolving loan: balances, limits, days past due and status shares."""
-    return _numeric_and_status(card, [
-        F.max("AMT_BALANCE").alias("AMT_BALANCE_MAX"),
-        F.avg("AMT_BALANCE").alias("AMT_BALANCE_MEAN"),
-        _sum0(F.col("AMT_BALANCE")).alias("AMT_BALANCE_SUM"),
-        F.max("AMT_CREDIT_LIMIT_ACTUAL").alias("AMT_CREDIT_LIMIT_ACTUAL_MAX"),
-        F.avg("AMT_CREDIT_LIMIT_ACTUAL").alias("AMT_CREDIT_LIMIT_ACTUAL_MEAN"),
-        F.max("SK_DPD").alias("SK_DPD_MAX"), F.avg("SK_DPD").alias("SK_DPD_MEAN")])
+    return rollup_with_shares(card, "SK_ID_PREV", ["NAME_CONTRACT_STATUS"], [
+        ("AMT_BALANCE_MAX", "max", "AMT_BALANCE"), ("AMT_BALANCE_MEAN", "mean", "AMT_BALANCE"),
+        ("AMT_BALANCE_SUM", "sum0", "AMT_BALANCE"),
+        ("AMT_CREDIT_LIMIT_ACTUAL_MAX", "max", "AMT_CREDIT_LIMIT_ACTUAL"),
+        ("AMT_CREDIT_LIMIT_ACTUAL_MEAN", "mean", "AMT_CREDIT_LIMIT_ACTUAL"),
+        ("SK_DPD_MAX", "max", "SK_DPD"), ("SK_DPD_MEAN", "mean", "SK_DPD")], ["status_share"])
 
 
 # Previous-application columns summarised by min, max and mean.
