@@ -126,11 +126,14 @@ class MatrixState:
 def fit_matrix(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> MatrixState:
     """Fit medians, scaling and vocabularies on ``train``; collect only the small state."""
     state = MatrixState(list(numeric), list(categorical))
-    for r in fit_medians(train, numeric).collect():
-        state.medians[r["column_name"]] = r["median"]
-    for r in fit_scaling(train, state.medians, numeric).collect():
-        state.means[r["column_name"]] = r["mean"]
-        state.scales[r["column_name"]] = r["scale"]
+    if numeric:
+        for r in fit_medians(train, numeric).collect():
+            state.medians[r["column_name"]] = r["median"]
+        for r in fit_scaling(train, state.medians, numeric).collect():
+            state.means[r["column_name"]] = r["mean"]
+            state.scales[r["column_name"]] = r["scale"]
+    if not categorical:
+        return state
     vocab = fit_vocabulary(train, categorical)
     counts = vocab.groupBy("column_name").count().collect()
     too_big = [r["column_name"] for r in counts if r["count"] > MAX_CATEGORIES]

@@ -103,10 +103,14 @@ def trained(spark: SparkSession, data_dir: str) -> Fitted:
     f = fitted(spark, data_dir)
     if f.champion_path is not None:
         return f
-    master = history.master_table(spark, data_dir)
+    from lendscope.plans import selection
     split = f.app_matrix.select(KEY, "split")
-    master = master.join(split, KEY)
-    num, cat = numeric_columns(master.drop("split")), string_columns(master.drop("split"))
+    master_all = history.master_table(spark, data_dir).join(split, KEY).checkpoint()
+    # Selection is fitted on training rows only; its caps and log list are applied to every row.
+    _, manifest = selection.fit_selection(
+        spark, master_all.where(F.col("split") == "train").drop("split"), f"{f.root}/selection")
+    master = selection.apply_selection(master_all.drop("split"), manifest).join(split, KEY)
+    num, cat = manifest["numeric"], manifest["categorical"]
     state = preprocess.fit_matrix(master.where(F.col("split") == "train"), num, cat)
     state.save(spark, f"{f.root}/model_state")
     base = state.transform(master, keep=(KEY, LABEL, "split"))

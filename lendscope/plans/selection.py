@@ -33,7 +33,27 @@ def _role(name: str, numeric: set[str]) -> str:
 
 
 def run_select_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    master = history.master_table(spark, data_dir)
+    report, _ = fit_selection(spark, history.master_table(spark, data_dir), out_dir)
+    return report
+
+
+def apply_selection(master: DataFrame, manifest: dict) -> DataFrame:
+    """Apply a fitted selection: sentinel, years, stored caps and logs, kept columns only."""
+    frame = master
+    if "DAYS_EMPLOYED" in frame.columns:
+        frame = frame.withColumn("DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") != encoding.NO_DATE,
+                                                         F.col("DAYS_EMPLOYED")))
+    frame = frame.withColumns({
+        "YEARS_BIRTH": encoding.years_birth(F.col("DAYS_BIRTH")),
+        "YEARS_EMPLOYED": encoding.years_employed(F.col("DAYS_EMPLOYED"))})
+    frame = frame.withColumns({**{c: F.when(F.col(c) > cap, F.lit(cap)).otherwise(F.col(c))
+                                  for c, cap in manifest["caps"].items()},
+                               **{c: F.log1p(F.col(c).cast("double")) for c in manifest["log1p"]}})
+    return frame.select(KEY, LABEL, *manifest["numeric"], *manifest["categorical"])
+
+
+def fit_selection(spark: SparkSession, master: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
+    """Run every selection step on ``master``; return the per-column report and the manifest."""
     dup = master.groupBy(KEY).count().where(F.col("count") > 1).limit(1).count()
     if dup:
         raise ValueError("applicant keys are not unique in the master table")
@@ -109,8 +129,9 @@ def run_select_features(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         "overwrite").text(f"{out_dir}/manifest")
     rows = [(c, _role(c, numeric), status[c]["kept"], status[c]["drop_step"], status[c]["transform"])
             for c in order]
-    return spark.createDataFrame(rows, "column_name string, role string, kept boolean, drop_step string, "
-                                       "transform string")
+    report = spark.createDataFrame(rows, "column_name string, role string, kept boolean, drop_step string, "
+                                         "transform string")
+    return report, manifest
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
