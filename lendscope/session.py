@@ -62,3 +62,24 @@ def work_path(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession, folder: str) -> str:
+    """Zip this package into ``folder`` (a driver-side path) and add it to the workers' path.
+
+    Needed when the package is not installed on the executors: the pandas UDFs
+    and ``mapInPandas`` functions are pickled by module reference.
+    """
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(folder, "lendscope.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for base, _, files in os.walk(os.path.join(root, "lendscope")):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(out)
+    return out
