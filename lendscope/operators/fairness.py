@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.sources.tables import KEY, LABEL
+from lendscope.sources.tables import LABEL
 
 # Attributes audited for disparities of the deployed scores.
 SENSITIVE_ATTRIBUTES = ["CODE_GENDER", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE",
