@@ -19,16 +19,19 @@ from lendscope.functions import ranks
 RHO_LIMIT = 0.80
 
 
-def pairs_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _all_pairs(n: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(n) for j in range(i + 1, n)]
+
+
+def pairs_long(df: DataFrame, columns: Sequence[str], pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """``(pair_id, a, b)`` for each row and each pair with both values present."""
     cols = list(columns)
     entries = []
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            a, b = F.col(f"`{cols[i]}`").cast("double"), F.col(f"`{cols[j]}`").cast("double")
-            entries.append(F.when(a.isNotNull() & b.isNotNull(),
-                                  F.struct(F.lit(i * len(cols) + j).alias("pair_id"),
-                                           a.alias("a"), b.alias("b"))))
+    for i, j in (pairs if pairs is not None else _all_pairs(len(cols))):
+        a, b = F.col(f"`{cols[i]}`").cast("double"), F.col(f"`{cols[j]}`").cast("double")
+        entries.append(F.when(a.isNotNull() & b.isNotNull(),
+                              F.struct(F.lit(i * len(cols) + j).alias("pair_id"),
+                                       a.alias("a"), b.alias("b"))))
     arr = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return df.select(F.inline(arr))
 
@@ -40,10 +43,50 @@ def _mid_ranks(pairs: DataFrame, side: str) -> DataFrame:
                            (F.col("n_below") + (F.col("n") + 1) / 2.0).alias(f"r_{side}"))
 
 
+def _complete_pairs_rho(df: DataFrame, full: list[str]) -> list[tuple[str, str, int, float | None]]:
+    """Spearman of columns without nulls: every pair's complete rows are all rows.
+
+    MLlib ranks each column once across the cluster (ties get average ranks)
+    and returns the ``columns x columns`` matrix, the only state collected.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
+    n = df.count()
+    if n < 2:
+        return [(a, b, n, None) for k, a in enumerate(full) for b in full[k + 1:]]
+    vec = df.select(array_to_vector(F.array(*[F.col(f"`{c}`").cast("double") for c in full])).alias("v"))
+    m = Correlation.corr(vec, "v", "spearman").head()[0].toArray()
+    out = []
+    for i in range(len(full)):
+        for j in range(i + 1, len(full)):
+            r = float(m[i, j])
+            out.append((full[i], full[j], n, None if r != r else min(1.0, abs(r))))
+    return out
+
+
 def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(variable_a, variable_b, n, rho)`` with ranks recomputed per pair."""
+    """``(variable_a, variable_b, n, rho)`` with ranks recomputed per pair.
+
+    Pairs of columns without nulls take MLlib's distributed Spearman; pairs
+    touching a column with nulls are ranked on their own complete rows.
+    """
     cols = list(columns)
-    pairs = pairs_long(df, cols)
+    spark = df.sparkSession
+    nulls = df.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    full_idx = [i for i in range(len(cols)) if nulls[f"n{i}"] == 0]
+    full = set(full_idx)
+    fast = _complete_pairs_rho(df, [cols[i] for i in full_idx]) if len(full_idx) >= 2 else []
+    slow_pairs = [(i, j) for i, j in _all_pairs(len(cols)) if not (i in full and j in full)]
+    fast_df = spark.createDataFrame(fast, "variable_a string, variable_b string, n long, rho double")
+    if not slow_pairs:
+        return fast_df
+    return fast_df.unionByName(_pairwise_ranked(df, cols, slow_pairs))
+
+
+def _pairwise_ranked(df: DataFrame, cols: list[str], pair_list: list[tuple[int, int]]) -> DataFrame:
+    """Exact Spearman for the given pairs, ranking each pair on its complete rows."""
+    pairs = pairs_long(df, cols, pair_list)
     ra = _mid_ranks(pairs, "a")
     rb = _mid_ranks(pairs, "b")
     ranked = pairs.join(ra, ["pair_id", "a"]).join(rb, ["pair_id", "b"])
@@ -52,7 +95,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.stddev_samp("r_a").alias("_sa"), F.stddev_samp("r_b").alias("_sb"))
     spark = df.sparkSession
     names = spark.createDataFrame(
-        [(i * len(cols) + j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))],
+        [(i * len(cols) + j, cols[i], cols[j]) for i, j in pair_list],
         "pair_id long, variable_a string, variable_b string")
     ok = (F.col("n") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
     rho = F.when(ok, F.least(F.lit(1.0), F.abs(F.col("_c") / (F.col("_sa") * F.col("_sb")))))

@@ -148,3 +148,25 @@ def test_group_metrics_zero_positive_group(spark):
     assert m["g1"]["recall"] == 0.0 and m["g1"]["false_negative_rate"] == 0.0
     assert m["g1"]["selection_rate"] == 0.5 and m["g2"]["recall"] == 1.0
     assert m[None]["n"] == 4 and math.isclose(m[None]["accuracy"], 0.75)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_spearman_matrix_matches_pandas_pairwise(spark, request, folder):
+    import os
+
+    import pandas as pd
+
+    from lendscope.plans import audit
+
+    data = request.getfixturevalue(folder)
+    app = pd.read_parquet(os.path.join(data, "application.parquet")).drop_duplicates("SK_ID_CURR")
+    cols = [c for c in app.columns if app[c].dtype.kind in "if" and c not in ("SK_ID_CURR", "TARGET")]
+    want = app[cols].astype(float).corr(method="spearman").abs()
+    got = audit.spearman_matrix(spark, data).toPandas()
+    assert len(got) == len(cols) * (len(cols) - 1) // 2
+    for r in got.itertuples():
+        w = want.loc[r.variable_a, r.variable_b]
+        if pd.isna(w):
+            assert pd.isna(r.rho)
+        else:
+            assert r.rho == pytest.approx(w, abs=1e-9)
