@@ -54,9 +54,11 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
 
 
 def fit_gbt(train: DataFrame, params: dict, seed: int = 42) -> GBTClassificationModel:
+    """Fit one class-weighted GBT; the weight is recomputed on the rows given."""
     learner = GBTClassifier(featuresCol="fv", labelCol=LABEL, weightCol="weight", seed=seed,
                             maxBins=64, **params)
-    data = as_vectors(with_weights(train)).select("fv", F.col(LABEL).cast("double").alias(LABEL), "weight")
+    data = as_vectors(with_weights(train.drop("weight"))).select(
+        "fv", F.col(LABEL).cast("double").alias(LABEL), "weight")
     return learner.fit(data)
 
 

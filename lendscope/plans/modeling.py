@@ -304,3 +304,43 @@ def reason_query_from(drivers: DataFrame) -> DataFrame:
 
 def reason_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_query_from(reason_codes(spark, data_dir))
+
+
+TUNE_SAMPLE = 50_000
+
+
+def tune_model(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3,
+               parallelism: int = 4) -> DataFrame:
+    """Seeded random search of boosted-tree settings by mean held-out-fold AUC.
+
+    Rows: the train side of the preprocessed matrix, at most 50,000 applicants
+    drawn as by ``sample_n``; folds as ``stratified_folds``. Fits run
+    ``parallelism`` at a time from driver threads (Spark schedules their jobs
+    side by side); every fit reads the same persisted, class-weighted input.
+    Costly: thirty settings of 100-500 trees in three folds are about 27,000
+    trees.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    f = trained(spark, data_dir)
+    train = f.enriched.where(F.col("split") == "train")
+    rows = sampling.sample_n(train, TUNE_SAMPLE)
+    rows = rows.join(sampling.stratified_folds(rows.select(KEY, LABEL), k=folds).select(KEY, "fold"), KEY)
+    rows = models.with_weights(rows).checkpoint()
+    settings = models.draw_settings(trials)
+
+    def run(args):
+        t, setting = args
+        aucs = []
+        for k in range(folds):
+            model = models.fit_gbt(rows.where(F.col("fold") != k), models.gbt_params(setting))
+            card = models.evaluate(models.predict(model, rows.where(F.col("fold") == k)), "trial").first()
+            aucs.append(card["auc"])
+        ok = [a for a in aucs if a is not None]
+        return t, setting, (sum(ok) / len(ok) if ok else None)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = sorted(pool.map(run, enumerate(settings)))
+    best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
+    out = [(t, s, auc, best is not None and t == best[0]) for t, s, auc in results]
+    return spark.createDataFrame(out, "trial int, params map<string,double>, mean_auc double, best boolean")
