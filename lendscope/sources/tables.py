@@ -121,3 +121,18 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> l
 def string_columns(df: DataFrame) -> list[str]:
     from pyspark.sql.types import StringType
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
+                   infer: bool = False) -> DataFrame:
+    """Read a headed CSV table with its declared schema (or inferred types as a fallback).
+
+    A declared schema avoids the extra pass of type inference and keeps types
+    stable across files; empty fields and ``NaN`` become null.
+    """
+    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    if name is not None and name in SCHEMAS and not infer:
+        reader = reader.schema(declared_schema(name))
+    else:
+        reader = reader.option("inferSchema", True)
+    return nan_to_null(reader.csv(path))

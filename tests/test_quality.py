@@ -95,3 +95,13 @@ def test_validation_gate_reports_every_rule(spark, sf001):
         with pytest.raises(ingest.IngestRejected):
             ingest.run_validated_ingest(spark, sf001, out)
         assert not os.path.exists(os.path.join(out, "application_v1.parquet"))
+
+
+def test_csv_scan_with_declared_schema(spark, sf0001, tmp_path):
+    from lendscope.sources.tables import read_csv_table, read_table
+    src = read_table(spark, sf0001, "bureau")
+    path = str(tmp_path / "bureau_csv")
+    src.write.option("header", True).csv(path)
+    back = read_csv_table(spark, path, "bureau")
+    assert back.schema == src.schema
+    assert sorted(back.collect()) == sorted(src.collect())
