@@ -73,12 +73,13 @@ def run_validated_ingest(spark: SparkSession, data_dir: str, out_dir: str, versi
     file's MD5 is recorded beside the snapshot.
     """
     app = read_table(spark, data_dir, "application", clean_nan=False)
+    file_manifest(spark, [table_path(data_dir, "application")]).write.mode("overwrite").parquet(
+        f"{out_dir}/lineage")
     report_rows = [r.asDict() for r in quality.validate(app).collect()]
     report = spark.createDataFrame(report_rows, "column_name string, rule string, failures long, "
                                                 "passed boolean")
+    report.write.mode("overwrite").parquet(f"{out_dir}/validation_report")
     if all(r["passed"] for r in report_rows):
-        file_manifest(spark, [table_path(data_dir, "application")]).write.mode("overwrite").parquet(
-            f"{out_dir}/lineage")
         quality.downcast_numeric(app).write.mode("overwrite").parquet(
             f"{out_dir}/application_{version}.parquet")
     elif raise_on_failure:

@@ -93,11 +93,34 @@ def fitted(spark: SparkSession, data_dir: str) -> Fitted:
         KEY, F.col("density_cluster").alias("HDBSCAN_CLUSTER_ID"),
         F.col("membership").cast("float").alias("HDBSCAN_PROB"))
     clusters = km.join(dens, KEY).checkpoint()
+    _save_cluster_state(spark, root, projection, personas, embedding, density, clusters)
     out = Fitted(root, state, matrix, projection, projected, personas, embedding, embedded, density, clusters)
     _FITTED[cache_key] = out
     return out
 
 
+def _save_cluster_state(spark: SparkSession, root: str, projection: unsup.Projection,
+                        personas: unsup.Personas, embedding: unsup.Embedding,
+                        density: unsup.DensityModel, clusters: DataFrame) -> None:
+    """Persist the fitted components, centres, landmarks and cells, and the eleven features."""
+    spark.createDataFrame([(i, c, projection.ratios[i]) for i, c in enumerate(projection.components)],
+                          "component int, weights array<double>, explained_variance_ratio double") \
+        .withColumn("means", F.array(*[F.lit(float(m)) for m in projection.means])) \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/pca")
+    spark.createDataFrame([(i, c) for i, c in enumerate(personas.centres)], "cluster int, centre array<double>") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/personas")
+    spark.createDataFrame(
+        [(i, [float(v) for v in row], [float(v) for v in embedding.basis[i]], float(embedding.mean[i]))
+         for i, row in enumerate(embedding.landmarks)],
+        "landmark int, centre array<double>, basis array<double>, mean double") \
+        .withColumn("sigma", F.lit(float(embedding.sigma))).coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/landmarks")
+    density.cells.withColumn("lo", F.array(*[F.lit(v) for v in density.lo])) \
+        .withColumn("width", F.array(*[F.lit(v) for v in density.width])) \
+        .write.mode("overwrite").parquet(f"{root}/density_cells")
+    clusters.write.mode("overwrite").parquet(f"{root}/cluster_features")
+
+
 def trained(spark: SparkSession, data_dir: str) -> Fitted:
     """Fit the enriched model matrix and the champion (once per session and data folder)."""
     f = fitted(spark, data_dir)

@@ -228,6 +228,9 @@ def process_batch(out: BatchFolders, known_ids: DataFrame, scores: DataFrame,
                                          "event_time", "payload", "valid", "reason")
         out.write(checked, "validated", batch_id)
         checked = out.spark.read.parquet(out.path("validated", batch_id))
+        # Accepted requests and the quarantine (rejected, with reason) as separate tables.
+        out.write(checked.where("valid").drop("reason"), "accepted", batch_id)
+        out.write(checked.where(~F.col("valid")), "quarantine", batch_id)
         accepted = checked.where("valid")
         decisions, undecided = decide_requests(accepted, known_ids, scores)
         out.write(decisions, "decisions", batch_id)
