@@ -253,6 +253,81 @@ def tree_shap(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
     recurse(t["root"], [], 1.0, 1.0, -1)
 
 
+def _extend_v(path: list, zero: np.ndarray, one: np.ndarray, feature: int) -> list:
+    path = [[p[0], p[1], p[2], p[3].copy()] for p in path]
+    depth = len(path)
+    n = zero.shape[0]
+    path.append([feature, zero, one, np.ones(n) if depth == 0 else np.zeros(n)])
+    for i in range(depth - 1, -1, -1):
+        path[i + 1][3] = path[i + 1][3] + one * path[i][3] * (i + 1) / (depth + 1)
+        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
+    return path
+
+
+def _unwind_v(path: list, index: int) -> list:
+    path = [[p[0], p[1], p[2], p[3].copy()] for p in path]
+    depth = len(path) - 1
+    one, zero = path[index][2], path[index][1]
+    nxt = path[depth][3].copy()
+    hot = one != 0
+    safe_one = np.where(hot, one, 1.0)
+    safe_zero = np.where(zero != 0, zero, 1.0)
+    for i in range(depth - 1, -1, -1):
+        w = path[i][3]
+        w_hot = nxt * (depth + 1) / ((i + 1) * safe_one)
+        nxt = np.where(hot, w - w_hot * zero * (depth - i) / (depth + 1), nxt)
+        path[i][3] = np.where(hot, w_hot, w * (depth + 1) / (safe_zero * (depth - i)))
+    for i in range(index, depth):
+        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
+    return path[:depth]
+
+
+def _unwound_sum_v(path: list, index: int) -> np.ndarray:
+    depth = len(path) - 1
+    one, zero = path[index][2], path[index][1]
+    hot = one != 0
+    safe_one = np.where(hot, one, 1.0)
+    safe_zero = np.where(zero != 0, zero, 1.0)
+    nxt = path[depth][3]
+    total = np.zeros_like(nxt)
+    for i in range(depth - 1, -1, -1):
+        tmp = nxt * (depth + 1) / ((i + 1) * safe_one)
+        total = total + np.where(hot, tmp, (path[i][3] / safe_zero) / ((depth - i) / (depth + 1)))
+        nxt = np.where(hot, path[i][3] - tmp * zero * (depth - i) / (depth + 1), nxt)
+    return total
+
+
+def tree_shap_batch(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
+    """Path-dependent Shapley values of one tree for every row of ``x`` at once.
+
+    Every row visits the same nodes; only which child is on the row's own path
+    (and so the fractions) differs, so the state is kept as arrays over rows.
+    """
+    n = x.shape[0]
+
+    def recurse(node: int, path: list, zero: np.ndarray, one: np.ndarray, feature: int) -> None:
+        path = _extend_v(path, zero, one, feature)
+        if t["left"][node] < 0:
+            v = t["value"][node] * scale
+            for i in range(1, len(path)):
+                w = _unwound_sum_v(path, i)
+                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * v
+            return
+        f = t["feature"][node]
+        lc, rc = t["left"][node], t["right"][node]
+        goes_left = (x[:, f] <= t["threshold"][node]).astype(float)
+        c = t["cover"][node]
+        inc_zero, inc_one = np.ones(n), np.ones(n)
+        k = next((i for i in range(len(path)) if path[i][0] == f), None)
+        if k is not None:
+            inc_zero, inc_one = path[k][1], path[k][2]
+            path = _unwind_v(path, k)
+        recurse(lc, path, inc_zero * t["cover"][lc] / c, inc_one * goes_left, f)
+        recurse(rc, path, inc_zero * t["cover"][rc] / c, inc_one * (1.0 - goes_left), f)
+
+    recurse(t["root"], [], np.ones(n), np.ones(n), -1)
+
+
 def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key: str = KEY) -> DataFrame:
     """Long ``(key, feature, contribution, base_value)`` in log-odds units for every row."""
     base = trees.base_value()
@@ -262,17 +337,13 @@ def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key:
         for b in batches:
             if len(b) == 0:
                 continue
-            keys, feats, contribs = [], [], []
-            for k, xs in zip(b[key].values, b["features"].values):
-                x = np.asarray(xs, dtype=float)
-                phi = np.zeros(len(names))
-                for w, t in zip(trees.weights, trees.trees):
-                    tree_shap(t, x, phi, 2.0 * w)
-                keys.extend([k] * len(names))
-                feats.extend(names)
-                contribs.extend(phi.tolist())
-            yield pd.DataFrame({key: keys, "feature": feats, "contribution": contribs,
-                                "base_value": base})
+            x = np.array(b["features"].tolist(), dtype=float)
+            phi = np.zeros((len(x), len(names)))
+            for w, t in zip(trees.weights, trees.trees):
+                tree_shap_batch(t, x, phi, 2.0 * w)
+            yield pd.DataFrame({key: np.repeat(b[key].values, len(names)),
+                                "feature": np.tile(np.array(names, dtype=object), len(x)),
+                                "contribution": phi.reshape(-1), "base_value": base})
 
     return df.select(key, "features").mapInPandas(
         run, f"{key} long, feature string, contribution double, base_value double")

@@ -96,28 +96,44 @@ def fit_forest(samples: DataFrame, seed: int = SEED) -> list[dict]:
     return [forest[k] for k in sorted(forest)]
 
 
+def _arrays(tree: dict) -> tuple[np.ndarray, ...]:
+    n = max(tree) + 1
+    feature, split = np.full(n, -1), np.zeros(n)
+    left, right, size = np.zeros(n, dtype=int), np.zeros(n, dtype=int), np.zeros(n)
+    for i, (f, s, lo, hi, sz) in tree.items():
+        feature[i], split[i], left[i], right[i], size[i] = f, s, lo, hi, sz
+    adj = np.array([_c(v) for v in size])
+    return feature, split, left, right, adj
+
+
+def path_lengths(arrays: tuple[np.ndarray, ...], x: np.ndarray) -> np.ndarray:
+    """Isolation depth of every row of ``x`` in one tree, all rows moved level by level."""
+    feature, split, left, right, adj = arrays
+    node = np.zeros(len(x), dtype=int)
+    depth = np.zeros(len(x))
+    active = feature[node] >= 0
+    while active.any():
+        idx = np.nonzero(active)[0]
+        cur = node[idx]
+        goes_left = x[idx, feature[cur]] < split[cur]
+        node[idx] = np.where(goes_left, left[cur], right[cur])
+        depth[idx] += 1
+        active = feature[node] >= 0
+    return depth + adj[node]
+
+
 def score_rows(df: DataFrame, key: str, forest: list[dict], sample: int = SAMPLE) -> DataFrame:
     """``(key, score)``: anomaly score 2^(-E[h] / c(sample)) per row."""
     norm = _c(sample)
-
-    def path(tree: dict, x: np.ndarray) -> float:
-        node, depth = 0, 0
-        while True:
-            f, split, left, right, size = tree[node]
-            if f < 0:
-                return depth + _c(size)
-            node = left if x[f] < split else right
-            depth += 1
+    trees = [_arrays(t) for t in forest]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b) == 0:
                 continue
-            scores = []
-            for xs in b["features"].values:
-                x = np.asarray(xs, dtype=float)
-                h = sum(path(t, x) for t in forest) / len(forest)
-                scores.append(2.0 ** (-h / norm) if norm > 0 else 0.0)
-            yield pd.DataFrame({key: b[key].values, "score": scores})
+            x = np.array(b["features"].tolist(), dtype=float)
+            h = sum(path_lengths(t, x) for t in trees) / len(trees)
+            score = np.power(2.0, -h / norm) if norm > 0 else np.zeros(len(x))
+            yield pd.DataFrame({key: b[key].values, "score": score})
 
     return df.select(key, "features").mapInPandas(run, f"{key} long, score double")

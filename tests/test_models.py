@@ -79,3 +79,18 @@ def test_pca_passes_variance_target(spark, sf001):
     rows = modeling.pca_by_variance(spark, sf001).orderBy("component").collect()
     assert rows[-1]["cumulative_ratio"] > 0.8
     assert len(rows) == 1 or rows[-2]["cumulative_ratio"] <= 0.8
+
+
+def test_batch_attributions_equal_row_by_row(spark, sf001, trained):
+    import numpy as np
+    trees = models.load_trees(spark, trained.champion_path)
+    rows = trained.enriched.limit(25).collect()
+    x = np.array([r["features"] for r in rows], dtype=float)
+    batch = np.zeros((len(x), x.shape[1]))
+    for w, t in zip(trees.weights, trees.trees):
+        models.tree_shap_batch(t, x, batch, 2.0 * w)
+    for r_i in range(len(x)):
+        single = np.zeros(x.shape[1])
+        for w, t in zip(trees.weights, trees.trees):
+            models.tree_shap(t, x[r_i], single, 2.0 * w)
+        assert np.allclose(batch[r_i], single, atol=1e-10)
