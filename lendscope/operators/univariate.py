@@ -223,3 +223,22 @@ def kernel_density(values: DataFrame, group: str, points: int = 200) -> DataFram
     agg = staged.groupBy(group, "j", "g", "_n", "_h").agg(F.sum(kern).alias("_k"))
     return agg.select(group, F.col("j").cast("int").alias("j"), F.col("g").alias("x"),
                       (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"))
+
+
+def histogram_by_class(values: DataFrame, group: str, bins: int = 30) -> DataFrame:
+    """Equal-width right-closed histogram per group on shared edges over both groups.
+
+    ``values`` holds ``(group, x)``; bin k covers (lo + k w, lo + (k + 1) w] with
+    the minimum in bin 0. The edges are one row of bounds, broadcast.
+    """
+    clean = values.where(F.col("x").isNotNull() & F.col(group).isNotNull())
+    bounds = clean.groupBy().agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    k = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
+        F.least(F.greatest(F.ceil((F.col("x") - F.col("_lo")) / width) - 1, F.lit(0)), F.lit(bins - 1)))
+    staged = clean.crossJoin(F.broadcast(bounds)).withColumn("bin", k.cast("int"))
+    counts = staged.groupBy(group, "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(group, "bin",
+                         (F.col("_lo") + F.col("bin") * (F.col("_hi") - F.col("_lo")) / bins).alias("lo"),
+                         (F.col("_lo") + (F.col("bin") + 1) * (F.col("_hi") - F.col("_lo")) / bins).alias("hi"),
+                         "count")

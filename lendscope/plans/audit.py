@@ -293,3 +293,9 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
 def spearman_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     people = _people(spark, data_dir)
     return correlation.spearman_matrix_approx(people, numeric_columns(people))
+
+
+def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width bins of EXT_SOURCE_2 for repaid versus defaulted applicants."""
+    people = _people(spark, data_dir).select(LABEL, F.col("EXT_SOURCE_2").alias("x"))
+    return univariate.histogram_by_class(people.where(F.col(LABEL).isin(0, 1)), LABEL)
