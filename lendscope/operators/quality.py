@@ -131,12 +131,16 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_duplicates(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values on two or more rows, with how many distinct whole rows they hold.
 
-    Whole rows are compared as one struct, where nulls compare equal.
+    Whole rows are compared as one struct, where nulls compare equal. Rows are
+    first counted per ``(key, whole row)`` (shuffled on both, so a hot key
+    spreads over tasks), then those counts are summed per key with map-side
+    combining; no task ever holds one key's rows.
     """
     per = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key_value"),
                                                   F.struct(*[_q(c) for c in df.columns]).alias("_h"))
-    return (per.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"),
-                                         F.count_distinct("_h").alias("distinct_rows"))
+    rows = per.groupBy("key_value", "_h").agg(F.count(F.lit(1)).alias("_n"))
+    return (rows.groupBy("key_value").agg(F.sum("_n").alias("row_count"),
+                                          F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("row_count") >= 2)
             .select(F.lit(table).alias("table_name"), "key_value", "row_count", "distinct_rows"))
 

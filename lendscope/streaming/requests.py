@@ -108,10 +108,15 @@ def request_features(validated: DataFrame) -> DataFrame:
 
 
 def decide_requests(accepted: DataFrame, known_ids: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decisions for valid requests of known, scored applicants, and the rest with a reason."""
-    looked = (accepted.join(known_ids.select(F.col(KEY).alias("client_id"), F.lit(True).alias("_known")),
-                            "client_id", "left")
+    """Decisions for valid requests of known, scored applicants, and the rest with a reason.
+
+    Known ids and scores form one lookup row per applicant, so each request
+    meets one join; a client sending a large share of requests is a skewed
+    partition that adaptive execution splits.
+    """
+    lookup = (known_ids.select(F.col(KEY).alias("client_id"), F.lit(True).alias("_known"))
               .join(scores.select(F.col(KEY).alias("client_id"), "p"), "client_id", "left"))
+    looked = accepted.join(lookup, "client_id", "left")
     decided = dec.decide(looked.where(F.col("_known") & F.col("p").isNotNull()), key="client_id")
     decisions = decided.select(
         "request_id", "client_id", F.col("received_at").alias("timestamp"),
