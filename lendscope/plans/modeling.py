@@ -44,7 +44,7 @@ class Fitted:
     champion_path: str | None = None
 
 
-_FITTED: dict[tuple[str, str], Fitted] = {}
+_FITTED: dict[tuple[int, str, str], Fitted] = {}
 
 
 def split_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def fit_app_state(spark: SparkSession, data_dir: str) -> tuple[preprocess.Matrix
 def fitted(spark: SparkSession, data_dir: str) -> Fitted:
     """Fit (once per session and data folder) the matrix state and cluster enrichment."""
     from lendscope.session import checkpoint_root
-    cache_key = (checkpoint_root(spark), data_dir)
+    cache_key = (id(spark.sparkContext), checkpoint_root(spark), data_dir)
     if cache_key in _FITTED:
         return _FITTED[cache_key]
     root = work_path(spark, "models")

@@ -243,8 +243,8 @@ def process_batch(out: BatchFolders, known_ids: DataFrame, scores: DataFrame,
         decided = out.spark.read.parquet(out.path("decisions", batch_id))
         out.write(decided.groupBy("strategy_used", "verdict").agg(
             F.count(F.lit(1)).alias("decisions")), "counters", batch_id)
-        # Whole UTC hours, independent of the session time zone.
-        hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_time")) / 3600) * 3600)
+        # One-hour event-time windows (aligned to the epoch, so whole UTC hours).
+        hour = F.window(F.col("event_time"), "1 hour")["start"]
         out.write(decided.groupBy(hour.alias("window_start"), "strategy_used", "verdict").agg(
             F.count(F.lit(1)).alias("decisions")), "hourly", batch_id)
         _log_append(out, decided.drop("event_time"), batch_id)
