@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Independent DuckDB SQL stating what several queries return.
 
 Each statement reads views named after the tables. Tests run them over the
 same Parquet files and compare with the Spark results.

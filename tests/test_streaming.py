@@ -14,7 +14,7 @@ NUMERIC = set(rq.NUMERIC_REQUEST_FIELDS)
 
 
 def python_reason(payload, row_id):
-    """Reference reading of the request contract in plain Python."""
+    """Independent reading of the request rules in plain Python."""
     try:
         doc = json.loads(payload)
     except (ValueError, TypeError):
