@@ -1,12 +1,14 @@
 """The appraisal request stream: validation, de-duplication, decisions, log and counters.
 
-Requests are read with Structured Streaming (declared schema, file source) and
-processed in ``foreachBatch``. Every per-batch output is written to
-``<out>/<name>/batch=<id>`` with overwrite, so a replayed batch rewrites the same
-folder and the checkpoint makes a restart resume without loss or double rows.
-Cross-batch state (request ids already handled, arrivals already seen) is read
-back from earlier batch folders, and running totals are per-batch partial
-aggregates summed at read time, which keeps late rows of any age exact.
+Requests are read with Structured Streaming (declared schema, file source).
+Keyed state (``applyInPandasWithState`` by request id, kept in the checkpointed
+state store) flags each id's first arrival and each arrival time not seen
+before, so retries and re-deliveries are recognised across micro-batches
+without reading history back. Batches are then processed in ``foreachBatch``:
+every per-batch output is written to ``<out>/<name>/batch=<id>`` with
+overwrite, so a replayed batch (whose state is restored to the same version)
+rewrites the same folder, and running totals are per-batch partial aggregates
+summed at read time, which keeps late rows of any age exact.
 
 Payload JSON is parsed with ``try_parse_json`` into a VARIANT, so JSON types
 (integer, number, string, object) are checked exactly without a Python UDF.
@@ -177,6 +179,38 @@ def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int =
     return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
 
 
+ARRIVAL_STATE = "first_seen boolean, arrivals array<long>"
+
+
+def _flag_arrivals(key, frames, state):
+    """Per request id: mark its first arrival ever and every arrival time not seen before.
+
+    State holds whether the id was seen and the arrival times seen (a short list
+    per id), versioned with each micro-batch, so replays recompute the same flags.
+    """
+    import pandas as pd
+
+    pdf = pd.concat(list(frames), ignore_index=True)
+    first_seen, seen = (state.get if state.exists else (False, []))
+    seen = list(seen or [])
+    times = pdf["received_at"].astype("int64")
+    new_arrival = ~times.isin(seen) & ~times.duplicated()
+    is_first = pd.Series(False, index=pdf.index)
+    if not first_seen and len(pdf):
+        is_first.loc[times.idxmin()] = True
+    state.update((True, seen + [int(t) for t in times[new_arrival]]))
+    yield pdf.assign(is_first=is_first.values, new_arrival=new_arrival.values)
+
+
+def flagged_stream(requests: DataFrame) -> DataFrame:
+    """Request stream rows with ``is_first`` and ``new_arrival`` flags from keyed state."""
+    from pyspark.sql.types import BooleanType, StructField, StructType
+    schema = StructType(list(requests.schema.fields) + [StructField("is_first", BooleanType()),
+                                                        StructField("new_arrival", BooleanType())])
+    return requests.groupBy("request_id").applyInPandasWithState(
+        _flag_arrivals, schema, ARRIVAL_STATE, "append", "NoTimeout")
+
+
 def _log_append(out: BatchFolders, decisions: DataFrame, batch_id: int) -> None:
     """Append decisions whose request_id is not yet in the log; replays add nothing.
 
@@ -204,31 +238,26 @@ def _log_append(out: BatchFolders, decisions: DataFrame, batch_id: int) -> None:
 
 def process_batch(out: BatchFolders, known_ids: DataFrame, scores: DataFrame,
                   batch: DataFrame, batch_id: int) -> None:
-    """Handle one micro-batch; every write is keyed by ``batch_id``."""
+    """Handle one micro-batch of flagged rows; every write is keyed by ``batch_id``.
+
+    ``is_first`` marks the earliest arrival of a request id never seen before and
+    ``new_arrival`` each arrival time not seen before (both from keyed streaming
+    state), so no earlier output has to be read back.
+    """
     batch = batch.persist()
     try:
-        # Arrivals: per (request_id, received_at) copies and send time, new ones only.
         arrivals = batch.groupBy("request_id", "received_at").agg(
             F.count(F.lit(1)).alias("copies"), F.min("event_time").alias("event_time"),
             F.min("completed_at").alias("completed_at"))
-        seen_arrivals = out.read("arrivals", before=batch_id)
-        new_arrivals = arrivals
-        if seen_arrivals is not None:
-            new_arrivals = arrivals.join(seen_arrivals.select("request_id", "received_at"),
-                                         ["request_id", "received_at"], "left_anti")
         out.write(arrivals, "arrivals", batch_id)
         dur = (F.unix_micros("completed_at") - F.unix_micros("received_at")) / 1e6
-        timed = new_arrivals.where(F.col("completed_at").isNotNull()).select(dur.alias("d"))
+        timed = batch.where(F.col("new_arrival") & F.col("completed_at").isNotNull()).select(dur.alias("d"))
         out.write(timed.agg(*[F.count_if(F.col("d") <= b).alias(f"le_{i}")
                               for i, b in enumerate(LATENCY_BUCKETS)],
                             F.coalesce(F.sum("d"), F.lit(0.0)).alias("sum_seconds"),
                             F.count(F.lit(1)).alias("observations")), "latency", batch_id)
 
-        # One entry per request_id: earliest arrival, skipping ids handled before.
-        first = first_arrivals(batch)
-        seen = out.read("validated", before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("request_id"), "request_id", "left_anti")
+        first = batch.where("is_first").drop("is_first", "new_arrival")
         checked = validate(first).select("request_id", KEY, "client_id", "received_at",
                                          "event_time", "payload", "valid", "reason")
         out.write(checked, "validated", batch_id)
@@ -272,7 +301,7 @@ def run_request_stream(spark: SparkSession, data_dir: str, out_dir: str,
     scores = stored if scores is None else scores
     handler: Callable[[DataFrame, int], None] = (
         lambda b, i: process_batch(out, known, scores, b, i))
-    query = (request_stream(spark, data_dir).writeStream
+    query = (flagged_stream(request_stream(spark, data_dir)).writeStream
              .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).foreachBatch(handler).start())
     query.awaitTermination()
