@@ -153,7 +153,9 @@ def drift_distances(stacked: DataFrame, running: DataFrame | None = None) -> Dat
     sides_present = (stacked.where(F.col("num").isNotNull() | F.col("text").isNotNull())
                      .groupBy("field").agg(F.count_distinct("side").alias("_sides")))
     rich = spread.where(F.col("_nd") > FEW_VALUES).select("variable", "_sd")
-    nxt = ranks.with_next_value(running.select("variable", "value")).select("variable", "value", "next_value")
+    # ``running`` is materialised, so sizing the value ranges reads it cheaply.
+    nxt = ranks.with_next_value(running.select("variable", "value"), ranks.default_ranges(running)) \
+        .select("variable", "value", "next_value")
     gap = F.abs((F.col("n_bad_below") + F.col("n_bad")) / F.col("n_bad_total")
                 - (F.col("n_good_below") + F.col("n_good")) / F.col("n_good_total"))
     area = (running.join(F.broadcast(rich.select("variable")), "variable").join(nxt, ["variable", "value"])
