@@ -182,33 +182,61 @@ def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int =
 ARRIVAL_STATE = "first_seen boolean, arrivals array<long>"
 
 
-def _flag_arrivals(key, frames, state):
-    """Per request id: mark its first arrival ever and every arrival time not seen before.
+def arrival_flagger(horizon_ms: int | None):
+    """State function for ``applyInPandasWithState``, keyed by request id.
 
+    Marks the id's first arrival ever and every arrival time not seen before.
     State holds whether the id was seen and the arrival times seen (a short list
     per id), versioned with each micro-batch, so replays recompute the same flags.
+    With ``horizon_ms`` the state expires that long after the latest arrival.
+    """
+    def flag(key, frames, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        first_seen, seen = (state.get if state.exists else (False, []))
+        seen = list(seen or [])
+        times = pdf["received_at"].astype("int64")
+        new_arrival = ~times.isin(seen) & ~times.duplicated()
+        is_first = pd.Series(False, index=pdf.index)
+        if not first_seen and len(pdf):
+            is_first.loc[times.idxmin()] = True
+        state.update((True, seen + [int(t) for t in times[new_arrival]]))
+        if horizon_ms is not None:
+            latest_ms = int(pdf["received_at"].astype("int64").max() // 1_000_000)
+            state.setTimeoutTimestamp(latest_ms + horizon_ms)
+        yield pdf.assign(is_first=is_first.values, new_arrival=new_arrival.values)
+
+    return flag
+
+
+def flagged_stream(requests: DataFrame, retry_horizon: str | None = None) -> DataFrame:
+    """Request stream rows with ``is_first`` and ``new_arrival`` flags from keyed state.
+
+    Without ``retry_horizon`` the state of every request id is kept (exact for
+    retries of any age). With one, e.g. ``"7 days"``, a watermark on arrival time
+    lets an id's state expire that long after its latest arrival, bounding the
+    state of an endless stream; arrivals older than the watermark are dropped.
     """
-    import pandas as pd
-
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first_seen, seen = (state.get if state.exists else (False, []))
-    seen = list(seen or [])
-    times = pdf["received_at"].astype("int64")
-    new_arrival = ~times.isin(seen) & ~times.duplicated()
-    is_first = pd.Series(False, index=pdf.index)
-    if not first_seen and len(pdf):
-        is_first.loc[times.idxmin()] = True
-    state.update((True, seen + [int(t) for t in times[new_arrival]]))
-    yield pdf.assign(is_first=is_first.values, new_arrival=new_arrival.values)
-
-
-def flagged_stream(requests: DataFrame) -> DataFrame:
-    """Request stream rows with ``is_first`` and ``new_arrival`` flags from keyed state."""
     from pyspark.sql.types import BooleanType, StructField, StructType
     schema = StructType(list(requests.schema.fields) + [StructField("is_first", BooleanType()),
                                                         StructField("new_arrival", BooleanType())])
-    return requests.groupBy("request_id").applyInPandasWithState(
-        _flag_arrivals, schema, ARRIVAL_STATE, "append", "NoTimeout")
+    if retry_horizon is None:
+        return requests.groupBy("request_id").applyInPandasWithState(
+            arrival_flagger(None), schema, ARRIVAL_STATE, "append", "NoTimeout")
+    return requests.withWatermark("received_at", retry_horizon).groupBy("request_id") \
+        .applyInPandasWithState(arrival_flagger(_interval_ms(retry_horizon)), schema, ARRIVAL_STATE,
+                                "append", "EventTimeTimeout")
+
+
+def _interval_ms(text: str) -> int:
+    """Milliseconds of a simple interval such as '48 hours' or '7 days'."""
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(float(amount) * scale * 1000)
 
 
 def _log_append(out: BatchFolders, decisions: DataFrame, batch_id: int) -> None:
@@ -290,7 +318,8 @@ def live_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def run_request_stream(spark: SparkSession, data_dir: str, out_dir: str,
-                       checkpoint: str | None = None, scores: DataFrame | None = None) -> BatchFolders:
+                       checkpoint: str | None = None, scores: DataFrame | None = None,
+                       retry_horizon: str | None = None) -> BatchFolders:
     """Process every available request (``availableNow``) and return the output folders.
 
     ``scores`` (``SK_ID_CURR, p``) replaces the stored live-model scores, for
@@ -301,7 +330,7 @@ def run_request_stream(spark: SparkSession, data_dir: str, out_dir: str,
     scores = stored if scores is None else scores
     handler: Callable[[DataFrame, int], None] = (
         lambda b, i: process_batch(out, known, scores, b, i))
-    query = (flagged_stream(request_stream(spark, data_dir)).writeStream
+    query = (flagged_stream(request_stream(spark, data_dir), retry_horizon).writeStream
              .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).foreachBatch(handler).start())
     query.awaitTermination()

@@ -99,3 +99,14 @@ def test_many_small_batches_equal_one_batch(spark, sf001, stream_run, tmp_path_f
     d1 = sorted(tuple(r) for r in rq.dedup_view(out).collect())
     d2 = sorted(tuple(r) for r in rq.dedup_view(stream_run).collect())
     assert d1 == d2
+
+
+def test_retry_horizon_longer_than_the_data_changes_nothing(spark, sf001, stream_run):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bounded = rq.run_request_stream(spark, sf001, os.path.join(out, "s"), retry_horizon="60 days")
+    cols = ["request_id", "client_id", "credit_score", "verdict"]
+    a = sorted(tuple(r) for r in rq.decisions_view(bounded).select(*cols).collect())
+    b = sorted(tuple(r) for r in rq.decisions_view(stream_run).select(*cols).collect())
+    assert a == b
+    assert sorted(tuple(r) for r in rq.dedup_view(bounded).collect()) == \
+        sorted(tuple(r) for r in rq.dedup_view(stream_run).collect())
