@@ -46,6 +46,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_local_checkpoint_dir(spark: SparkSession) -> None:
+    """In local mode only, give a session without a checkpoint folder a fresh private one.
+
+    On a cluster nothing is set: the folder must be shared storage named by
+    ``spark.checkpoint.dir``, and jobs that materialise state fail clearly if it is missing.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        return
+    if sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
     try:

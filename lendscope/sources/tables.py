@@ -95,6 +95,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, clean_nan: bool = True) -> DataFrame:
     """Read one table with its declared schema (columns pruned by later selects)."""
+    from lendscope.session import ensure_local_checkpoint_dir
+    ensure_local_checkpoint_dir(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(declared_schema(name))
