@@ -141,12 +141,20 @@ def spearman_matrix_approx(df: DataFrame, columns: Sequence[str], buckets: int =
     """
     cols = list(columns)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(*[F.array_distinct(F.percentile_approx(F.col(f"`{c}`").cast("double"), probs, 100000))
-                         .alias(f"b{i}") for i, c in enumerate(cols)]).first()
-    bucketed = df.select(*[F.when(F.col(f"`{c}`").isNotNull(),
-                                  F.size(F.filter(F.array(*[F.lit(float(v)) for v in (bounds[f"b{i}"] or [])]),
-                                                  lambda e: e < F.col(f"`{c}`").cast("double"))))
-                           .alias(c) for i, c in enumerate(cols)])
+    # One pass builds a quantile sketch per column; the bounds are bounded by the bucket count.
+    numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(f"b{i}") for i, c in enumerate(cols)])
+    sketch = numeric.stat.approxQuantile([f"b{i}" for i in range(len(cols))], probs, 1e-4)
+    bounds = {f"b{i}": q for i, q in enumerate(sketch)}
+    # Binary search per value (MLlib Bucketizer) over each column's distinct bounds.
+    from pyspark.ml.feature import Bucketizer
+    raw = df.select(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(float("nan"))).alias(f"_x{i}")
+                      for i, c in enumerate(cols)])
+    splits = [[float("-inf")] + sorted(set(float(v) for v in (bounds[f"b{i}"] or []))) + [float("inf")]
+              for i in range(len(cols))]
+    binned = Bucketizer(splitsArray=splits, inputCols=[f"_x{i}" for i in range(len(cols))],
+                        outputCols=[f"_b{i}" for i in range(len(cols))], handleInvalid="keep").transform(raw)
+    bucketed = binned.select(*[F.when(~F.isnan(F.col(f"_x{i}")), F.col(f"_b{i}").cast("int")).alias(c)
+                               for i, c in enumerate(cols)])
     cells = pairs_long(bucketed, cols).groupBy("pair_id", "a", "b").agg(F.count(F.lit(1)).alias("c"))
     w_a = Window.partitionBy("pair_id").orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
     w_b = Window.partitionBy("pair_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
