@@ -170,3 +170,19 @@ def test_spearman_matrix_matches_pandas_pairwise(spark, request, folder):
             assert pd.isna(r.rho)
         else:
             assert r.rho == pytest.approx(w, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_spearman_approx_within_stated_error(spark, request, folder):
+    from lendscope.plans import audit
+
+    data = request.getfixturevalue(folder)
+    exact = {(r["variable_a"], r["variable_b"]): r for r in audit.spearman_matrix(spark, data).collect()}
+    approx = audit.spearman_matrix_approx(spark, data).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r["variable_a"], r["variable_b"])]
+        assert r["n"] == e["n"]
+        assert (r["rho"] is None) == (e["rho"] is None)
+        if r["rho"] is not None:
+            assert abs(r["rho"] - e["rho"]) <= 0.01
