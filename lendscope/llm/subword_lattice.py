@@ -32,14 +32,14 @@ def code_points(words: list[str]) -> np.ndarray:
 class Lattice:
     """Pieces and the natural logarithms of their probabilities.
 
-    ``scores`` has two more entries than there are pieces: for each single byte of an unknown
-    character, and for the end of a text. Without it, frequencies fall as one over the rank.
+    ``scores`` has one more entry than there are pieces, for each single byte of an unknown
+    character. Without it, frequencies fall as one over the rank.
     """
 
     def __init__(self, pieces: list[str], scores: np.ndarray | None = None):
         self.pieces = pieces
         if scores is None:
-            scores = self.normal(1 / (np.arange(len(pieces) + 2) + 10.0))
+            scores = self.normal(1 / (np.arange(len(pieces) + 1) + 10.0))
         self.scores = scores
         self.longest = max(map(len, pieces), default=1)
         self.hashes = np.zeros(len(pieces), np.uint64)
@@ -58,8 +58,8 @@ class Lattice:
 
     @staticmethod
     def normal(weights: np.ndarray) -> np.ndarray:
-        """Logarithms of probabilities that sum to 1, the byte entry standing for 256 bytes."""
-        return np.log(weights / (weights.sum() + 255 * weights[-2]))
+        """Logarithms of probabilities that sum to 1, the last one standing for 256 bytes."""
+        return np.log(weights / (weights.sum() + 255 * weights[-1]))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, else -1."""
@@ -79,7 +79,7 @@ class Lattice:
             found = self.find(hashes)
             score = np.where(found >= 0, self.scores[found], -np.inf)
             if length == 1:
-                score = np.where(found >= 0, score, n_bytes * self.scores[-2])
+                score = np.where(found >= 0, score, n_bytes * self.scores[-1])
             for start in np.flatnonzero((score > -np.inf).any(0)).tolist():
                 yield start, start + length, found[:, start], score[:, start]
 
