@@ -29,7 +29,8 @@ def _missing(field) -> Column:
 
 
 def type_name(dtype) -> str:
-    return dtype.simpleString().lower()
+    """The type's name as users write it in schemas: ``long`` rather than ``bigint``."""
+    return dtype.simpleString().lower().replace("bigint", "long")
 
 
 def infer_contract(df: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:

@@ -87,7 +87,7 @@ def pearson_test(long_df: DataFrame, label: str = LABEL) -> DataFrame:
     r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
                                                     F.col("_cov") / (F.col("_sx") * F.col("_sy")))))
     staged = s.select("variable", "n", r.alias("r"))
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    t = F.col("r") * F.sqrt(F.try_divide(F.greatest(F.col("n") - 2, F.lit(0)), 1 - F.col("r") * F.col("r")))
     p = (F.when(F.col("r").isNull(), F.lit(None))
          .when(F.abs(F.col("r")) >= 1.0, F.lit(0.0))
          .otherwise(dist.t_pvalue(t, F.col("n") - 2)))

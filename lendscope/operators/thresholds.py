@@ -129,10 +129,15 @@ def _hull_at(hull: list[tuple], f: float) -> tuple[float, tuple, tuple, float]:
 
 
 def fit_equalized_odds(curves: list[dict], steps: int = 200) -> list[tuple]:
-    """Common (FPR, TPR) under every group's ROC hull, best balanced accuracy."""
+    """Common (FPR, TPR) under every group's ROC hull, best balanced accuracy.
+
+    A group without defaulters or without repayers lacks one of the rates and
+    can't constrain the others; it gets the rule of the largest group.
+    """
     groups = _by_group(curves)
+    defined = {g: pts for g, pts in groups.items() if pts[0]["pos"] and pts[0]["neg"]} or groups
     hulls = {}
-    for g, pts in groups.items():
+    for g, pts in defined.items():
         pos, neg = pts[0]["pos"], pts[0]["neg"]
         roc = [(_rate(p["fp"], neg), _rate(p["tp"], pos), p["t"]) for p in pts]
         roc.append((1.0, 1.0, float("-inf")))
@@ -158,7 +163,9 @@ def fit_equalized_odds(curves: list[dict], steps: int = 200) -> list[tuple]:
 
         rate = lam * (w * sel(a) + (1 - w) * sel(b)) + (1 - lam) * f
         rules.append(("equalized_odds", g, a[2], b[2], w, 1 - lam, f, rate, t, f))
-    return rules
+    size = {g: groups[g][0]["pos"] + groups[g][0]["neg"] for g in groups}
+    model = max(rules, key=lambda rule: size[rule[1]])
+    return rules + [(model[0], g, *model[2:]) for g in groups if g not in hulls]
 
 
 def rules_frame(spark, rules: list[tuple]) -> DataFrame:

@@ -24,8 +24,17 @@ def _long(spark: SparkSession, data_dir: str) -> DataFrame:
     return univariate.audit_long(_people(spark, data_dir))
 
 
+def _each_column(result: DataFrame, names: list[str], counts: list[str]) -> DataFrame:
+    """``result`` with a row for every column in ``names``; columns without values count 0 rows."""
+    spark = result.sparkSession
+    listed = spark.createDataFrame([(name,) for name in names], "variable string")
+    return listed.join(result, "variable", "left").select(
+        *[F.coalesce(c, F.lit(0).cast(kind)).alias(c) if c in counts else F.col(c) for c, kind in result.dtypes])
+
+
 def univariate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return univariate.univariate_auc(_long(spark, data_dir))
+    names = numeric_columns(_people(spark, data_dir))
+    return _each_column(univariate.univariate_auc(_long(spark, data_dir)), names, ["n_bad", "n_good"])
 
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +50,8 @@ def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return univariate.shape_moments(_long(spark, data_dir))
+    names = numeric_columns(_people(spark, data_dir))
+    return _each_column(univariate.shape_moments(_long(spark, data_dir)), names, ["n"])
 
 
 def univariate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +64,9 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     people = _people(spark, data_dir)
-    auc = univariate.univariate_auc(univariate.audit_long(people)).select("variable", "predictive_power")
+    long_df = univariate.audit_long(people)
+    varied = long_df.groupBy("variable").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).where("lo < hi")
+    auc = univariate.univariate_auc(long_df).join(varied, "variable").select("variable", "predictive_power")
     numeric = set(numeric_columns(people))
     names = spark.createDataFrame([(f.name, f.name in numeric) for f in people.schema.fields],
                                   "column_name string, _numeric boolean")
@@ -202,7 +214,8 @@ def quantile_bin(spark: SparkSession, data_dir: str, column: str = "EXT_SOURCE_3
     long_df = people.select(F.lit(column).alias("variable"), F.col(column).alias("value"))
     edges = ranks.quantile_edges(long_df.where(F.col("value").isNotNull()), 10).select("edges")
     b = ranks.bin_of(F.col(column), F.col("edges"))
-    staged = people.crossJoin(F.broadcast(edges)).withColumn("bin", b.cast("int"))
+    # One row of edges, or none when the whole column is null.
+    staged = people.join(F.broadcast(edges), F.lit(True), "left").withColumn("bin", b.cast("int"))
     lo = F.try_element_at("edges", F.col("bin") + 1)
     return staged.select(KEY, column, "bin", lo.alias("lo"),
                          F.coalesce(F.try_element_at("edges", F.col("bin") + 2), lo).alias("hi"))
@@ -230,7 +243,8 @@ def first_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.welch_ttest(_long(spark, data_dir))
+    names = numeric_columns(_people(spark, data_dir))
+    return _each_column(significance.welch_ttest(_long(spark, data_dir)), names, ["n0", "n1"])
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,12 +253,14 @@ def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pearson_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.pearson_test(_long(spark, data_dir))
+    names = numeric_columns(_people(spark, data_dir))
+    return _each_column(significance.pearson_test(_long(spark, data_dir)), names, ["n"])
 
 
 def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
     people = _people(spark, data_dir)
-    return significance.anova_oneway(people, string_columns(people), "AMT_INCOME_TOTAL")
+    names = string_columns(people)
+    return _each_column(significance.anova_oneway(people, names, "AMT_INCOME_TOTAL"), names, ["groups", "n"])
 
 
 def significance_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def run_validated_ingest(spark: SparkSession, data_dir: str, out_dir: str, versi
     The report is computed in one pass before anything is written; the input
     file's MD5 is recorded beside the snapshot.
     """
-    app = read_table(spark, data_dir, "application", clean_nan=False)
+    app = spark.read.parquet(table_path(data_dir, "application"))  # with its stored columns and types
     file_manifest(spark, [table_path(data_dir, "application")]).write.mode("overwrite").parquet(
         f"{out_dir}/lineage")
     report_rows = [r.asDict() for r in quality.validate(app).collect()]

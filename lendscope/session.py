@@ -1,9 +1,9 @@
 """Session helpers: building a session and locating the shared work folder.
 
 Jobs that cut lineage or write intermediate tables do so under the folder the
-cluster names in ``spark.checkpoint.dir``. The library never picks a local
-temporary folder itself; callers (tests, notebooks) set one only when the
-session has none.
+cluster names in ``spark.checkpoint.dir``. On a cluster the library never picks a folder itself;
+in local mode, where one machine does all the work, a session without one gets a
+private temporary folder.
 """
 
 from __future__ import annotations
