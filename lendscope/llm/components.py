@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendscope.llm.tables import store
@@ -15,19 +15,19 @@ def components(links: DataFrame) -> DataFrame:
     then its smaller ones, to the smallest node it knows. Links stay at most as many as before,
     so a node with very many neighbours does not multiply them.
     """
-    tied = store(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-                 .filter("node <> root").distinct(), "components")
+    def kept(rows: DataFrame) -> tuple[DataFrame, Row]:
+        rows = store(rows.filter("node <> root").distinct(), "components")
+        return rows, rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
+
+    tied, state = kept(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     while True:
-        before = tied
         both = tied.unionByName(tied.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        large = (both.filter("root > node").join(least, "node")
-                 .select(F.col("root").alias("node"), F.col("least").alias("root")).filter("node <> root").distinct())
-        large = store(large, "components")
+        large, _ = kept(both.filter("root > node").join(least, "node")
+                        .select(F.col("root").alias("node"), F.col("least").alias("root")))
         least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = (large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-                 .unionByName(least.select("node", F.col("least").alias("root"))).filter("node <> root").distinct())
-        tied = store(small, "components")
-        same = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root")))
-        if tied.agg(same).first() == before.agg(same).first():
+        before = state
+        tied, state = kept(large.join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+                           .unionByName(least.select("node", F.col("least").alias("root"))))
+        if state == before:
             return tied

@@ -1,10 +1,11 @@
 """Near-duplicate documents by exact Jaccard similarity of their word 5-grams.
 
 Two sets can only reach the threshold if they share one of their first n-grams in a common order,
-so documents meet on these prefixes alone. The order puts n-grams that many documents share last,
-as estimated by a table of counters of fixed size: it keeps common passages out of the prefixes,
-and never changes the result. Length, position and a coarse histogram of the rest of the sets
-(the suffix) discard most pairs before the texts are compared.
+so documents meet on these prefixes alone. The order puts rare n-grams first: those of rare words,
+and those that are not in passages that many documents share. Both are estimated by tables of
+counters of fixed size; the order saves comparisons and never changes the result. Length, position
+and a bitmap that covers the rest of the sets (the suffix) discard most pairs before texts are
+compared.
 
 What is wanted are the groups that links form. So each document is first compared with its most
 promising neighbour, which ties the copies of a text together with as many comparisons as there
@@ -28,23 +29,29 @@ from lendscope.llm.tables import read, store, texts, without
 WORDS = 5
 #: Similarity in percent from which two documents are linked.
 PERCENT = 80
-#: Counters for common n-grams (as a power of two), and ranges of the histogram.
-SLOTS, BINS = 20, 64
+#: Counters for n-grams and for words (as powers of two), and bits of the bitmap.
+SLOTS, WORD_SLOTS, BITS = 20, 16, 1024
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def shingles(text: str) -> np.ndarray:
-    """The distinct hashes of a text's runs of five words, ascending; a shorter text is one run."""
+def word_codes(text: str) -> np.ndarray:
     words = text.encode("utf-8", "replace").translate(LOWER).split()
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    length = min(WORDS, len(words))
-    mixed = np.full(len(words) - length + 1, length, np.uint64)
+    return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+
+
+def runs(codes: np.ndarray) -> np.ndarray:
+    """A hash of each run of five words; of a shorter text as a whole."""
+    length = min(WORDS, len(codes))
+    mixed = np.full(len(codes) - length + 1 if length else 0, length, np.uint64)
     for i in range(length):
-        mixed = (mixed ^ codes[i:len(codes) - length + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ codes[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingles(text: str) -> np.ndarray:
+    """The distinct hashes of a text's runs of five words, ascending."""
+    return np.unique(runs(word_codes(text)))
 
 
 def needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
@@ -52,29 +59,52 @@ def needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
-def common_slots(docs: DataFrame) -> np.ndarray:
-    """How common the n-grams of each counter are: 0 for ordinary, then one more per doubling."""
+def common_slots(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How common the n-grams and the words of each counter are.
+
+    For n-grams 0 stands for an ordinary counter and each doubling adds 1; for words the logarithm
+    of the count to base 2 is rounded down.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << SLOTS, np.int64)
+        seen, words = np.zeros(1 << SLOTS, np.int64), np.zeros(1 << WORD_SLOTS, np.int64)
         for batch in batches:
-            found = [shingles(text.as_py()) >> np.uint64(64 - SLOTS) for text in batch.column(0)]
-            seen += np.bincount(np.concatenate(found).astype(np.int64), minlength=1 << SLOTS)
-        at = np.flatnonzero(seen > 2 * seen.mean() + 8)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at]), pa.array(np.full(len(at), seen.sum()))],
-                                         ["slot", "seen", "all_seen"])
-
-    rows = store(texts(docs).select("text").mapInArrow(count, "slot long, seen long, all_seen long"), "common-ngrams")
-    levels = np.zeros(1 << SLOTS, np.uint8)
-    # At most one row per counter.
-    found = rows.groupBy("slot").agg(F.sum("seen").alias("seen"), F.max("all_seen").alias("part")).toPandas()
-    if len(found):
-        usual = max(8.0, float(found["part"].max()) / (1 << SLOTS))
-        levels[found["slot"]] = np.clip(np.log2(np.maximum(found["seen"] / usual, 1)), 0, 31)
-    return levels
+            for at in range(0, batch.num_rows, 1000):
+                codes = [word_codes(text.as_py()) for text in batch.column(0).slice(at, 1000)]
+                found = np.concatenate([np.unique(runs(x)) for x in codes]) >> np.uint64(64 - SLOTS)
+                seen += np.bincount(found.astype(np.int64), minlength=1 << SLOTS)
+                low = np.concatenate(codes) & np.uint64((1 << WORD_SLOTS) - 1)
+                words += np.bincount(low.astype(np.int64), minlength=1 << WORD_SLOTS)
+        slots = np.flatnonzero(seen > 2 * seen.mean() + 8)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([slots, -1 - np.arange(len(words)), [1 << SLOTS]])),
+             pa.array(np.concatenate([seen[slots], words, [seen.sum()]]))], ["slot", "seen"])
+
+    # At most one row per counter, and one for the number of all n-grams.
+    found = (texts(docs).select("text").mapInArrow(count, "slot long, seen long")
+             .groupBy("slot").agg(F.sum("seen").alias("seen")).toPandas())
+    slot, seen = found["slot"].to_numpy(np.int64), found["seen"].to_numpy(np.float64)
+    total = np.zeros((1 << SLOTS) + 1)
+    total[slot[slot >= 0]] = seen[slot >= 0]
+    usual = max(8.0, total[-1] / (1 << SLOTS))
+    words = np.zeros(1 << WORD_SLOTS)
+    words[-1 - slot[slot < 0]] = seen[slot < 0]
+    return (np.clip(np.log2(np.maximum(total[:-1] / usual, 1)), 0, 15).astype(np.uint8),
+            np.clip(np.log2(np.maximum(words, 1)), 0, 50).astype(np.uint8))
+
+
+def rare_first(codes: np.ndarray, common: np.ndarray, common_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes, and numbers that put them in the common order when sorted."""
+    mixed = runs(codes)
+    words = common_words[(codes & np.uint64((1 << WORD_SLOTS) - 1)).astype(np.int64)].astype(np.uint64)
+    sums = sum((words[i:i + len(mixed)] for i in range(min(WORDS, len(codes)))), np.zeros(len(mixed), np.uint64))
+    found, at = np.unique(mixed, return_index=True)
+    level = common[(found >> np.uint64(64 - SLOTS)).astype(np.int64)].astype(np.uint64)
+    spread = (found * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(13)
+    return found, np.sort((level << np.uint64(59)) | (sums[at] << np.uint64(51)) | spread)
 
 
 def ngram_sets(docs: DataFrame) -> DataFrame:
-    """Per document: ``n`` n-grams, a ``digest`` of the set, a ``histogram`` and the ``prefix``."""
+    """Per document: ``n`` n-grams, a ``digest`` of the set, a ``bitmap`` and the ``prefix``."""
     levels = docs.sparkSession.sparkContext.broadcast(common_slots(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,40 +113,39 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 1000)
                 rows = []
                 for text in part.column(1):
-                    found = shingles(text.as_py())
-                    level = levels.value[(found >> np.uint64(64 - SLOTS)).astype(np.int64)].astype(np.uint64)
-                    order = np.sort((level << np.uint64(58)) | ((found * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(6)))
-                    bins = np.bincount((found & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
+                    found, order = rare_first(word_codes(text.as_py()), *levels.value)
+                    bits = np.bincount((found & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
                     first = len(found) - -(-PERCENT * len(found) // 100) + 1 if len(found) else 0
                     rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 np.minimum(bins, 255).astype(np.uint8).tobytes(), order[:first].view(np.int64)))
-                n, digest, histogram, prefix = zip(*rows)
+                                 np.packbits(bits.astype(np.uint8)).tobytes(), order[:first].view(np.int64)))
+                n, digest, bitmap, prefix = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                     pa.array(histogram, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                    ["doc_id", "n", "digest", "histogram", "prefix"])
+                     pa.array(bitmap, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
+                    ["doc_id", "n", "digest", "bitmap", "prefix"])
 
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        describe, "doc_id long, n long, digest binary, histogram binary, prefix array<long>")
+        describe, "doc_id long, n long, digest binary, bitmap binary, prefix array<long>")
 
 
 def promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of pairs ``a``, ``b``, those whose sizes and histograms allow a link, with their ``distance``.
+    """Of pairs ``a``, ``b``, those whose sizes and bitmaps allow a link, with their ``distance``.
 
-    Where two sets have different numbers of n-grams in a hash range, at least the difference is
-    not shared; so ``distance`` is a lower bound of what they do not share.
+    A bit says whether a set has an odd number of n-grams of one hash value modulo BITS. Where two
+    sets differ in it, at least one n-gram is not shared; so ``distance``, the number of such bits,
+    never exceeds that of n-grams that only one set has.
     """
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two, n, m = (batch.column(i) for i in (2, 3, 4, 5))
-            counts = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int32) for x in (one, two)]
-            apart = np.abs(counts[0] - counts[1]).sum(1)
+            odd = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, BITS // 64) for x in (one, two)]
+            apart = np.bitwise_count(odd[0] ^ odd[1]).sum(1, dtype=np.int64)
             n, m = n.to_numpy(), m.to_numpy()
             fits = pa.array(apart <= n + m - 2 * needed(n, m))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(apart, pa.int64())],
                                              ["a", "b", "distance"]).filter(fits)
 
-    side = lambda key, h, n: sets.select(F.col("doc_id").alias(key), F.col("histogram").alias(h), F.col("n").alias(n))
+    side = lambda key, h, n: sets.select(F.col("doc_id").alias(key), F.col("bitmap").alias(h), F.col("n").alias(n))
     rows = pairs.join(side("a", "h", "n"), "a").join(side("b", "i", "m"), "b").select("a", "b", "h", "i", "n", "m")
     return rows.mapInArrow(sift, "a long, b long, distance long")
 
@@ -162,7 +191,7 @@ def link_groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = (one.join(two, "ngram").filter("doc_id1 < doc_id2 and root1 <> root2").filter(possible)
              .select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")).distinct())
     more = store(linked(promising(pairs, sets), docs), "near-links")
-    return components(links.unionByName(more))
+    return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
