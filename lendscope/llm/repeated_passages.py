@@ -8,7 +8,8 @@ So a sample of suffixes is sorted first and the order of the others is derived f
    hash. Only anchors are sorted, and only those that several documents share go on.
 2. The surroundings of shared anchors are sorted as whole byte strings. One that equals its
    predecessor has a common prefix long enough for all strings around the anchor at once.
-3. Where surroundings of one anchor differ, the single strings in them are sorted.
+3. Where surroundings of one anchor differ, the single strings in them are sorted: in place for
+   as many surroundings as a task can hold, else by one more shuffle.
 
 Each sort is external: executors write sorted runs to disk and merge them through a priority
 queue, and the rows are compared with their neighbours as they stream by.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.tables import read, store, texts
 
-LENGTH, ANCHOR = 50, 20
+LENGTH, ANCHOR = 50, 16
 #: Numbers of anchor runs that begin inside a string.
 INNER = LENGTH - ANCHOR + 1
 CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -165,55 +166,82 @@ def strings_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return found.view(np.int64), rows.column(2).to_numpy()[row], rows.column(3).to_numpy()[row] + place
 
 
-def compare_surroundings(around: DataFrame) -> DataFrame:
+def whole_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Rows in the same order, cut between anchors, and whether all rows of their anchors are there.
+
+    Anchors with over ``most`` rows come in several parts.
+    """
+    held, split = None, None
+    for batch in batches:
+        if batch.num_rows:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            own = held.column(0).to_numpy()
+            if split is not None and (end := int(np.searchsorted(own, split, "right"))):
+                yield held.slice(0, end), False
+                held, own = held.slice(end), own[end:]
+            last = int(np.searchsorted(own, own[-1])) if len(own) else 0
+            if last:
+                yield held.slice(0, last), True
+                held = held.slice(last)
+            if held.num_rows > most:
+                split = own[-1]
+                yield held, False
+                held = None
+    if held is not None and held.num_rows:
+        yield held, held.column(0)[0].as_py() != split
+
+
+def first_owners(new: np.ndarray, ids: np.ndarray, before: int) -> np.ndarray:
+    """The id in the row where each row's group begins; ``before`` if it began earlier."""
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+    return np.where(head >= 0, ids[np.maximum(head, 0)], before)
+
+
+def compare_surroundings(around: DataFrame, most: int = 50_000) -> DataFrame:
     """Repeats (``string`` null) from ``start`` to ``stop``, and single strings yet to be compared.
 
     Rows come in the order of anchor, bytes and document. A row repeats if the first row with its
-    bytes is of an earlier document; else its strings are compared one by one, if there are other
-    surroundings of the same anchor.
+    bytes is of an earlier document. Else its strings are compared with those in other surroundings
+    of the same anchor; those of anchors with over ``most`` rows are returned.
     """
+    def result(string: pa.Array | None, ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+        string = pa.nulls(len(ids), pa.int64()) if string is None else string
+        return pa.RecordBatch.from_arrays([string, pa.array(ids), pa.array(start), pa.array(stop)],
+                                          ["string", "doc_id", "start", "stop"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["string", "doc_id", "start", "stop"]
-        anchor = bytes_before = owner = None
-        several, waiting = False, []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            own, around, ids = batch.column(0).to_numpy(), batch.column(1), batch.column(2).to_numpy()
-            new_anchor = np.append(own[0] != anchor, own[1:] != own[:-1])
+        anchor = text = owner = None  # of the last row
+        for rows, complete in whole_groups(batches, most):
+            own, around, ids, start = (rows.column(i) for i in range(4))
+            own, ids, start = own.to_numpy(), ids.to_numpy(), start.to_numpy()
+            begins = np.append(own[0] != anchor, own[1:] != own[:-1])
             differs = pc.not_equal(around.slice(1), around.slice(0, len(around) - 1)).to_numpy(zero_copy_only=False)
-            new = new_anchor | np.append(around[0].as_py() != bytes_before, differs)
-            # The document that the first row with the same bytes is of.
-            head = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-            first = np.where(head >= 0, ids[np.maximum(head, 0)], owner if owner is not None else 0)
+            new = begins | np.append(around[0].as_py() != text, differs)
+            first = first_owners(new, ids, owner or 0)
             repeats = ids > first
-            again = batch.filter(pa.array(repeats))
-            stop = pc.add(again.column(3), pc.cast(pc.binary_length(again.column(1)), pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.nulls(again.num_rows, pa.int64()), again.column(2), again.column(3), stop], names)
-
-            group = np.cumsum(new_anchor)  # 0: the anchor that the last batch ended with
-            kinds = np.bincount(group, new, minlength=group[-1] + 1)
-            differing = kinds > 1
-            if group[0] == 0:
-                differing[0] = several or kinds[0] > 0
-                if differing[0] and not several:
-                    ready = waiting
-                else:
-                    ready = []
-            else:
-                ready = []
-            if group[-1] > 0 or differing[-1]:
-                waiting = []
-            open_rows = ~repeats & differing[group]
-            ready = [*ready, batch.filter(pa.array(open_rows))]
-            if not differing[-1]:
-                waiting.append(batch.filter(pa.array(~repeats & (group == group[-1]))))
-            for rows in ready:
-                if rows.num_rows:
-                    string, doc_id, start = strings_of(rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(string), pa.array(doc_id), pa.array(start), pa.array(start + LENGTH)], names)
-            anchor, bytes_before, owner, several = own[-1], around[-1].as_py(), first[-1], bool(differing[-1])
+            sizes = pc.binary_length(around).to_numpy()
+            yield result(None, ids[repeats], start[repeats], (start + sizes)[repeats])
+            anchor, text, owner = own[-1], around[-1].as_py(), first[-1]
+
+            group = np.cumsum(begins)
+            alone = (np.bincount(group, new)[group] < 2) & complete
+            single = rows.filter(pa.array(~repeats & ~alone))
+            if not single.num_rows:
+                continue
+            string, ids, start = strings_of(single)
+            if not complete:
+                yield result(pa.array(string), ids, start, start + LENGTH)
+                continue
+            order = np.lexsort((ids, string))
+            string, ids, start = string[order], ids[order], start[order]
+            again = ids > first_owners(np.append(True, string[1:] != string[:-1]), ids, 0)
+            ids, start = ids[again], start[again]
+            order = np.lexsort((start, ids))
+            ids, start = ids[order], start[order]
+            if len(ids):  # strings that begin one byte after another make one span
+                cut = np.flatnonzero((ids[1:] != ids[:-1]) | (start[1:] > start[:-1] + 1))
+                yield result(None, ids[np.append(0, cut + 1)], start[np.append(0, cut + 1)],
+                             start[np.append(cut, len(ids) - 1)] + LENGTH)
 
     return (around.repartition("anchor").sortWithinPartitions("anchor", "around", "doc_id")
             .mapInArrow(compare, "string long, doc_id long, start long, stop long"))
@@ -226,9 +254,7 @@ def repeated_strings(single: DataFrame) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 own, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                new = np.append(own[0] != before, own[1:] != own[:-1])
-                head = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-                first = np.where(head >= 0, ids[np.maximum(head, 0)], owner)
+                first = first_owners(np.append(own[0] != before, own[1:] != own[:-1]), ids, owner)
                 yield batch.select([1, 2, 3]).filter(pa.array(ids > first))
                 before, owner = own[-1], first[-1]
 
@@ -236,7 +262,7 @@ def repeated_strings(single: DataFrame) -> DataFrame:
             .mapInArrow(compare, "doc_id long, start long, stop long"))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, most: int = 50_000) -> DataFrame:
     """``doc_id`` and ``spans`` (start and stop, in bytes) of what earlier documents already have.
 
     Spans may overlap. Documents without repeats have no row. Rows without an id neither lose
@@ -244,7 +270,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = texts(docs).filter("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
     shared = store(shared_anchors(find_anchors(docs)), "shared-anchors")
-    compared = store(compare_surroundings(surroundings(docs, shared)), "repeated-surroundings")
+    compared = store(compare_surroundings(surroundings(docs, shared), most), "repeated-surroundings")
     whole = compared.filter("string is null").drop("string")
     parts = repeated_strings(compared.filter("string is not null"))
     return (whole.unionByName(parts).groupBy("doc_id")
