@@ -133,15 +133,21 @@ class Stock:
 
 
 def plan(counts: dict[int, int], size: int = 1024) -> list[tuple[list[int], int]]:
-    """Contents of sequences as lengths, with the number of sequences that have them."""
-    stock, out = Stock(counts, size), []
-    for fill in (stock.complement, stock.best_fit):
-        for length in range(size, 0, -1):
-            while stock.left[length] and (others := fill(length)) is not None:
-                lengths = [length, *others]
-                out.append((lengths, times := stock.times(lengths)))
-                stock.take(lengths, times)
-    return out
+    """Contents of sequences as lengths, with the number of sequences that have them.
+
+    Where few lengths fit each other exactly, best fit alone can do better; the shorter plan counts.
+    """
+    def fill(*ways: str) -> list[tuple[list[int], int]]:
+        stock, out = Stock(counts, size), []
+        for way in ways:
+            for length in range(size, 0, -1):
+                while stock.left[length] and (others := getattr(stock, way)(length)) is not None:
+                    lengths = [length, *others]
+                    out.append((lengths, times := stock.times(lengths)))
+                    stock.take(lengths, times)
+        return out
+
+    return min(fill("complement", "best_fit"), fill("best_fit"), key=lambda out: sum(times for _, times in out))
 
 
 def places(planned: list[tuple[list[int], int]]) -> dict[int, np.ndarray]:

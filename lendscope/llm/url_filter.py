@@ -54,10 +54,10 @@ def longest_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return text, verdict
 
 
-def path_templates(pages: DataFrame, share: float = 0.02, depth: int = 8) -> DataFrame:
+def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 8) -> DataFrame:
     """Add ``template`` to rows with ``host`` and ``path``.
 
-    A segment stays literal if at least ``share`` of the host's pages, and two pages at least, have
+    A segment stays literal if at least ``share`` of the host's pages, and three pages at least, have
     it in that place; all others become ``*``. So a host has at most 1/share literals per place.
     What follows the first ``depth`` - 1 segments counts as one segment.
     """
@@ -66,7 +66,7 @@ def path_templates(pages: DataFrame, share: float = 0.02, depth: int = 8) -> Dat
     placed = pages.select("host", F.posexplode("parts").alias("place", "part"))
     seen = placed.groupBy("host", "place", "part").count()
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    literals = (seen.filter("count > 1").join(hosts, "host").filter(F.col("count") >= share * F.col("pages"))
+    literals = (seen.filter("count > 2").join(hosts, "host").filter(F.col("count") >= share * F.col("pages"))
                 .groupBy("host").agg(F.collect_list(F.concat_ws("/", "place", "part")).alias("literals")))
     known = F.coalesce("literals", F.array().cast("array<string>"))
     general = F.transform("parts", lambda part, place: F.when(
