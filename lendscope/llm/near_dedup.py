@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ WORDS = 5
 PERCENT = 80
 #: Counters for n-grams and for words (as powers of two), and bits of the bitmap.
 SLOTS, WORD_SLOTS, BITS = 20, 16, 1024
+#: Bits that mark the documents of candidate pairs (as a power of two).
+ID_SLOTS = 26
+#: How often documents are compared with their nearest neighbour in another group before all
+#: remaining pairs are.
+ROUNDS = 2
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -150,6 +156,27 @@ def promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(sift, "a long, b long, distance long")
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``, and a few others.
+
+    A bitmap of fixed size with one bit per hash value keeps most texts that a join would discard
+    out of its shuffle.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << ID_SLOTS))
+    words = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
+    bitmap = np.zeros(1 << ID_SLOTS >> 6, np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return docs.filter(marked(slot))
+
+
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Of pairs ``a``, ``b``, those whose whole texts reach the similarity."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,35 +190,44 @@ def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(own) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda key, name: texts(docs).select(F.col("doc_id").cast("long").alias(key), F.col("text").alias(name))
-    rows = pairs.select("a", "b").join(side("b", "two"), "b").join(side("a", "one"), "a")
+    pairs = store(pairs.select("a", "b"), "pairs-to-verify")
+    docs = among(texts(docs), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    side = lambda key, name: docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").alias(name))
+    rows = pairs.join(side("b", "two"), "b").join(side("a", "one"), "a")
     return rows.select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
 
 
+def open_ngrams(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of n-grams that several groups share, with ``root`` and a ``previous`` of another group."""
+    known = (rows.drop("root", "previous").join(groups, F.col("doc_id") == F.col("node"), "left")
+             .withColumn("root", F.coalesce("root", "doc_id")).drop("node"))
+    mixed = known.groupBy("ngram").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("ngram")
+    before = F.lag(F.struct("doc_id", "root")).over(Window.partitionBy("ngram").orderBy("n", "doc_id"))
+    return store(known.join(mixed, "ngram", "left_semi").withColumn("before", before)
+                 .withColumn("previous", F.expr("if(before.root <> root, before.doc_id, null)")).drop("before"), "open-ngrams")
+
+
 def link_groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all linked documents among ``sets``, which differ from each other."""
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     met = sets.select("doc_id", "n", F.posexplode("prefix").alias("place", "ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n", "doc_id")
-    shared = store(met.select("*", F.lag("doc_id").over(by_size).alias("previous"), F.lead("doc_id").over(by_size).alias("following"))
-                   .filter("previous is not null or following is not null").drop("following"), "shared-ngrams")
-
-    near = promising(shared.filter("previous is not null").select(*pair("doc_id", "previous")).distinct(), sets)
-    best = near.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a"))
-    links = store(linked(best, docs), "near-links")
-    groups = components(links)
-
-    root = F.coalesce("root", "doc_id")
-    known = shared.drop("previous").join(groups, shared["doc_id"] == groups["node"], "left").withColumn("root", root).drop("node")
-    mixed = known.groupBy("ngram").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("ngram")
-    open_rows = store(known.join(mixed, "ngram", "left_semi"), "open-ngrams")
-    one, two = (open_rows.select("ngram", *[F.col(c).alias(c + side) for c in ("doc_id", "n", "place", "root")]) for side in "12")
+    rows = store(met.select("*", F.lag("doc_id").over(by_size).alias("previous"), F.lead("doc_id").over(by_size).alias("following"))
+                 .filter("previous is not null or following is not null").drop("following"), "shared-ngrams")
+    groups = None
+    for _ in range(ROUNDS):
+        near = promising(rows.filter("previous is not null").select(*pair("doc_id", "previous")).distinct(), sets)
+        links = store(linked(near.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), docs), "near-links")
+        groups = components(links if groups is None else links.unionByName(groups.toDF("b", "a")))
+        rows = open_ngrams(rows, groups)
+
+    one, two = (rows.select("ngram", *[F.col(c).alias(c + side) for c in ("doc_id", "n", "place", "root")]) for side in "12")
     overlap = F.ceil(F.lit(PERCENT) * (F.col("n1") + F.col("n2")) / F.lit(100 + PERCENT))
     possible = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2")) >= overlap
     pairs = (one.join(two, "ngram").filter("doc_id1 < doc_id2 and root1 <> root2").filter(possible)
              .select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")).distinct())
     more = store(linked(promising(pairs, sets), docs), "near-links")
-    return components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    return components(more.unionByName(groups.toDF("b", "a")))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
