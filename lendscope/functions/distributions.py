@@ -2,13 +2,14 @@
 
 Spark SQL has no such functions. These vectorised numpy routines run inside
 Arrow-batched pandas UDFs on per-feature result tables (one row per feature),
-so they never touch data rows. Incomplete beta and gamma follow the classic
-continued-fraction and series expansions.
+so they never touch data rows. The beta and gamma integrals are summed numerically,
+each over the side of the distribution on which its density only falls.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,110 +18,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_ITER = 300
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
-
-
-def _lg(x: np.ndarray) -> np.ndarray:
-    return _lgamma(x).astype(float)
-
-
-def _betacf(a, b, x):
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, _ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < _EPS):
-            break
-    return h
+log_gamma = np.frompyfunc(math.lgamma, 1, 1)
+#: Logarithms of the distances from the bound at which a density is summed, in units of its scale.
+STEP = 0.08
+DISTANCES = np.exp(np.arange(-40.0, 14.0, STEP))
+
+
+def tail_area(log_density: Callable[[np.ndarray], np.ndarray], scale: np.ndarray) -> np.ndarray:
+    """Integral over all distances above 0, by the trapezoidal rule in the distance's logarithm."""
+    distance = DISTANCES * scale[:, None]
+    return (np.exp(log_density(distance)) * distance).sum(axis=1) * STEP
+
+
+def beta_below(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Integral of the beta density from 0 to x, written as x * exp(-distance)."""
+    a, b, log_x = a[:, None], b[:, None], np.log(x)[:, None]
+    log_total = (log_gamma(a) + log_gamma(b) - log_gamma(a + b)).astype(float)
+    return tail_area(lambda s: a * (log_x - s) + (b - 1) * np.log(-np.expm1(log_x - s)) - log_total, 1 / a[:, 0])
+
+
+def gamma_below(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Integral of the gamma density from 0 to x, written as x * exp(-distance)."""
+    a, x = a[:, None], x[:, None]
+    log_total = log_gamma(a).astype(float)
+    return tail_area(lambda s: a * (np.log(x) - s) - x * np.exp(-s) - log_total, 1 / a[:, 0])
+
+
+def gamma_above(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Integral of the gamma density from x on, written as x + distance."""
+    a, x = a[:, None], x[:, None]
+    log_total = log_gamma(a).astype(float)
+    return tail_area(lambda s: (a - 1) * np.log(x + s) - x - s - log_total, np.ones(len(a)))
 
 
 def betainc(a, b, x) -> np.ndarray:
     """Regularised incomplete beta I_x(a, b), elementwise."""
     a, b, x = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, b, x))
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(b) & np.isfinite(x) & (a > 0) & (b > 0)
-    out[ok & (x <= 0)] = 0.0
-    out[ok & (x >= 1)] = 1.0
-    mid = ok & (x > 0) & (x < 1)
-    if mid.any():
-        aa, bb, xx = a[mid], b[mid], x[mid]
-        lbt = _lg(aa + bb) - _lg(aa) - _lg(bb) + aa * np.log(xx) + bb * np.log1p(-xx)
-        front = np.exp(lbt)
-        direct = xx < (aa + 1.0) / (aa + bb + 2.0)
-        res = np.empty(xx.shape)
-        if direct.any():
-            res[direct] = front[direct] * _betacf(aa[direct], bb[direct], xx[direct]) / aa[direct]
-        flip = ~direct
-        if flip.any():
-            res[flip] = 1.0 - front[flip] * _betacf(bb[flip], aa[flip], 1.0 - xx[flip]) / bb[flip]
-        out[mid] = res
+    valid = np.isfinite(a) & np.isfinite(b) & (a > 0) & (b > 0) & np.isfinite(x)
+    out = np.where(valid, np.clip(x, 0.0, 1.0), np.nan)
+    inside = valid & (x > 0) & (x < 1)
+    low, high = inside & (x * (a + b) <= a), inside & (x * (a + b) > a)
+    out[low] = beta_below(a[low], b[low], x[low])
+    out[high] = 1.0 - beta_below(b[high], a[high], 1.0 - x[high])
     return out
 
 
 def gammaincc(a, x) -> np.ndarray:
     """Regularised upper incomplete gamma Q(a, x), elementwise."""
     a, x = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, x))
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(a) & np.isfinite(x) & (a > 0) & (x >= 0)
-    out[ok & (x == 0)] = 1.0
-    series = ok & (x > 0) & (x < a + 1)
-    frac = ok & (x >= a + 1)
-    if series.any():
-        aa, xx = a[series], x[series]
-        ap = aa.copy()
-        s = 1.0 / aa
-        d = s.copy()
-        for _ in range(_ITER * 3):
-            ap = ap + 1.0
-            d = d * xx / ap
-            s = s + d
-            if np.all(np.abs(d) < np.abs(s) * _EPS):
-                break
-        p = s * np.exp(-xx + aa * np.log(xx) - _lg(aa))
-        out[series] = 1.0 - p
-    if frac.any():
-        aa, xx = a[frac], x[frac]
-        b = xx + 1.0 - aa
-        c = np.full(xx.shape, 1.0 / _TINY)
-        d = 1.0 / b
-        h = d.copy()
-        for i in range(1, _ITER * 3):
-            an = -i * (i - aa)
-            b = b + 2.0
-            d = an * d + b
-            d = np.where(np.abs(d) < _TINY, _TINY, d)
-            c = b + an / c
-            c = np.where(np.abs(c) < _TINY, _TINY, c)
-            d = 1.0 / d
-            delta = d * c
-            h = h * delta
-            if np.all(np.abs(delta - 1.0) < _EPS):
-                break
-        out[frac] = np.exp(-xx + aa * np.log(xx) - _lg(aa)) * h
+    valid = np.isfinite(a) & np.isfinite(x) & (a > 0) & (x >= 0)
+    out = np.where(valid, 1.0, np.nan)
+    low, high = valid & (x > 0) & (x < a), valid & (x > 0) & (x >= a)
+    out[low] = 1.0 - gamma_below(a[low], x[low])
+    out[high] = gamma_above(a[high], x[high])
     return out
 
 
