@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,12 @@ from lendscope.llm.tables import read, store, texts, without
 WORDS = 5
 #: Similarity in percent from which two documents are linked.
 PERCENT = 80
-#: Counters for n-grams and for words (as powers of two), and bits of the bitmap.
-SLOTS, WORD_SLOTS, BITS = 20, 16, 1024
+#: Counters for n-grams and for words (as powers of two).
+SLOTS, WORD_SLOTS = 20, 16
+#: Bits of a set's bitmap for each of its n-grams, at least; the number of bits is a power of two.
+BITS = 4
+#: Bits of the sketch, a shorter bitmap that discards pairs of short documents while they meet.
+SKETCH = 256
 #: Bits that mark the documents of candidate pairs (as a power of two).
 ID_SLOTS = 26
 #: How often documents are compared with their nearest neighbour in another group before all
@@ -60,6 +65,28 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(runs(word_codes(text)))
 
 
+def parities(found: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap of a set: which hash values, modulo its number of bits, an odd number of n-grams have."""
+    odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def unlike_bits(one: pa.Array, two: pa.Array) -> np.ndarray:
+    """In how many bits the bitmaps of each pair differ; the halves of a longer one are combined first."""
+    sizes = np.stack([pc.binary_length(x).to_numpy(zero_copy_only=False) for x in (one, two)])
+    out = np.zeros(len(one), np.int64)
+    for pair in np.unique(sizes, axis=1).T:
+        at = np.flatnonzero((sizes == pair[:, None]).all(0))
+        short = []
+        for bitmaps in (one, two):
+            bits = np.frombuffer(b"".join(bitmaps.take(pa.array(at)).to_pylist()), np.uint64).reshape(len(at), -1)
+            while 8 * bits.shape[1] > pair.min():
+                bits = bits[:, :bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2:]
+            short.append(bits)
+        out[at] = np.bitwise_count(short[0] ^ short[1]).sum(1, dtype=np.int64)
+    return out
+
+
 def needed(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
     """The smallest intersection with which sets of these sizes are linked."""
     return -(-PERCENT * (a + b) // (100 + PERCENT))
@@ -110,7 +137,7 @@ def rare_first(codes: np.ndarray, common: np.ndarray, common_words: np.ndarray)
 
 
 def ngram_sets(docs: DataFrame) -> DataFrame:
-    """Per document: ``n`` n-grams, a ``digest`` of the set, a ``bitmap`` and the ``prefix``."""
+    """Per document: ``n`` n-grams, a ``digest`` of the set, a ``bitmap``, a ``sketch`` and the ``prefix``."""
     levels = docs.sparkSession.sparkContext.broadcast(common_slots(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,40 +147,18 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
                 rows = []
                 for text in part.column(1):
                     found, order = rare_first(word_codes(text.as_py()), *levels.value)
-                    bits = np.bincount((found & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
                     first = len(found) - -(-PERCENT * len(found) // 100) + 1 if len(found) else 0
                     rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                                 np.packbits(bits.astype(np.uint8)).tobytes(), order[:first].view(np.int64)))
-                n, digest, bitmap, prefix = zip(*rows)
+                                 parities(found, 1 << max(6, (BITS * len(found) - 1).bit_length())).tobytes(),
+                                 parities(found, SKETCH).view(np.int64), order[:first].view(np.int64)))
+                n, digest, bitmap, sketch, prefix = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                     pa.array(bitmap, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                    ["doc_id", "n", "digest", "bitmap", "prefix"])
+                     pa.array(bitmap, pa.binary()), *(pa.array(x, pa.list_(pa.int64())) for x in (sketch, prefix))],
+                    ["doc_id", "n", "digest", "bitmap", "sketch", "prefix"])
 
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        describe, "doc_id long, n long, digest binary, bitmap binary, prefix array<long>")
-
-
-def promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of pairs ``a``, ``b``, those whose sizes and bitmaps allow a link, with their ``distance``.
-
-    A bit says whether a set has an odd number of n-grams of one hash value modulo BITS. Where two
-    sets differ in it, at least one n-gram is not shared; so ``distance``, the number of such bits,
-    never exceeds that of n-grams that only one set has.
-    """
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two, n, m = (batch.column(i) for i in (2, 3, 4, 5))
-            odd = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(-1, BITS // 64) for x in (one, two)]
-            apart = np.bitwise_count(odd[0] ^ odd[1]).sum(1, dtype=np.int64)
-            n, m = n.to_numpy(), m.to_numpy()
-            fits = pa.array(apart <= n + m - 2 * needed(n, m))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(apart, pa.int64())],
-                                             ["a", "b", "distance"]).filter(fits)
-
-    side = lambda key, h, n: sets.select(F.col("doc_id").alias(key), F.col("bitmap").alias(h), F.col("n").alias(n))
-    rows = pairs.join(side("a", "h", "n"), "a").join(side("b", "i", "m"), "b").select("a", "b", "h", "i", "n", "m")
-    return rows.mapInArrow(sift, "a long, b long, distance long")
+        describe, "doc_id long, n long, digest binary, bitmap binary, sketch array<long>, prefix array<long>")
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -177,6 +182,27 @@ def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.filter(marked(slot))
 
 
+def promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of pairs ``a``, ``b``, those whose sizes and bitmaps allow a link, with their ``distance``.
+
+    Where two sets differ in a bit, at least one n-gram is not shared; so ``distance``, the number
+    of such bits, never exceeds that of n-grams that only one set has.
+    """
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = unlike_bits(batch.column(2), batch.column(3))
+            n, m = (batch.column(i).to_numpy() for i in (4, 5))
+            fits = pa.array(apart <= n + m - 2 * needed(n, m))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(apart, pa.int64())],
+                                             ["a", "b", "distance"]).filter(fits)
+
+    pairs = store(pairs, "candidate-pairs")
+    sets = among(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    side = lambda key, h, n: sets.select(F.col("doc_id").alias(key), F.col("bitmap").alias(h), F.col("n").alias(n))
+    rows = pairs.join(side("a", "h", "n"), "a").join(side("b", "i", "m"), "b").select("a", "b", "h", "i", "n", "m")
+    return rows.mapInArrow(sift, "a long, b long, distance long")
+
+
 def linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Of pairs ``a``, ``b``, those whose whole texts reach the similarity."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,24 +233,27 @@ def open_ngrams(rows: DataFrame, groups: DataFrame) -> DataFrame:
                  .withColumn("previous", F.expr("if(before.root <> root, before.doc_id, null)")).drop("before"), "open-ngrams")
 
 
-def link_groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of all linked documents among ``sets``, which differ from each other."""
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    met = sets.select("doc_id", "n", F.posexplode("prefix").alias("place", "ngram"))
+def link_groups(docs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of all linked documents among ``distinct`` ids, whose sets differ from each other."""
+    met = sets.select("doc_id", "n", "prefix").join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n", F.posexplode("prefix").alias("place", "ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n", "doc_id")
     rows = store(met.select("*", F.lag("doc_id").over(by_size).alias("previous"), F.lead("doc_id").over(by_size).alias("following"))
                  .filter("previous is not null or following is not null").drop("following"), "shared-ngrams")
     groups = None
     for _ in range(ROUNDS):
-        near = promising(rows.filter("previous is not null").select(*pair("doc_id", "previous")).distinct(), sets)
+        near = promising(rows.filter("previous is not null").select(
+            F.least("doc_id", "previous").alias("a"), F.greatest("doc_id", "previous").alias("b")).distinct(), sets)
         links = store(linked(near.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), docs), "near-links")
         groups = components(links if groups is None else links.unionByName(groups.toDF("b", "a")))
         rows = open_ngrams(rows, groups)
 
-    one, two = (rows.select("ngram", *[F.col(c).alias(c + side) for c in ("doc_id", "n", "place", "root")]) for side in "12")
+    rows = rows.join(sets.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    one, two = (rows.select("ngram", *[F.col(c).alias(c + side) for c in ("doc_id", "n", "place", "root", "sketch")]) for side in "12")
     overlap = F.ceil(F.lit(PERCENT) * (F.col("n1") + F.col("n2")) / F.lit(100 + PERCENT))
-    possible = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2")) >= overlap
-    pairs = (one.join(two, "ngram").filter("doc_id1 < doc_id2 and root1 <> root2").filter(possible)
+    behind = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
+    apart = sum(F.bit_count(F.col("sketch1")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH // 64))
+    pairs = (one.join(two, "ngram").filter("doc_id1 < doc_id2 and root1 <> root2")
+             .filter((behind >= overlap) & (apart <= F.col("n1") + F.col("n2") - 2 * overlap))
              .select(F.col("doc_id1").alias("a"), F.col("doc_id2").alias("b")).distinct())
     more = store(linked(promising(pairs, sets), docs), "near-links")
     return components(more.unionByName(groups.toDF("b", "a")))
@@ -244,7 +273,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     classes = store(sets.select("doc_id", "n", "digest").withColumn(
         "first", F.when(F.col("n") > 0, F.min("doc_id").over(own)).otherwise(F.col("doc_id"))).drop("digest"), "ngram-classes")
     distinct = classes.filter("doc_id = first and n > 0").select("doc_id").distinct()
-    groups = link_groups(docs, store(sets.join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct-sets"))
+    groups = link_groups(docs, sets, distinct)
     return classes.join(groups, classes["first"] == groups["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "first").alias("component_id"))
 
