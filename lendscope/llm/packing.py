@@ -178,8 +178,8 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
     before = Window.partitionBy("length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
     first = groups.select("length", "dealt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
     own = Window.partitionBy("length", "dealt").orderBy("doc_id", "piece", "ids_crc32")
-    # At most size x DEALT rows, so they can be sent to all executors.
-    ranked = (dealt.withColumn("rank", F.row_number().over(own) - 1).join(F.broadcast(first), ["length", "dealt"])
+    # Both sides are already grouped by these columns, so the pieces are not shuffled again.
+    ranked = (dealt.withColumn("rank", F.row_number().over(own) - 1).join(first, ["length", "dealt"])
               .withColumn("rank", F.col("rank") + F.col("first")).drop("dealt", "first"))
 
     columns = pieces.columns
