@@ -46,11 +46,13 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, size) for start in range(first, n, size))]
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, ids: bool = False,
+                 short: bool = False) -> DataFrame:
     """The documents as pieces of at most ``size`` tokens, each document closed by the end id.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``, and with ``ids`` also
-    the ids (little-endian 32-bit numbers). A null text is an empty one: the end id alone.
+    the ids (little-endian 32-bit numbers; with ``short``, 16-bit ones in documents whose ids all
+    fit, see ``widened``). A null text is an empty one: the end id alone.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = once_per_worker(("bytes", ranks_file), lambda: byte_encoding(ranks_file))
@@ -59,9 +61,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, ids: bool =
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 tokens = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), END)
                 data = memoryview(tokens.astype("<u4").tobytes())
+                narrow = memoryview(tokens.astype("<u2").tobytes()) if short and tokens.max() < 1 << 16 else None
                 for piece, (start, length) in enumerate(cut(len(tokens), size)):
                     own = data[4 * start:4 * (start + length)]
-                    row = [doc_id, piece, start, length, zlib.crc32(own), *([bytes(own)] if ids else [])]
+                    kept = own if narrow is None else narrow[2 * start:2 * (start + length)]
+                    row = [doc_id, piece, start, length, zlib.crc32(own), *([bytes(kept)] if ids else [])]
                     for column, value in zip(found, row):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
@@ -73,6 +77,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, ids: bool =
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(tokenize, kinds)
 
 
+def widened(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """Ids as 32-bit numbers; those of 16 bits take two bytes for each of ``length`` tokens."""
+    return pd.Series([np.frombuffer(own, "<u2").astype("<u4").tobytes() if len(own) == 2 * n else own
+                      for own, n in zip(ids, length)], dtype=object)
+
+
 class Stock:
     """How many pieces of each length are left, with an index of the sums that two of them make."""
 
@@ -199,10 +209,17 @@ def pack(pieces: DataFrame, size: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFrame:
-    """The pieces of all documents (see ``token_pieces``) with their places (see ``pack``)."""
-    return pack(store(token_pieces(docs, ranks_file, size), "token-pieces"), size)
+    """The pieces of all documents with their ``ids`` (see ``token_pieces``) and places (see ``pack``).
+
+    Joined in the order of ``offset``, the ids of a ``sequence_id`` are one training sequence.
+    """
+    # Short ids halve what is stored and shuffled.
+    placed = pack(store(token_pieces(docs, ranks_file, size, ids=True, short=True), "token-pieces"), size)
+    return placed.withColumn("ids", F.pandas_udf(widened, "binary")("ids", "length"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the pieces of the table ``documents`` lie, with a checksum in place of their ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    ranks_file = os.path.join(folder, "byte_bpe_50k.tiktoken")
+    return pack_documents(read(spark, data_dir, "documents"), ranks_file).drop("ids")

@@ -77,3 +77,18 @@ def test_pack_leaves_no_gaps(odd, empty, tokenizer_dir):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 1024
     assert packing.pack_documents(empty, ranks).count() == 0
+
+
+def test_packed_sequences_hold_every_token(frame, tokenizer_dir):
+    ranks = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    docs = frame([(1, "one two three"), (2, "word " * 3_000), (3, None)])
+    texts, sequences = {}, {}
+    for r in packing.pack_documents(docs, ranks).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        texts[r.doc_id] = texts.get(r.doc_id, b"") + r.ids
+        sequences.setdefault(r.sequence_id, {})[r.offset] = r.ids
+    encoding = packing.byte_encoding(ranks)
+    for r in docs.collect():
+        assert np.frombuffer(texts[r.doc_id], "<u4").tolist() == [*encoding.encode(r.text or ""), packing.END]
+    for own in sequences.values():
+        assert all(at == sum(len(own[x]) // 4 for x in own if x < at) for at in own)
