@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import read, store, texts, without
+from lendscope.llm.tables import named, numbered, read, store, texts, without
 
 CAPACITY = 10_000
 
@@ -73,8 +73,9 @@ def exact_groups(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts: the one with the smallest id."""
-    return without(docs, exact_groups(docs).filter("not kept"))
+    """``docs`` with one row of each group of equal texts: one with the smallest id."""
+    rows = numbered(docs)
+    return named(without(rows, exact_groups(rows).filter("not kept")))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

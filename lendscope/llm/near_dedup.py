@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
-from lendscope.llm.tables import read, store, texts, without
+from lendscope.llm.tables import named, numbered, read, store, texts, without
 
 WORDS = 5
 #: Similarity in percent from which two documents are linked.
@@ -279,8 +279,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    return without(docs, near_groups(docs).filter("component_id <> doc_id"))
+    """``docs`` with one row of each component: one with the smallest id."""
+    rows = numbered(docs)
+    return named(without(rows, near_groups(rows).filter("component_id <> doc_id")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import read, store, texts
+from lendscope.llm.tables import named, numbered, read, store, texts
 
 LENGTH, ANCHOR = 50, 16
 #: Numbers of anchor runs that begin inside a string.
@@ -320,9 +320,14 @@ def measure_repeats(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeats cut out of ``text``; no row goes, and other columns stay as they are."""
-    joined_docs, spans = with_spans(docs)
-    return joined_docs.withColumn("text", F.pandas_udf(kept_text, "string")("text", spans)).select(*docs.columns)
+    """``docs`` with repeats cut out of ``text``; no row goes, and other columns stay as they are.
+
+    Each row counts as a document; of rows that repeat an id, and of those without one, which come
+    last, one is the earlier.
+    """
+    joined_docs, spans = with_spans(numbered(docs))
+    cut = joined_docs.withColumn("text", F.pandas_udf(kept_text, "string")("text", spans))
+    return named(cut).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lendscope.session import work_path
 
+#: Holds the ids of rows while ``doc_id`` numbers them.
+OWN_ID = "__own_id"
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -29,7 +33,30 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows that have no id always stay."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a whole number in ``doc_id`` that no other row has, in the order of the ids.
+
+    The ids themselves serve if they are such numbers. Else the rows are stored with new ones: rows
+    that repeat an id follow each other, and those without an id come last. ``named`` brings the
+    ids back.
+    """
+    own = docs.withColumn(OWN_ID, F.col("doc_id"))
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+        if rows == ids:
+            return own
+    # The text's hash spreads rows without an id, or with a very common one, over all tasks.
+    ordered = own.orderBy(F.col(OWN_ID).asc_nulls_last(), F.xxhash64("text"))
+    return store(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def named(rows: DataFrame) -> DataFrame:
+    """Rows of ``numbered`` with the ids that they had before."""
+    names = [name for name in rows.columns if name != OWN_ID]
+    return rows.select(*[F.col(OWN_ID).alias(name) if name == "doc_id" else F.col(name) for name in names])
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows``, each with a ``doc_id`` of its own (see ``numbered``), without those in ``dropped``."""
     gone = dropped.select(F.col("doc_id").alias("__dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["__dropped_id"], "left_anti")
+    return rows.join(gone, rows["doc_id"] == gone["__dropped_id"], "left_anti")

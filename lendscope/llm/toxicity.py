@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm.tables import read, store, texts, without
+from lendscope.llm.tables import named, numbered, read, store, texts, without
 
 #: ASCII letters in lower case, all other ASCII characters but digits as spaces.
 WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -126,6 +126,15 @@ def score(docs: DataFrame, model: dict[str, np.ndarray], settings: Settings = Se
     return texts(docs).mapInArrow(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def held_out_ids() -> Column:
+    """Whether an id is among the third, by a hash, whose labels are never learned from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+
+
+def learned(docs: DataFrame, labels: DataFrame, settings: Settings) -> dict[str, np.ndarray]:
+    return learn(training_rows(docs, labels, ~held_out_ids(), settings.sample), settings)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
                    reject_at: float = 0.7) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of each document.
@@ -133,17 +142,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     A third of the ids, by a hash, is held out: their labels are never learned from. A null text
     is an empty one, which scores the model's base rate. Rows that repeat an id are all scored.
     """
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
-    model = learn(training_rows(docs, labels, ~held_out, settings.sample), settings)
-    return score(docs, model, settings).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= reject_at).cast("int").alias("predicted"))
+    return score(docs, learned(docs, labels, settings), settings).select(
+        "doc_id", held_out_ids().alias("held_out"), "score", (F.col("score") >= reject_at).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(),
                reject_at: float = 0.7) -> DataFrame:
     """``docs`` without the rows whose text scores ``reject_at`` or more."""
-    return without(docs, store(score_toxicity(docs, labels, settings, reject_at).filter("predicted = 1"),
-                               "toxic-documents"))
+    rows = numbered(docs)
+    scores = score(rows, learned(docs, labels, settings), settings)
+    return named(without(rows, store(scores.filter(F.col("score") >= reject_at), "toxic-documents")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,4 @@ def empty(frame):
 @pytest.fixture(scope="session")
 def nameless(frame):
     """Rows without an id beside others with the same texts."""
-    return frame([(None, "left alone and never dropped"), (3, "left alone and never dropped"), (None, None), (5, "b")])
+    return frame([(None, "one text that two rows have"), (3, "one text that two rows have"), (None, None), (5, "b")])

@@ -97,12 +97,29 @@ def test_odd_texts(odd):
     assert kept == {0, 2, 4, 5, 6, 7, 8, 9, 11}
 
 
-@pytest.mark.parametrize("stage", [exact_dedup.drop_exact_copies, near_dedup.drop_near_copies,
-                                   repeated_passages.remove_repeats])
-def test_stages_keep_columns_and_rows_without_id(empty, nameless, odd, stage):
+@pytest.mark.parametrize("stage, left", [
+    (exact_dedup.drop_exact_copies, [(None, None), (3, "one text that two rows have"), (5, "b")]),
+    (near_dedup.drop_near_copies, [(None, None), (3, "one text that two rows have"), (5, "b")]),
+    (repeated_passages.remove_repeats, [(None, None), (None, "one text that two rows have"),
+                                        (3, "one text that two rows have"), (5, "b")])])
+def test_stages_keep_columns_and_judge_rows_without_id(empty, nameless, odd, stage, left):
     assert stage(empty).count() == 0
     assert stage(odd).columns == odd.columns
-    assert stage(nameless).count() == 4
+    assert sorted(((r.doc_id, r.text) for r in stage(nameless).collect()), key=str) == sorted(left, key=str)
+
+
+@pytest.mark.parametrize("stage", [exact_dedup.drop_exact_copies, near_dedup.drop_near_copies])
+def test_rows_that_share_an_id_are_judged_apart(frame, stage):
+    copied, other = "a b c d e f g h i j", "another text that no other row has"
+    found = stage(frame([(1, copied), (2, copied), (2, other), (4, "k l m n o p"), (4, "k l m n o p")])).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, copied), (2, other), (4, "k l m n o p")]
+
+
+def test_repeats_are_cut_in_the_row_that_has_them(frame):
+    passage = " ".join(WORDS[:20])
+    rows = [(1, passage), (1, "x" + passage), (1, "".join(reversed(passage)))]
+    found = {r.text for r in repeated_passages.remove_repeats(frame(rows)).collect()}
+    assert len(found) == 3 and len(found & {text for _, text in rows}) == 2 and min(map(len, found)) < 2
 
 
 def test_frequent_finds_each_heavy_value(spark):

@@ -35,6 +35,15 @@ def test_toxicity_without_labels(odd, empty, spark):
     assert toxicity.drop_toxic(odd, none).columns == odd.columns
 
 
+def test_toxic_rows_go_whatever_their_id(frame, spark):
+    # Made-up texts; those with the word "vile" are labelled toxic.
+    rows = [(i, f"river stone {i} " + "vile " * (i % 3 == 0)) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    more = [(1, "vile stone"), (None, "vile river"), (None, "river stone")]
+    left = {(r.doc_id, r.text) for r in toxicity.drop_toxic(frame(rows + more), labels).collect()}
+    assert left == {(i, text) for i, text in rows + more if "vile" not in text}
+
+
 def test_lattice_sums_over_all_segmentations():
     lattice = Lattice(["▁", "a", "b", "ab", "▁a", "ba", "▁ab"])
     score = dict(zip(lattice.pieces, lattice.scores))
