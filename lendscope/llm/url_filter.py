@@ -1,7 +1,7 @@
 """Judging pages by their url: explicit rules first, learned path templates for the rest.
 
-The pages that a rule decides are labelled examples. Per host, path segments that only few pages
-share become wildcards, which turns paths into templates (``/en/*``); sibling templates whose share
+The pages that a rule decides are labelled examples. Per host, path segments that vary from page to
+page become wildcards, which turns paths into templates (``/en/*``); sibling templates whose share
 of blocked examples does not differ significantly are merged; a template is rejected when its
 smoothed share of blocked examples is high. Templates without examples are allowed.
 """
@@ -54,24 +54,28 @@ def longest_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return text, verdict
 
 
-def path_templates(pages: DataFrame, share: float = 0.05, depth: int = 8) -> DataFrame:
-    """Add ``template`` to rows with ``host`` and ``path``.
+def path_templates(pages: DataFrame, many: int = 20, repeated: int = 10, depth: int = 8) -> DataFrame:
+    """Add ``template`` to rows with ``host``, ``path`` and ``ruled`` (null without an example).
 
-    A segment stays literal if at least ``share`` of the host's pages, and three pages at least, have
-    it in that place; all others become ``*``. So a host has at most 1/share literals per place.
+    A segment stays literal in its place on a host if it leads on to pages with examples, if
+    ``many`` pages have it, or if three pages do and the place has few values: one for ``repeated``
+    pages or more. All others become ``*``. So a last segment, which names single pages, does not
+    keep an example from standing for its siblings.
     What follows the first ``depth`` - 1 segments counts as one segment.
     """
     parts = F.split(F.regexp_replace("path", "^/", ""), "/", depth)
-    pages = pages.withColumn("parts", parts)
-    placed = pages.select("host", F.posexplode("parts").alias("place", "part"))
-    seen = placed.groupBy("host", "place", "part").count()
-    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    literals = (seen.filter("count > 2").join(hosts, "host").filter(F.col("count") >= share * F.col("pages"))
-                .groupBy("host").agg(F.collect_list(F.concat_ws("/", "place", "part")).alias("literals")))
-    known = F.coalesce("literals", F.array().cast("array<string>"))
-    general = F.transform("parts", lambda part, place: F.when(
-        F.array_contains(known, F.concat_ws("/", place.cast("string"), part)), part).otherwise("*"))
-    return pages.join(literals, "host", "left").withColumn("template", general).drop("parts", "literals")
+    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count("ruled").alias("labelled"))
+    placed = paths.select("*", F.size(parts).alias("parts"), F.posexplode(parts).alias("place", "part"))
+    leads_on = F.when(F.col("place") < F.col("parts") - 1, F.col("labelled")).otherwise(0)
+    seen = placed.groupBy("host", "place", "part").agg(F.sum("n").alias("n"), F.sum(leads_on).alias("labelled"))
+    places = seen.groupBy("host", "place").agg(F.sum("n").alias("pages"), F.count(F.lit(1)).alias("values"))
+    few = (F.col("n") > 2) & (F.col("pages") >= repeated * F.col("values"))
+    literals = (seen.join(places, ["host", "place"]).filter((F.col("labelled") > 0) | (F.col("n") >= many) | few)
+                .select("host", "place", "part", F.col("part").alias("literal")))
+    general = F.struct("place", F.coalesce("literal", F.lit("*")).alias("part"))
+    templates = (placed.join(literals, ["host", "place", "part"], "left").groupBy("host", "path")
+                 .agg(F.sort_array(F.collect_list(general))["part"].alias("template")))
+    return pages.join(templates, ["host", "path"])
 
 
 def merge_similar(templates: DataFrame, z: float = 1.96) -> DataFrame:
@@ -119,7 +123,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, smoothing: flo
     whole = branches.groupBy("host", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
     rejected = ((F.col("bad") + smoothing / 2) / (F.col("n") + smoothing)) >= reject_at
     learned = branches.join(whole.select("host", "branch", rejected.alias("rejected")), ["host", "branch"])
-    learned = learned.select("host", "template", "branch", "rejected")
+    # A merged branch can look like a template without examples, which stays allowed.
+    learned = learned.select("host", "template", "branch", (F.col("rejected") & (F.col("labelled") > 0)).alias("rejected"))
     verdict = F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow"))
     return placed.join(learned, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"),

@@ -106,6 +106,15 @@ def test_url_templates_learn_from_labelled_branches(spark):
     assert verdicts == {("spam", "block"), ("news", "allow")}
 
 
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    rules = (url_filter.Rule("block", "a.com", "/de/"), url_filter.Rule("block", "a.com", "/at/"))
+    sizes = {"de": 40, "at": 2, "es": 30, "it": 2, "en": 926}
+    urls = [f"http://a.com/{section}/{i}" for section, n in sizes.items() for i in range(n)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r.path.split("/")[1], r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert found == {("de", "block"), ("at", "block"), ("es", "allow"), ("it", "allow"), ("en", "allow")}
+
+
 def test_conversations_keep_the_longest_log(spark):
     # Made-up turns: 1 and 2 are earlier logs of 3, 4 equals 3, and 5 goes on otherwise.
     said = ["hi", "hello", "how are you", "fine"]
