@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers, computed with DataFrame functions alone.
 
-A text is read as a sequence of short pieces (at most four characters without a space). Of all runs
-of K pieces, those are anchors whose smallest inner run of S pieces (by hash) lies at an edge. As
-only the run itself decides, the same passage has the same anchors in every text and place. The
+White space aside, a run of K characters begins at every character of a text. Those runs are anchors
+whose smallest inner run of S characters (by hash) lies at an edge. As only the run itself decides,
+the same passage has the same anchors in every text and place, with or without spaces in it. The
 fingerprint is made of the smallest anchor hashes, so that two of them estimate how much two
 texts share.
 """
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.tables import read, texts
 from lendscope.session import shuffle_partitions
 
-PIECE = r"\S{1,4}"
-K, S = 5, 2
+K, S = 16, 13
 #: Anchors in a fingerprint; each takes eight hexadecimal digits.
 KEPT = 64
 
@@ -24,23 +23,25 @@ KEPT = 64
 def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the hashes of the closed syncmers of column ``text``: the KEPT smallest, ascending.
 
-    A text of fewer than K pieces has one anchor, the hash of them all; one without pieces has none.
+    A text of fewer than K characters has one anchor, the hash of them all; one without any has none.
     """
     def inner(i: Column) -> list[Column]:
         return [F.get("__inner", i + j) for j in range(K - S + 1)]
 
-    pieces, found = F.col("__pieces"), F.col("__found")
+    solid, found = F.col("__solid"), F.col("__found")
     closed = lambda i: F.least(inner(i)[0], inner(i)[-1]) <= F.least(*inner(i)[1:-1])
-    # Every S-th inner run and the last one cover the whole run of K pieces.
-    whole = lambda i: F.xxhash64(*[inner(i)[j] for j in sorted({*range(0, K - S + 1, S), K - S})])
-    short = F.when(F.size(pieces) > 0, F.array(F.xxhash64(F.array_join(pieces, " ")))).otherwise(F.array())
-    return (docs.withColumn("__pieces", F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)))
-            .withColumn("__inner", F.transform(pieces, lambda x, i: F.xxhash64(x, *[F.get(pieces, i + j) for j in range(1, S)])))
-            .withColumn("__found", F.when(F.size(pieces) < K, short).otherwise(F.transform(
-                F.filter(F.sequence(F.lit(0), F.size(pieces) - K), closed), whole)))
+    # The first and the last inner run cover the whole run of K characters.
+    whole = lambda i: F.xxhash64(inner(i)[0], inner(i)[-1])
+    short = F.when(solid != "", F.array(F.xxhash64(solid))).otherwise(F.array())
+    # A lookahead takes up no characters, so the next run begins one character later.
+    runs = F.regexp_extract_all(solid, F.lit(f"(?s)(?=(.{{{S}}}))"), F.lit(1))
+    return (docs.withColumn("__solid", F.regexp_replace(text, r"\s+", ""))
+            .withColumn("__inner", F.transform(runs, lambda x: F.xxhash64(x)))
+            .withColumn("__found", F.when(F.size("__inner") <= K - S, short).otherwise(F.transform(
+                F.filter(F.sequence(F.lit(0), F.size("__inner") - (K - S + 1)), closed), whole)))
             .withColumn(name, F.slice(F.array_sort(F.array_distinct(F.transform(
                 found, lambda x: F.shiftrightunsigned(x, 32)))), 1, KEPT))
-            .drop("__pieces", "__inner", "__found"))
+            .drop("__solid", "__inner", "__found"))
 
 
 def as_text(anchors: str) -> Column:

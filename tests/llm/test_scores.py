@@ -86,6 +86,13 @@ def test_fingerprints(frame, odd, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_fingerprints_of_texts_without_spaces(frame):
+    draw = random.Random(6)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(5000))  # made up, not real Chinese
+    rows = [(1, text), (2, text[:9] + "x" + text[9:])]
+    assert fingerprints.fingerprint_documents(frame(rows)).first().near_next > 0.9
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("HTTP://WWW.Example.NET/en/1?x=/de/", "www.example.net", "/en/1", "example.net/en/", "allow"),
     ("http://a.net/", "a.net", "/", "net/", "block"), ("http://a.net", "a.net", "", None, "allow"),
