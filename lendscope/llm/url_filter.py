@@ -1,6 +1,6 @@
 """Judging pages by their url: explicit rules first, learned path templates for the rest.
 
-The pages that a rule decides are labelled examples. Per host, path segments that vary from page to
+The pages that a rule decides, and others with a label, are examples. Per host, path segments that vary from page to
 page become wildcards, which turns paths into templates (``/en/*``); sibling templates whose share
 of blocked examples does not differ significantly are merged; a template is rejected when its
 smoothed share of blocked examples is high. Templates without examples are allowed.
@@ -105,16 +105,20 @@ def merge_similar(templates: DataFrame, z: float = 1.96) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, smoothing: float = 4.0,
-               reject_at: float = 0.7) -> DataFrame:
+               reject_at: float = 0.7, labels: DataFrame | None = None) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``.
 
     Without a rule, a page is blocked if (blocked + smoothing / 2) / (labelled + smoothing) of its
-    branch reaches ``reject_at``. A null url, or one without ``://``, has empty host and path.
+    branch reaches ``reject_at``. ``labels`` (``page_id`` and ``label``, "allow" or "block") adds
+    examples: without a rule, a page's own label decides, and "block" if it has both. A null url, or one without ``://``, has empty host and path.
     """
     host, path = split_url(F.coalesce(F.col("url"), F.lit("")))
     rule, ruled = longest_rule(rules)
     parsed = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("rule", rule).withColumn("ruled", ruled))
+    if labels is not None:
+        known = labels.groupBy("page_id").agg(F.max("label").alias("label"))
+        parsed = parsed.join(known, "page_id", "left").withColumn("ruled", F.coalesce("ruled", "label")).drop("label")
     placed = store(path_templates(parsed), "url-templates")
     stats = store(placed.groupBy("host", "template").agg(
         F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")),

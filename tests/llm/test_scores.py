@@ -122,6 +122,14 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     assert found == {("de", "block"), ("at", "block"), ("es", "allow"), ("it", "allow"), ("en", "allow")}
 
 
+def test_urls_learn_from_labelled_pages(spark):
+    urls = [f"http://a.com/{section}/{i}" for section in ("ads", "news") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, "block" if i < 40 else "allow") for i in range(0, 80, 4)], "page_id long, label string")
+    found = {(r.path.split("/")[1], r.verdict) for r in url_filter.judge_urls(pages, (), labels=labels).collect()}
+    assert found == {("ads", "block"), ("news", "allow")}
+
+
 def test_conversations_keep_the_longest_log(spark):
     # Made-up turns: 1 and 2 are earlier logs of 3, 4 equals 3, and 5 goes on otherwise.
     said = ["hi", "hello", "how are you", "fine"]
