@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than apart, from stripes of next-word counts.
 
-Every two neighbouring words key a stripe: a counter of the words that follow them. Stripes are
-counted where the texts are read, and those of one prefix are merged word by word. One merged stripe
-holds all that the ranking asks for: its entries are the counts of three-word phrases, their sum is
-the count of the prefix itself, and its largest entry tells whether a longer phrase subsumes the
-prefix. Stripes of very common prefixes are split by the next word, so no task gets a whole one.
+Every word keys a stripe: an associative counter of the words that follow it, and of those that
+follow these. Stripes are counted where the texts are read, and those of one word are merged entry
+by entry. One merged stripe holds all that the ranking asks for: the counts of phrases, the totals of
+their prefixes, and the largest extension of a prefix, which may subsume it. Stripes of very common
+words are split by what follows, so no task gets a whole one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from lendscope.session import shuffle_partitions
 
 #: Characters that end a piece become line feeds, tabs spaces, and A-Z lower case.
 PLAIN = bytes(10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Stands between two pieces; no word holds a full stop.
+#: Stands between two pieces; no word holds a full stop, semicolon or colon.
 END = b"."
 #: Words counted before their stripes are passed on; their numbers need 21 bits.
 BLOCK = 1 << 20
@@ -89,34 +90,41 @@ class Block:
         self.tail = (self.tail + words[-2:])[-2:]
 
     def rows(self, lang: str, common: frozenset[bytes], parts: int) -> pa.RecordBatch:
-        """Counts of single words (``second`` is null), and the stripes of all prefixes."""
+        """Stripes as texts: ``second third third:5;second third``, where 5 is a count above 1.
+
+        The entry ``. .:7`` holds the count of the first word itself.
+        """
         ids = np.concatenate(self.ids)
         first, second, third = ids[:-2], ids[1:-1], ids[2:]
         seen, counts = np.unique((first << 42 | second << 21 | third)[(first > 0) & (second > 0)], return_counts=True)
-        prefix, last = seen >> 21, seen & (1 << 21) - 1
+        alone = np.bincount(first, minlength=1)
+        words = np.flatnonzero(alone[1:]) + 1
+        seen, counts = np.append(words << 42, seen), np.append(alone[words], counts)
+        first, second, third = seen >> 42, seen >> 21 & (1 << 21) - 1, seen & (1 << 21) - 1
+
         often = np.fromiter((word in common for word in self.numbers), bool, len(self.numbers))
-        place = np.fromiter(map(zlib.crc32, self.numbers), np.int64, len(self.numbers)) % parts + 1
-        part = np.where(often[prefix >> 21] & often[prefix & (1 << 21) - 1], place[last], 0)
-        order = np.lexsort((part, prefix)) if part.any() else np.arange(len(seen))
-        prefix, last, part, counts = prefix[order], last[order], part[order], counts[order]
-        starts = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(part, prepend=-1))
-
-        alone = np.bincount(first, minlength=len(self.numbers))[1:]
-        known, n = pa.array(self.numbers, pa.binary()).view(pa.string()), len(alone)
-        none, offsets = pa.nulls(n, pa.int32()), np.append(np.arange(n), n + np.append(starts, len(last)))
-
-        def named(numbers: np.ndarray, before: pa.Array) -> pa.Array:
-            return known.take(pa.concat_arrays([before, pa.array(numbers, pa.int32())]))
-
-        size = n + len(starts)
-        return pa.RecordBatch.from_arrays([
-            pa.array([lang], pa.string()).take(pa.array(np.zeros(size, np.int8))),
-            named(prefix[starts] >> 21, pa.array(np.arange(1, n + 1), pa.int32())),
-            named(prefix[starts] & (1 << 21) - 1, none),
-            pa.array(np.append(np.zeros(n, np.int32), part[starts]), pa.int32()),
-            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), named(last, none)),
-            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.append(alone, counts), pa.int64())),
-        ], ["lang", "first", "second", "part", "next", "counts"])
+        place = np.fromiter(map(zlib.crc32, self.numbers), np.int64, len(self.numbers))
+        part = np.where(often[first], (place[second] + np.where(often[second], place[third] // 7, 0)) % parts, 0)
+        group = first << 21 | part
+        order = np.argsort(group, kind="stable")
+        group, second, third, counts = group[order], second[order], third[order], counts[order]
+
+        known = pa.array(self.numbers, pa.binary()).view(pa.string())
+        items = known.take(pa.array(third))
+        if (many := counts > 1).any():
+            counted = pc.binary_join_element_wise(items.filter(pa.array(many)), pa.array(counts[many]).cast("string"), ":")
+            items = pc.replace_with_mask(items, pa.array(many), counted)
+        new_group = np.diff(group, prepend=-1) != 0
+        entries = np.flatnonzero(new_group | (np.diff(second, prepend=-1) != 0))
+        items = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(entries, len(group)), pa.int32()), items), " ")
+        items = pc.binary_join_element_wise(known.take(pa.array(second[entries])), items, " ")
+        starts = np.flatnonzero(new_group[entries])
+        items = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(entries)), pa.int32()), items), ";")
+        group = group[entries][starts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang], pa.string()).take(pa.array(np.zeros(len(group), np.int8))),
+             known.take(pa.array(group >> 21)), pa.array(group & (1 << 21) - 1, pa.int32()), items],
+            ["lang", "first", "part", "stripe"])
 
 
 def stripes(docs: DataFrame, common: list[bytes], parts: int) -> DataFrame:
@@ -147,8 +155,7 @@ def stripes(docs: DataFrame, common: list[bytes], parts: int) -> DataFrame:
             blocks.setdefault(lang, Block(tails.get(lang, []))).add([END, END])
         yield from rows()
 
-    return docs.mapInArrow(count, "lang string, first string, second string, part int, next array<string>, "
-                                  "counts array<long>")
+    return docs.mapInArrow(count, "lang string, first string, part int, stripe string")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -159,22 +166,26 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    key = ["lang", "first", "second", "part"]
-    found = stripes(docs, common_words(docs), shuffle_partitions(docs.sparkSession)).repartition(*key)
-    # All parts of a stripe with the same key lie in one task, so merging them needs no new shuffle.
-    merged = (found.select(*key, F.inline(F.arrays_zip("next", "counts")))
-              .groupBy(*key, "next").agg(F.sum("counts").alias("seen")))
+    common, end = common_words(docs), F.lit(END.decode())
+    key = ["lang", "first", "part"]
+    entry = F.split("entry", " ")
+    item = F.split("item", ":")
+    # Equal entries of a stripe lie in one task, so merging them needs no new shuffle.
+    merged = (stripes(docs, common, shuffle_partitions(docs.sparkSession)).repartition(*key)
+              .select(*key, F.explode(F.split("stripe", ";")).alias("entry"))
+              .select(*key, entry[0].alias("second"), F.explode(F.slice(entry, 2, F.size(entry))).alias("item"))
+              .select(*key, "second", item[0].alias("third"), F.coalesce(F.get(item, 1).cast("long"), F.lit(1)).alias("seen"))
+              .groupBy(*key, "second", "third").agg(F.sum("seen").alias("seen")))
     # Every entry adds to its prefix; frequent ones also stand for themselves.
-    entry = (F.col("seen") >= least) & (F.col("next") != END.decode())
-    summed = (merged.select(*key, "seen", F.explode(F.when(entry, F.array(F.lit(None), "next"))
-                                                    .otherwise(F.array(F.lit(None).cast("string")))).alias("third"))
-              .groupBy(*key, "third").agg(F.sum("seen").alias("seen")))
-    single = F.col("second").isNull()
+    none = F.lit(None).cast("string")
+    own = F.when((F.col("seen") >= least) & (F.col("third") != end), F.array(none, "third")).otherwise(F.array(none))
+    summed = (merged.select(*key, F.nullif("second", end).alias("second"), "seen", F.explode(own).alias("third"))
+              .groupBy(*key, "second", "third").agg(F.sum("seen").alias("seen")))
     # Rare single words still count towards the total; split prefixes are not complete yet.
-    kept = summed.filter(single | (F.col("part") > 0) | (F.col("seen") >= least))
-    named = F.when(single & (F.col("seen") >= least), F.array(F.lit(None), "first")).when(
-        single, F.array(F.lit(None).cast("string"))).otherwise(F.array("first"))
-    return (kept.select("lang", F.explode(named).alias("first"), "second", "third", "seen")
+    single, often = F.col("second").isNull(), F.col("seen") >= least
+    named = F.when(single & often, F.array(none, "first")).when(single, F.array(none)).otherwise(F.array("first"))
+    return (summed.filter(single | F.col("first").isin(*map(bytes.decode, common)) | often)
+            .select("lang", F.explode(named).alias("first"), "second", "third", "seen")
             .groupBy("lang", "first", "second", "third").agg(F.sum("seen").alias("seen"))
             .filter((F.col("seen") >= least) | F.col("first").isNull()))
 
