@@ -18,12 +18,12 @@ import hashlib
 import heapq
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +45,9 @@ BITS = 20
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def linked(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The ids of each group: those between two places where tokens of both sides end."""
-    both = set(ends_a).intersection(ends_b)
-    i = j = 0
-    for n, end in enumerate(ends_a, 1):
-        if end in both:
-            m = ends_b.index(end, j) + 1
-            yield a[i:n], b[j:m]
-            i, j = n, m
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Aligner:
@@ -63,10 +57,12 @@ class Aligner:
         import sentencepiece
         self.a = byte_encoding(ranks_file)
         self.b = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.size_a = [len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)]
+        self.size_a = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)])
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(MARKER, " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
+        self.size_b = np.array(list(map(len, self.bytes_b)))
         self.marker = self.b.piece_to_id(MARKER)
+        self.names = pa.array(map(str, range(max(len(self.size_a), len(self.size_b)))), pa.string())
         self.forget()
 
     def forget(self) -> None:
@@ -76,35 +72,65 @@ class Aligner:
         self.starts = np.zeros(1, np.int64)
         self.pairs = np.zeros((0, 2), np.int64)
 
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks on either side; at most the last ones may end in white space."""
+        solid = next((i for i, chunk in enumerate(chunks) if chunk[-1].isspace()), len(chunks))
+        a = [self.a.encode_to_numpy("".join(chunks[:solid]), disallowed_special=()),
+             *[self.a.encode_to_numpy(chunk, disallowed_special=()) for chunk in chunks[solid:]]]
+        b = [ids or [self.marker] for ids in self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)]
+        return np.concatenate(a).astype(np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+
     def learn(self, chunks: list[str]) -> None:
-        """Align new chunks. Those that the second side changes have no groups (None)."""
-        measures, sizes, pairs = [], [], []
-        for chunk, b in zip(chunks, self.b.encode([chunk[1:] for chunk in chunks], num_threads=1)):
-            a, b = self.a.encode_ordinary(chunk), b or [self.marker]
-            self.numbers[chunk] = len(self.numbers)
-            if b"".join([self.bytes_b[i] for i in b]) != chunk.encode():
-                self.groups.append(None)
-                measures.append((0, 0, 0, 0))
-                sizes.append(0)
-                continue
-            if len(a) == 1 or len(b) == 1:
-                groups = [(a, b)]
-            else:
-                groups = list(linked(a, b, list(accumulate([self.size_a[i] for i in a])),
-                                     list(accumulate([len(self.bytes_b[i]) for i in b]))))
-            self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-            measures.append((len(a), len(b), len(groups), sum([len(x) * len(y) for x, y in groups])))
-            before = len(pairs)
-            for x, y in groups:
-                if len(x) == len(y) == 1:
-                    pairs.append((x[0] << BITS | y[0], 1))
-                else:
-                    times = Counter(y).items()
-                    pairs += [(i << BITS | j, n * m) for i, n in Counter(x).items() for j, m in times]
-            sizes.append(len(pairs) - before)
-        self.measures = np.concatenate([self.measures, np.array(measures, np.int64).reshape(-1, 4)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64).reshape(-1, 2)])
+        """Align new chunks. Those with the second side's own marker, which it reads as a space, have
+        no groups (None)."""
+        self.add([chunk for chunk in chunks if MARKER in chunk])
+        self.add(sorted([chunk for chunk in chunks if MARKER not in chunk], key=lambda chunk: chunk[-1].isspace()))
+
+    def add(self, chunks: list[str]) -> None:
+        if not chunks:
+            return
+        self.numbers.update(zip(chunks, range(len(self.numbers), len(self.numbers) + len(chunks))))
+        n = len(chunks)
+        a, b = self.encode(chunks)
+        if b"".join(map(self.bytes_b.__getitem__, b.tolist())) != "".join(chunks).encode():
+            self.groups += [None] * n
+            self.measures = np.concatenate([self.measures, np.zeros((n, 4), np.int64)])
+            self.starts = np.append(self.starts, np.repeat(self.starts[-1], n))
+            return
+        # Byte positions at which tokens of either side, groups and chunks end.
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ends = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
+        last_a, last_b = np.searchsorted(ends_a, ends) + 1, np.searchsorted(ends_b, ends) + 1
+        size_a, size_b = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0)
+        cuts = np.searchsorted(ends, np.cumsum([len(chunk.encode()) for chunk in chunks])) + 1
+
+        def joined(values: pa.Array, lasts: np.ndarray, mark: str) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, lasts), pa.int32()), values), mark)
+
+        groups = pc.binary_join_element_wise(joined(self.names.take(pa.array(a)), last_a, ","),
+                                             joined(self.names.take(pa.array(b)), last_b, ","), "|")
+        self.groups += joined(groups, cuts, ";").to_pylist()
+        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(
+            np.stack([size_a, size_b, np.ones_like(ends), size_a * size_b], axis=1), axis=0)])
+        self.measures = np.concatenate([self.measures, np.diff(sums[np.append(0, cuts)], axis=0)])
+
+        # Ids repeat in very large groups, so those count theirs first.
+        large = size_a * size_b > 4096
+        own = np.repeat(np.arange(len(ends)), size_a)
+        partners = np.where(large, 0, size_b)[own]
+        pairs = np.repeat(a, partners) << BITS | b[spread((last_b - size_b)[own], partners)]
+        owner, times = np.repeat(own, partners), np.ones(len(pairs), np.int64)
+        for group in np.flatnonzero(large).tolist():
+            x, n_x = np.unique(a[last_a[group] - size_a[group]:last_a[group]], return_counts=True)
+            y, n_y = np.unique(b[last_b[group] - size_b[group]:last_b[group]], return_counts=True)
+            pairs = np.append(pairs, (x[:, None] << BITS | y).ravel())
+            times = np.append(times, (n_x[:, None] * n_y).ravel())
+            owner = np.append(owner, np.full(len(x) * len(y), group))
+        if large.any():
+            order = np.argsort(owner, kind="stable")
+            pairs, times, owner = pairs[order], times[order], owner[order]
+        self.starts = np.append(self.starts, self.starts[-1] + np.searchsorted(owner, cuts))
+        self.pairs = np.concatenate([self.pairs, np.stack([pairs, times], axis=1)])
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
         """Measures and digest of each text, and its linked pairs: text number, pair, times."""
@@ -130,7 +156,7 @@ class Aligner:
         held, times = np.unique(np.repeat(np.arange(len(texts)), owners) << 32 | found, return_counts=True)
         owner, found = held >> 32, held & (1 << 32) - 1
         sizes = self.starts[found + 1] - self.starts[found]
-        at = np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = spread(self.starts[found], sizes)
         return measures, digests, np.stack(
             [np.repeat(owner, sizes), self.pairs[at, 0], self.pairs[at, 1] * np.repeat(times, sizes)])
 
