@@ -165,7 +165,7 @@ def load_trees(spark: SparkSession, model_path: str) -> TreeTable:
                 t["threshold"][i] = r["threshold"]
         root = _root(t)
         t["root"] = root
-        t["expected"] = _expected(t, root)
+        t["expected"] = expected_value(t)
         trees.append(t)
     return TreeTable([weights[tid] for tid in sorted(by_tree)], trees)
 
@@ -178,154 +178,50 @@ def _root(t: dict) -> int:
     return 0
 
 
-def _expected(t: dict, node: int) -> float:
+def leaf_paths(t: dict, node: int | None = None, path: dict | None = None) -> Iterator[tuple[float, dict]]:
+    """Each leaf's value and, per feature on its path, ``(low, high, share)``.
+
+    A row agrees with the path in a feature if its value lies in ``(low, high]``; ``share`` is the part
+    of the training rows that went the leaf's way at the splits on that feature.
+    """
+    node, path = t["root"] if node is None else node, path or {}
     if t["left"][node] < 0:
-        return float(t["value"][node])
-    lc, rc = t["left"][node], t["right"][node]
-    c = t["cover"][node]
-    return (t["cover"][lc] * _expected(t, lc) + t["cover"][rc] * _expected(t, rc)) / c
-
-
-def _extend(path: list, zero: float, one: float, feature: int) -> list:
-    path = [p[:] for p in path]
-    depth = len(path)
-    path.append([feature, zero, one, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path: list, index: int) -> list:
-    path = [p[:] for p in path]
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = path[i][3]
-            path[i][3] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - path[i][3] * zero * (depth - i) / (depth + 1)
-        else:
-            path[i][3] = path[i][3] * (depth + 1) / (zero * (depth - i))
-    for i in range(index, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return path[:depth]
-
-
-def _unwound_sum(path: list, index: int) -> float:
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = path[i][3] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += (path[i][3] / zero) / ((depth - i) / (depth + 1))
-    return total
-
-
-def tree_shap(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """Add one tree's path-dependent Shapley values for row ``x`` into ``phi``."""
-    def recurse(node: int, path: list, zero: float, one: float, feature: int) -> None:
-        path = _extend(path, zero, one, feature)
-        if t["left"][node] < 0:
-            v = t["value"][node] * scale
-            for i in range(1, len(path)):
-                w = _unwound_sum(path, i)
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * v
-            return
-        f = t["feature"][node]
-        lc, rc = t["left"][node], t["right"][node]
-        hot, cold = (lc, rc) if x[f] <= t["threshold"][node] else (rc, lc)
-        c = t["cover"][node]
-        inc_zero, inc_one = 1.0, 1.0
-        k = next((i for i in range(len(path)) if path[i][0] == f), None)
-        if k is not None:
-            inc_zero, inc_one = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, inc_zero * t["cover"][hot] / c, inc_one, f)
-        recurse(cold, path, inc_zero * t["cover"][cold] / c, 0.0, f)
-
-    recurse(t["root"], [], 1.0, 1.0, -1)
-
-
-def _extend_v(path: list, zero: np.ndarray, one: np.ndarray, feature: int) -> list:
-    path = [[p[0], p[1], p[2], p[3].copy()] for p in path]
-    depth = len(path)
-    n = zero.shape[0]
-    path.append([feature, zero, one, np.ones(n) if depth == 0 else np.zeros(n)])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] = path[i + 1][3] + one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind_v(path: list, index: int) -> list:
-    path = [[p[0], p[1], p[2], p[3].copy()] for p in path]
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    nxt = path[depth][3].copy()
-    hot = one != 0
-    safe_one = np.where(hot, one, 1.0)
-    safe_zero = np.where(zero != 0, zero, 1.0)
-    for i in range(depth - 1, -1, -1):
-        w = path[i][3]
-        w_hot = nxt * (depth + 1) / ((i + 1) * safe_one)
-        nxt = np.where(hot, w - w_hot * zero * (depth - i) / (depth + 1), nxt)
-        path[i][3] = np.where(hot, w_hot, w * (depth + 1) / (safe_zero * (depth - i)))
-    for i in range(index, depth):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return path[:depth]
-
-
-def _unwound_sum_v(path: list, index: int) -> np.ndarray:
-    depth = len(path) - 1
-    one, zero = path[index][2], path[index][1]
-    hot = one != 0
-    safe_one = np.where(hot, one, 1.0)
-    safe_zero = np.where(zero != 0, zero, 1.0)
-    nxt = path[depth][3]
-    total = np.zeros_like(nxt)
-    for i in range(depth - 1, -1, -1):
-        tmp = nxt * (depth + 1) / ((i + 1) * safe_one)
-        total = total + np.where(hot, tmp, (path[i][3] / safe_zero) / ((depth - i) / (depth + 1)))
-        nxt = np.where(hot, path[i][3] - tmp * zero * (depth - i) / (depth + 1), nxt)
-    return total
-
-
-def tree_shap_batch(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
-    """Path-dependent Shapley values of one tree for every row of ``x`` at once.
-
-    Every row visits the same nodes; only which child is on the row's own path
-    (and so the fractions) differs, so the state is kept as arrays over rows.
+        yield float(t["value"][node]), path
+        return
+    feature, threshold = int(t["feature"][node]), t["threshold"][node]
+    low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+    for child, bounds in ((t["left"][node], (low, min(high, threshold))), (t["right"][node], (max(low, threshold), high))):
+        part = share * t["cover"][child] / t["cover"][node]
+        yield from leaf_paths(t, child, {**path, feature: (*bounds, part)})
+
+
+def expected_value(t: dict) -> float:
+    """The tree's mean prediction over its training rows."""
+    return sum(value * math.prod(share for *_, share in path.values()) for value, path in leaf_paths(t))
+
+
+def add_shapley(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
+    """Add one tree's Shapley values for every row of ``x`` to ``phi`` (rows x features).
+
+    When only the features in S are known, a leaf pays its value times one factor per feature on its
+    path: 1 or 0 (the row agrees or not) for those in S, the share of training rows for the others.
+    The Shapley value of such a product is an integral: if every other feature is known with chance
+    u, feature i changes the payment by (agrees - share) times the product of the others' mean
+    factors, and u runs from 0 to 1. That product is a polynomial in u, which Gauss-Legendre nodes
+    integrate exactly.
     """
-    n = x.shape[0]
-
-    def recurse(node: int, path: list, zero: np.ndarray, one: np.ndarray, feature: int) -> None:
-        path = _extend_v(path, zero, one, feature)
-        if t["left"][node] < 0:
-            v = t["value"][node] * scale
-            for i in range(1, len(path)):
-                w = _unwound_sum_v(path, i)
-                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * v
-            return
-        f = t["feature"][node]
-        lc, rc = t["left"][node], t["right"][node]
-        goes_left = (x[:, f] <= t["threshold"][node]).astype(float)
-        c = t["cover"][node]
-        inc_zero, inc_one = np.ones(n), np.ones(n)
-        k = next((i for i in range(len(path)) if path[i][0] == f), None)
-        if k is not None:
-            inc_zero, inc_one = path[k][1], path[k][2]
-            path = _unwind_v(path, k)
-        recurse(lc, path, inc_zero * t["cover"][lc] / c, inc_one * goes_left, f)
-        recurse(rc, path, inc_zero * t["cover"][rc] / c, inc_one * (1.0 - goes_left), f)
-
-    recurse(t["root"], [], np.ones(n), np.ones(n), -1)
+    for value, path in leaf_paths(t):
+        if not path:
+            continue
+        nodes, weights = np.polynomial.legendre.leggauss(len(path) // 2 + 1)
+        chance = (nodes + 1) / 2
+        agrees = np.stack([~(x[:, f] <= low) & ((x[:, f] <= high) | (high == np.inf))
+                           for f, (low, high, _) in path.items()], axis=1).astype(float)
+        share = np.array([part for *_, part in path.values()])
+        factors = agrees[:, :, None] * chance + share[:, None] * (1 - chance)
+        for i, feature in enumerate(path):
+            others = np.delete(factors, i, axis=1).prod(axis=1) @ (weights / 2)
+            phi[:, feature] += scale * value * (agrees[:, i] - share[i]) * others
 
 
 def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key: str = KEY) -> DataFrame:
@@ -340,7 +236,7 @@ def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key:
             x = np.array(b["features"].tolist(), dtype=float)
             phi = np.zeros((len(x), len(names)))
             for w, t in zip(trees.weights, trees.trees):
-                tree_shap_batch(t, x, phi, 2.0 * w)
+                add_shapley(t, x, phi, 2.0 * w)
             yield pd.DataFrame({key: np.repeat(b[key].values, len(names)),
                                 "feature": np.tile(np.array(names, dtype=object), len(x)),
                                 "contribution": phi.reshape(-1), "base_value": base})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import ranks
 from lendscope.operators.encoding import sanitize
+from lendscope.operators.quality import type_name
 from lendscope.sources.tables import KEY, LABEL
 
 MISSING = "missing"
@@ -146,7 +147,7 @@ def fit_matrix(train: DataFrame, numeric: Sequence[str], categorical: Sequence[s
 
 def check_contract(df: DataFrame, contract: DataFrame) -> None:
     """Fail when a contract column is missing or changed type."""
-    types = {f.name: f.dataType.simpleString().lower() for f in df.schema.fields}
+    types = {f.name: type_name(f.dataType) for f in df.schema.fields}
     problems = []
     for r in contract.select("column_name", "data_type").collect():
         if r["column_name"] not in types:

@@ -10,7 +10,7 @@ over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,6 +83,85 @@ def status_counts(bureau_balance: DataFrame) -> DataFrame:
     return bb.groupBy("SK_ID_BUREAU", "STATUS").agg(F.count(F.lit(1)).alias("months"))
 
 
+def credit_months(bureau_balance: DataFrame) -> DataFrame:
+    """Per bureau credit: its span of months, and ``status_months``, the months in each status.
+
+    Exact repeat rows count once. A status is a key of the map, so new statuses need no new column.
+    """
+    by_status = (bureau_balance.select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS").distinct()
+                 .groupBy("SK_ID_BUREAU", "STATUS").agg(
+                     F.count(F.lit(1)).alias("months"), F.min("MONTHS_BALANCE").alias("oldest_month"),
+                     F.max("MONTHS_BALANCE").alias("latest_month")))
+    return by_status.groupBy("SK_ID_BUREAU").agg(
+        F.min("oldest_month").alias("oldest_month"), F.max("latest_month").alias("latest_month"),
+        _as_map("STATUS", "months").alias("status_months"))
+
+
+def _as_map(key: str, value: str) -> Column:
+    """The grouped rows as one map; rows with a null key are left out."""
+    return F.map_from_entries(F.sort_array(F.collect_list(F.when(F.col(key).isNotNull(), F.struct(key, value)))))
+
+
+#: Statuses of a month in arrears, by how late the payment was.
+ARREARS = ["1", "2", "3", "4", "5"]
+
+
+def monthly_bureau_history(applicants: DataFrame, bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+    """Per applicant: credits, months on record, months per status and the share in arrears.
+
+    The maps of an applicant's credits are added key by key. Months of credits that ``bureau`` lacks,
+    and credits of absent applicants, are left out. Applicants without months get an empty map and
+    null for the months' bounds and ``arrears_share``, which leaves out months of unknown status.
+    """
+    credits = bureau.select("SK_ID_CURR", "SK_ID_BUREAU").distinct().join(
+        credit_months(bureau_balance), "SK_ID_BUREAU", "left")
+    # One row per status of a credit; the first one stands for the credit itself.
+    entries = credits.select("SK_ID_CURR", "oldest_month", "latest_month",
+                             F.posexplode_outer("status_months").alias("position", "status", "entry_months"))
+    first = F.coalesce(F.col("position"), F.lit(0)) == 0
+    by_status = entries.groupBy("SK_ID_CURR", "status").agg(
+        F.count_if(first).alias("credits"), F.count_if(F.col("position") == 0).alias("credits_with_months"),
+        F.sum("entry_months").alias("entry_months"), F.min("oldest_month").alias("oldest_month"),
+        F.max("latest_month").alias("latest_month"))
+    known, late = F.col("status") != "X", F.col("status").isin(ARREARS)
+    summed = by_status.groupBy("SK_ID_CURR").agg(
+        F.sum("credits").alias("credits"), F.sum("credits_with_months").alias("credits_with_months"),
+        F.sum("entry_months").alias("months"), F.min("oldest_month").alias("oldest_month"),
+        F.max("latest_month").alias("latest_month"), _as_map("status", "entry_months").alias("status_months"),
+        F.try_divide(F.coalesce(F.sum(F.when(late, F.col("entry_months"))), F.lit(0)),
+                     F.sum(F.when(known, F.col("entry_months")))).alias("arrears_share"))
+    none = F.create_map().cast("map<string,bigint>")
+    return applicants.select("SK_ID_CURR").distinct().join(summed, "SK_ID_CURR", "left").select(
+        "SK_ID_CURR", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("credits", "credits_with_months", "months")],
+        "oldest_month", "latest_month", F.coalesce("status_months", none).alias("status_months"), "arrears_share")
+
+
+#: Numeric columns of the monthly bureau history in the master table.
+MONTHLY_NUMERIC = {"BB_CREDITS": "credits_with_months", "BB_MONTHS": "months", "BB_OLDEST_MONTH": "oldest_month",
+                   "BB_LATEST_MONTH": "latest_month", "BB_ARREARS_SHARE": "arrears_share"}
+
+
+def monthly_features(applicants: DataFrame, bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+    """The numeric columns of ``monthly_bureau_history`` under the names of the master table."""
+    history = monthly_bureau_history(applicants, bureau, bureau_balance)
+    return history.select("SK_ID_CURR", "status_months", *[F.col(old).cast("double").alias(new) for new, old in MONTHLY_NUMERIC.items()])
+
+
+def arrears_roll_rates(bureau_balance: DataFrame) -> DataFrame:
+    """How often credits go from one status to another between neighbouring months.
+
+    A gap in a credit's months gives no transition, and neither do exact repeat rows. ``rate`` is the
+    share of all transitions from ``from_status``.
+    """
+    months = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE", "STATUS")
+    moves = bureau_balance.select(
+        F.lag("STATUS").over(months).alias("from_status"), F.col("STATUS").alias("to_status"),
+        (F.col("MONTHS_BALANCE") - F.lag("MONTHS_BALANCE").over(months)).alias("step")).where("step = 1")
+    counts = moves.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+    every = F.sum("transitions").over(Window.partitionBy("from_status"))
+    return counts.withColumn("rate", F.col("transitions") / every)
+
+
 BUREAU_NUMERIC = ["DAYS_CREDIT_MIN", "DAYS_CREDIT_MAX", "DAYS_CREDIT_MEAN",
                   "AMT_CREDIT_SUM_SUM", "AMT_CREDIT_SUM_MEAN", "AMT_CREDIT_SUM_MAX",
                   "AMT_CREDIT_SUM_DEBT_SUM", "AMT_CREDIT_SUM_DEBT_MEAN", "AMT_CREDIT_SUM_DEBT_MAX"]
@@ -212,13 +291,14 @@ def previous_rollup_columns() -> list[str]:
     return cols + [f"PRV_{c}_MEAN" for c in PREVIOUS_MEAN_ONLY + DETAIL_MEAN_ONLY]
 
 
-def flatten_history(applicants: DataFrame, bureau: DataFrame, previous: DataFrame,
+def flatten_history(applicants: DataFrame, bureau: DataFrame, bureau_balance: DataFrame, previous: DataFrame,
                     installments: DataFrame, pos_cash: DataFrame, card: DataFrame) -> DataFrame:
     """The master table: one row per applicant with every history summary.
 
-    Both summaries are keyed by applicant, so the two left joins keep the row
-    count of ``applicants``; applicants without history get nulls.
+    All summaries are keyed by applicant, so the left joins keep the row count
+    of ``applicants``; applicants without history get nulls.
     """
     bu = bureau_rollup(bureau)
     prv = previous_rollup(previous, installments, pos_cash, card)
-    return applicants.join(bu, "SK_ID_CURR", "left").join(prv, "SK_ID_CURR", "left")
+    months = monthly_features(applicants, bureau, bureau_balance)
+    return applicants.join(bu, "SK_ID_CURR", "left").join(months, "SK_ID_CURR", "left").join(prv, "SK_ID_CURR", "left")

@@ -21,6 +21,15 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.status_counts(read_table(spark, data_dir, "bureau_balance"))
 
 
+def monthly_bureau_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.monthly_bureau_history(*[
+        read_table(spark, data_dir, name) for name in ("application", "bureau", "bureau_balance")])
+
+
+def arrears_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.arrears_roll_rates(read_table(spark, data_dir, "bureau_balance"))
+
+
 def bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.bureau_rollup(read_table(spark, data_dir, "bureau"))
 
@@ -50,10 +59,11 @@ def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table: every applicant with bureau and previous-loan summaries."""
+    """The master table: every applicant with bureau, monthly and previous-loan summaries."""
     return rollups.flatten_history(
         applicants(spark, data_dir),
         read_table(spark, data_dir, "bureau"),
+        read_table(spark, data_dir, "bureau_balance"),
         read_table(spark, data_dir, "previous_application"),
         read_table(spark, data_dir, "installments_payments"),
         read_table(spark, data_dir, "pos_cash_balance"),
@@ -65,11 +75,12 @@ def history_columns() -> list[str]:
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applicants with the numeric bureau and previous-loan summaries only."""
-    bu = rollups.bureau_rollup(read_table(spark, data_dir, "bureau")).select(
-        KEY, *rollups.BUREAU_NUMERIC)
+    """Applicants with the numeric bureau, monthly and previous-loan summaries only."""
+    people, bureau = applicants(spark, data_dir), read_table(spark, data_dir, "bureau")
+    bu = rollups.bureau_rollup(bureau).select(KEY, *rollups.BUREAU_NUMERIC)
+    months = rollups.monthly_features(people, bureau, read_table(spark, data_dir, "bureau_balance")).drop("status_months")
     prv = previous_rollup(spark, data_dir)
-    return applicants(spark, data_dir).join(bu, KEY, "left").join(prv, KEY, "left")
+    return people.join(bu, KEY, "left").join(months, KEY, "left").join(prv, KEY, "left")
 
 
 def history_feature_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,3 +186,16 @@ def test_spearman_approx_within_stated_error(spark, request, folder):
         assert (r["rho"] is None) == (e["rho"] is None)
         if r["rho"] is not None:
             assert abs(r["rho"] - e["rho"]) <= 0.01
+
+
+def test_monthly_history_and_roll_rates_known_answers(spark):
+    from lendscope.operators import rollups
+    people = spark.createDataFrame([(1,), (1,), (2,), (3,)], "SK_ID_CURR long")
+    bureau = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (1, 12), (2, 20), (9, 90)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    months = [(10, 0, "C"), (10, -1, "1"), (10, -1, "1"), (10, -3, "X"), (11, -5, "X"), (11, -4, "new"), (77, 0, "0"), (77, -1, "0")]
+    months = spark.createDataFrame(months, "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string")
+    found = {r[0]: tuple(r)[1:] for r in rollups.monthly_bureau_history(people, bureau, months).collect()}
+    assert found == {1: (3, 2, 5, -5, 0, {"C": 1, "1": 1, "X": 2, "new": 1}, pytest.approx(1 / 3)),
+                     2: (1, 0, 0, None, None, {}, None), 3: (0, 0, 0, None, None, {}, None)}
+    rates = {tuple(r) for r in rollups.arrears_roll_rates(months).collect()}
+    assert rates == {("1", "C", 1, 1.0), ("X", "new", 1, 1.0), ("0", "0", 1, 1.0)}

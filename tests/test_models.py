@@ -1,7 +1,10 @@
 """Model laws: attribution additivity, reproducible scoring, cluster features."""
 
 import math
+import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
@@ -81,16 +84,51 @@ def test_pca_passes_variance_target(spark, sf001):
     assert len(rows) == 1 or rows[-2]["cumulative_ratio"] <= 0.8
 
 
-def test_batch_attributions_equal_row_by_row(spark, sf001, trained):
-    import numpy as np
-    trees = models.load_trees(spark, trained.champion_path)
-    rows = trained.enriched.limit(25).collect()
-    x = np.array([r["features"] for r in rows], dtype=float)
-    batch = np.zeros((len(x), x.shape[1]))
-    for w, t in zip(trees.weights, trees.trees):
-        models.tree_shap_batch(t, x, batch, 2.0 * w)
-    for r_i in range(len(x)):
-        single = np.zeros(x.shape[1])
-        for w, t in zip(trees.weights, trees.trees):
-            models.tree_shap(t, x[r_i], single, 2.0 * w)
-        assert np.allclose(batch[r_i], single, atol=1e-10)
+def grown(draw, features, depth, cover=100.0):
+    """A random tree as nested lists: a leaf's value, or feature, threshold, left, right; each with its cover."""
+    if depth == 0 or draw.random() < 0.2:
+        return cover, draw.uniform(-1, 1)
+    left = cover * draw.uniform(0.1, 0.9)
+    return cover, draw.randrange(features), draw.random(), grown(draw, features, depth - 1, left), grown(draw, features, depth - 1, cover - left)
+
+
+def as_table(tree):
+    t = {k: [] for k in ("left", "right", "feature", "threshold", "value", "cover")}
+
+    def add(node):
+        i = len(t["left"])
+        leaf = len(node) == 2
+        for name, value in zip(t, (-1, -1, -1 if leaf else node[1], 0.0 if leaf else node[2], node[1] if leaf else 0.0, node[0])):
+            t[name].append(value)
+        if not leaf:
+            t["left"][i] = add(node[3])
+            t["right"][i] = add(node[4])
+        return i
+    return {"root": add(tree), **{name: np.array(values) for name, values in t.items()}}
+
+
+def payment(node, row, known):
+    """The tree's answer if only the features in ``known`` can be seen."""
+    if len(node) == 2:
+        return node[1]
+    cover, feature, threshold, left, right = node
+    if feature in known:
+        return payment(left if row[feature] <= threshold else right, row, known)
+    return (left[0] * payment(left, row, known) + right[0] * payment(right, row, known)) / cover
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_attributions_are_shapley_values_over_all_subsets(seed):
+    draw, n = random.Random(seed), 5
+    tree = grown(draw, n, 6)
+    table = as_table(tree)
+    rows = np.array([[draw.random() for _ in range(n)] for _ in range(5)])
+    found = np.zeros((5, n))
+    models.add_shapley(table, rows, found, 1.0)
+    assert models.expected_value(table) == pytest.approx(payment(tree, None, set()))
+    for row, own in zip(rows, found):
+        for i in range(n):
+            others = [j for j in range(n) if j != i]
+            want = sum((payment(tree, row, {*known, i}) - payment(tree, row, set(known))) / (n * math.comb(n - 1, size))
+                       for size in range(n) for known in combinations(others, size))
+            assert own[i] == pytest.approx(want, abs=1e-12)
