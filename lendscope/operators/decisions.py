@@ -8,7 +8,7 @@ quantiles) are one-row tables computed exactly and cross-joined by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import ranks
@@ -252,3 +252,105 @@ def scorecard(scored: DataFrame, group: str = "model_version", label: str = LABE
                     F.when(both, F.col("ks")).alias("ks"),
                     F.when(both, F.col("pr_auc")).alias("pr_auc"),
                     F.when(both, F.col("_brier")).alias("brier")))
+
+
+def known_scores(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``requests`` (``client_id``, ``timestamp``, ...) with the last score made by then.
+
+    Adds ``known``: ``scored_at``, ``model_version`` and ``probability`` of the client's latest row in
+    ``snapshots``, the greater version at equal times; null if there is none. A client's time is cut
+    into hours, and only the last score of each earlier hour is carried over, so the requests of a busy
+    client are spread over many tasks.
+    """
+    cell = ["client_id", "_hour"]
+    score = F.struct("scored_at", "model_version", "probability")
+    scores = snapshots.select(F.col(KEY).alias("client_id"), F.col("scored_at").alias("_at"), score.alias("_score"))
+    rows = (requests.withColumn("_at", F.col("timestamp"))
+            .unionByName(scores.withColumn("_is_score", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_hour", F.date_trunc("hour", "_at")))
+    within = Window.partitionBy(*cell).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("client_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*cell).agg(F.max("_score").alias("_last"))
+               .select(*cell, F.max("_last").over(earlier).alias("_carried")))
+    found = rows.withColumn("_own", F.max("_score").over(within)).where("_is_score is null").join(carried, cell)
+    return found.select(*requests.columns, F.coalesce("_own", "_carried").alias("known"))
+
+
+def replay_with_known_scores(decided: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Decide each request again with the score that existed when it arrived.
+
+    ``changed`` tells whether that verdict differs; it is null where there was no score yet. Scores
+    made later never matter.
+    """
+    p = F.col("known.probability")
+    score = credit_score(p)
+    verdict = F.when(p.isNotNull(), F.when(F.col("strategy_used") == "B", tiered_verdict(score, fixed_segment(p)))
+                     .otherwise(uniform_verdict(score)))
+    return known_scores(decided, snapshots).select(
+        "request_id", "client_id", "timestamp", "strategy_used", "verdict",
+        F.col("known.model_version").alias("known_version"), p.alias("known_probability"),
+        verdict.alias("known_verdict"), (verdict != F.col("verdict")).alias("changed"))
+
+
+def experiment_readout(decided: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Outcome of the live experiment per strategy, each applicant counted once.
+
+    ``profit_diff`` is the mean profit under B minus that under A, and ``p_value`` that of Welch's
+    test for it; both are null where a strategy has too few applicants.
+    """
+    from lendscope.operators.significance import welch_ttest
+
+    once = decided.groupBy("client_id").agg(F.min("strategy_used").alias("strategy"), F.min("verdict").alias("verdict"))
+    rows = (once.join(applicants.select(F.col(KEY).alias("client_id"), LABEL), "client_id")
+            .select("strategy", "verdict", LABEL, payoff(F.col("verdict"), F.col(LABEL)).alias("profit")))
+    per = rows.groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("applicants"), F.count_if(F.col("verdict") == "APPROVE").alias("approvals"),
+        F.count_if(F.col("verdict") == "MANUAL REVIEW").alias("reviews"),
+        F.count_if(F.col("verdict") == "DECLINE").alias("declines"), F.count_if(F.col(LABEL) == 1).alias("defaults"),
+        F.sum("profit").alias("total_profit"), F.avg("profit").alias("mean_profit"))
+    both = decided.sparkSession.createDataFrame([("A",), ("B",)], "strategy string").join(per, "strategy", "left")
+    test = welch_ttest(rows.select(F.lit("profit").alias("variable"), F.col("profit").alias("value"),
+                                   (F.col("strategy") == "B").cast("int").alias("group")), "group")
+    whole = Window.partitionBy(F.lit(1))  # two rows
+    mean = {name: F.max(F.when(F.col("strategy") == name, F.col("mean_profit"))).over(whole) for name in "AB"}
+    return both.withColumn("variable", F.lit("profit")).join(test.select("variable", "p_value"), "variable", "left").select(
+        "strategy", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("applicants", "approvals", "reviews", "declines", "defaults")],
+        F.coalesce("total_profit", F.lit(0.0)).alias("total_profit"), "mean_profit",
+        (mean["B"] - mean["A"]).alias("profit_diff"), "p_value")
+
+
+#: Score limits that a search tries, and today's (approve above, decline below) per segment.
+LIMIT_GRID = list(range(0, 1001, 50))
+CURRENT_LIMITS = {**TIERED_LIMITS, "all": UNIFORM_LIMITS}
+
+
+def limit_search(portfolio: DataFrame) -> DataFrame:
+    """Verdict counts and profit of every pair of score limits, per risk segment and for ``all``.
+
+    One pass counts repaid and defaulted loans in the cells between the limits (a score on a limit has
+    a cell of its own); the pairs are priced from these counts. ``best`` marks the pair that earns most
+    among those that cause no more manual reviews than today's limits.
+    """
+    book = with_terciles(portfolio.where(F.col(LABEL).isNotNull()))
+    score = (F.lit(1.0) - F.col("p")) * 1000
+    cell = sum((F.when(score > limit, 2).when(score == limit, 1).otherwise(0) for limit in LIMIT_GRID), F.lit(0))
+    segments = F.array(cut_segment(F.col("p"), F.col("q1"), F.col("q2")), F.lit("all"))
+    counts = (book.select(LABEL, cell.alias("cell"), F.explode(segments).alias("risk_segment"))
+              .groupBy("risk_segment", "cell", LABEL).agg(F.count(F.lit(1)).alias("n")))
+    pairs = portfolio.sparkSession.createDataFrame(
+        [(segment, a, d, 2 * i + 2, 2 * j + 1, (a, d) == limits) for segment, limits in CURRENT_LIMITS.items()
+         for i, a in enumerate(LIMIT_GRID) for j, d in enumerate(LIMIT_GRID) if d <= a],
+        "risk_segment string, approve_limit int, decline_limit int, approve_cell int, review_cell int, current boolean")
+    verdict = _verdict(F.col("cell") + 1, F.col("approve_cell"), F.col("review_cell") + 1)
+    priced = (pairs.join(counts, "risk_segment", "left")
+              .withColumns({"verdict": verdict, "profit": F.col("n") * payoff(verdict, F.col(LABEL))})
+              .groupBy("risk_segment", "approve_limit", "decline_limit", "current").agg(
+                  *[F.coalesce(F.sum(F.when(F.col("verdict") == name, F.col("n"))), F.lit(0)).alias(column)
+                    for name, column in (("APPROVE", "approvals"), ("MANUAL REVIEW", "reviews"), ("DECLINE", "declines"))],
+                  F.coalesce(F.sum("profit"), F.lit(0.0)).alias("total_profit")))
+    segment = Window.partitionBy("risk_segment")
+    allowed = F.col("reviews") <= F.max(F.when(F.col("current"), F.col("reviews"))).over(segment)
+    order = segment.orderBy(F.desc("allowed"), F.desc("total_profit"), F.desc("approve_limit"), F.desc("decline_limit"))
+    return priced.withColumn("allowed", allowed).select(
+        "risk_segment", "approve_limit", "decline_limit", "approvals", "reviews", "declines", "total_profit",
+        (F.row_number().over(order) == 1).alias("best"))

@@ -68,6 +68,11 @@ def decision_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.decision_profit(portfolio(spark, data_dir))
 
 
+def policy_limit_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every pair of score limits would have earned on labelled history."""
+    return dec.limit_search(portfolio(spark, data_dir))
+
+
 def strategy_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.strategy_lift(dec.decision_profit(portfolio(spark, data_dir)))
 

@@ -1,17 +1,17 @@
 """The appraisal request stream: validation, de-duplication, decisions, log and counters.
 
-Requests are read with Structured Streaming (declared schema, file source).
-Keyed state (``applyInPandasWithState`` by request id, kept in the checkpointed
-state store) flags each id's first arrival and each arrival time not seen
-before, so retries and re-deliveries are recognised across micro-batches
-without reading history back. Batches are then processed in ``foreachBatch``:
-every per-batch output is written to ``<out>/<name>/batch=<id>`` with
-overwrite, so a replayed batch (whose state is restored to the same version)
-rewrites the same folder, and running totals are per-batch partial aggregates
-summed at read time, which keeps late rows of any age exact.
-
-Payload JSON is parsed with ``try_parse_json`` into a VARIANT, so JSON types
-(integer, number, string, object) are checked exactly without a Python UDF.
+Requests are read with Structured Streaming (declared schema, file source) and answered batch by
+batch. A request may arrive several times, and files may be read in any order, so a batch cannot know
+whether it holds a request's first arrival. It therefore answers the earliest arrival it has, and the
+answer to an earlier one, whenever that is read, corrects it: every view takes, for each request id,
+the answer with the earliest arrival. So the views equal a batch run over the whole table, no batch
+reads what others wrote, and no state grows with the number of requests.
+
+Every batch writes ``<out>/<name>/batch=<id>`` with overwrite, so one that is repeated after a
+failure writes the same folder again.
+
+Payload JSON is parsed with ``try_parse_json`` into a VARIANT, so JSON types (integer, number,
+string, object) are checked exactly without a Python UDF.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 # ---------------------------------------------------------------- payload rules
 
-def _is_number(t: Column) -> Column:
+def is_number(t: Column) -> Column:
     return t.isin(_INTEGER_TYPES + ["DOUBLE", "FLOAT"]) | t.startswith("DECIMAL")
 
 
@@ -71,7 +71,7 @@ def rejection_reason(v: Column, row_id: Column) -> Column:
     bad_type = F.lit(False)
     for f in NUMERIC_REQUEST_FIELDS:
         t = F.schema_of_variant(F.variant_get(v, f"$.features.{f}", "variant"))
-        bad_type = bad_type | (t.isNotNull() & (t != "VOID") & ~_is_number(t))
+        bad_type = bad_type | (t.isNotNull() & (t != "VOID") & ~is_number(t))
     income = F.try_variant_get(v, "$.features.AMT_INCOME_TOTAL", "double")
     return (F.when(v.isNull() | ~F.coalesce(top.startswith("OBJECT"), F.lit(False)), "malformed_json")
             .when(pid.isNull() & row_id.isNull(), "missing_id")
@@ -109,25 +109,28 @@ def request_features(validated: DataFrame) -> DataFrame:
     return validated.select("request_id", "client_id", *cols)
 
 
-def decide_requests(accepted: DataFrame, known_ids: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decisions for valid requests of known, scored applicants, and the rest with a reason.
+DECIDED = ["credit_score", "strategy_used", "verdict", "risk_level"]
 
-    Known ids and scores form one lookup row per applicant, so each request
-    meets one join; a client sending a large share of requests is a skewed
-    partition that adaptive execution splits.
+
+def answer(first: DataFrame, known_ids: DataFrame, scores: DataFrame) -> DataFrame:
+    """One answer per request in ``first``: ``outcome`` is ``decided``, ``undecided`` or ``rejected``.
+
+    ``reason`` says why a request has no decision. Known ids and scores form one lookup row per
+    applicant, so each request meets one join; a client sending a large share of requests is a
+    skewed partition that adaptive execution splits.
     """
     lookup = (known_ids.select(F.col(KEY).alias("client_id"), F.lit(True).alias("_known"))
               .join(scores.select(F.col(KEY).alias("client_id"), "p"), "client_id", "left"))
-    looked = accepted.join(lookup, "client_id", "left")
-    decided = dec.decide(looked.where(F.col("_known") & F.col("p").isNotNull()), key="client_id")
-    decisions = decided.select(
-        "request_id", "client_id", F.col("received_at").alias("timestamp"),
-        F.col("p").alias("probability_of_default"), "credit_score", "strategy_used", "verdict",
-        "risk_level", "event_time")
-    undecided = looked.where(~F.coalesce("_known", F.lit(False)) | F.col("p").isNull()).select(
-        "request_id", "client_id", "received_at",
-        F.when(~F.coalesce("_known", F.lit(False)), "unknown_client").otherwise("no_score").alias("reason"))
-    return decisions, undecided
+    checked = validate(first).drop("_v")
+    looked = dec.decide(checked.join(lookup, "client_id", "left"), key="client_id")
+    reason = (F.when(~F.col("valid"), F.col("reason")).when(F.col("_known").isNull(), "unknown_client")
+              .when(F.col("p").isNull(), "no_score"))
+    decided = reason.isNull()
+    return looked.select(
+        "request_id", KEY, "client_id", "received_at", "event_time", "payload",
+        F.when(~F.col("valid"), "rejected").when(decided, "decided").otherwise("undecided").alias("outcome"),
+        reason.alias("reason"), F.when(decided, F.col("p")).alias("probability_of_default"),
+        *[F.when(decided, F.col(name)).alias(name) for name in DECIDED])
 
 
 # ---------------------------------------------------------------- stream runner
@@ -151,160 +154,36 @@ class BatchFolders:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
+    def read(self, name: str, schema: str) -> DataFrame:
         if not self.exists(name):
-            return None
-        df = self.spark.read.parquet(f"{self.root}/{name}")
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        return df
-
-    def read_all(self, name: str, schema: str) -> DataFrame:
-        df = self.read(name)
-        if df is None:
             return self.spark.createDataFrame([], schema)
-        return df.drop("batch")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
 
-def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The request table read as a stream with its declared schema."""
     path = table_path(data_dir, "appraisal_requests")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = (spark.readStream.schema(declared_schema("appraisal_requests"))
-              .option("maxFilesPerTrigger", files_per_trigger))
+    reader = spark.readStream.schema(declared_schema("appraisal_requests"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
 
 
-ARRIVAL_STATE = "first_seen boolean, arrivals array<long>"
-
-
-def arrival_flagger(horizon_ms: int | None):
-    """State function for ``applyInPandasWithState``, keyed by request id.
-
-    Marks the id's first arrival ever and every arrival time not seen before.
-    State holds whether the id was seen and the arrival times seen (a short list
-    per id), versioned with each micro-batch, so replays recompute the same flags.
-    With ``horizon_ms`` the state expires that long after the latest arrival.
-    """
-    def flag(key, frames, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        first_seen, seen = (state.get if state.exists else (False, []))
-        seen = list(seen or [])
-        times = pdf["received_at"].astype("int64")
-        new_arrival = ~times.isin(seen) & ~times.duplicated()
-        is_first = pd.Series(False, index=pdf.index)
-        if not first_seen and len(pdf):
-            is_first.loc[times.idxmin()] = True
-        state.update((True, seen + [int(t) for t in times[new_arrival]]))
-        if horizon_ms is not None:
-            latest_ms = int(pdf["received_at"].astype("int64").max() // 1_000_000)
-            state.setTimeoutTimestamp(latest_ms + horizon_ms)
-        yield pdf.assign(is_first=is_first.values, new_arrival=new_arrival.values)
-
-    return flag
-
-
-def flagged_stream(requests: DataFrame, retry_horizon: str | None = None) -> DataFrame:
-    """Request stream rows with ``is_first`` and ``new_arrival`` flags from keyed state.
-
-    Without ``retry_horizon`` the state of every request id is kept (exact for
-    retries of any age). With one, e.g. ``"7 days"``, a watermark on arrival time
-    lets an id's state expire that long after its latest arrival, bounding the
-    state of an endless stream; arrivals older than the watermark are dropped.
-    """
-    from pyspark.sql.types import BooleanType, StructField, StructType
-    schema = StructType(list(requests.schema.fields) + [StructField("is_first", BooleanType()),
-                                                        StructField("new_arrival", BooleanType())])
-    if retry_horizon is None:
-        return requests.groupBy("request_id").applyInPandasWithState(
-            arrival_flagger(None), schema, ARRIVAL_STATE, "append", "NoTimeout")
-    return requests.withWatermark("received_at", retry_horizon).groupBy("request_id") \
-        .applyInPandasWithState(arrival_flagger(_interval_ms(retry_horizon)), schema, ARRIVAL_STATE,
-                                "append", "EventTimeTimeout")
-
-
-def _interval_ms(text: str) -> int:
-    """Milliseconds of a simple interval such as '48 hours' or '7 days'."""
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * scale * 1000)
-
-
-def _log_append(out: BatchFolders, decisions: DataFrame, batch_id: int) -> None:
-    """Append decisions whose request_id is not yet in the log; replays add nothing.
-
-    ``id`` packs the batch, the task partition and the row position inside the
-    task: unique for fewer than 2^12 partitions of under 2^28 rows per batch.
-    """
-    prior = out.read("decision_log")
-    fresh = decisions
-    if prior is not None:
-        fresh = decisions.join(prior.select("request_id"), "request_id", "left_anti")
-    fresh = fresh.coalesce(max(1, min(4096, fresh.rdd.getNumPartitions())))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    ident = (F.lit(batch_id).cast("long") * F.lit(1 << 40)
-             + F.spark_partition_id().cast("long") * F.lit(1 << 28) + row_in_task)
-    rows = fresh.select(
-        ident.alias("id"), "request_id", "client_id", "timestamp", "credit_score", "verdict",
-        "risk_level", "probability_of_default", "strategy_used",
-        F.lit(None).cast("string").alias("final_memo"),
-        F.lit(None).cast("array<struct<feature:string,shap_impact:double>>").alias("top_risk_drivers"))
-    if prior is not None and prior.where(F.col("batch") == batch_id).limit(1).count() > 0:
-        rows.write.mode("append").parquet(out.path("decision_log", batch_id))
-    else:
-        out.write(rows, "decision_log", batch_id)
-
-
 def process_batch(out: BatchFolders, known_ids: DataFrame, scores: DataFrame,
                   batch: DataFrame, batch_id: int) -> None:
-    """Handle one micro-batch of flagged rows; every write is keyed by ``batch_id``.
-
-    ``is_first`` marks the earliest arrival of a request id never seen before and
-    ``new_arrival`` each arrival time not seen before (both from keyed streaming
-    state), so no earlier output has to be read back.
-    """
+    """Write the arrivals of one micro-batch, and its answers in a folder per outcome."""
     batch = batch.persist()
     try:
-        arrivals = batch.groupBy("request_id", "received_at").agg(
+        out.write(batch.groupBy("request_id", "received_at").agg(
             F.count(F.lit(1)).alias("copies"), F.min("event_time").alias("event_time"),
-            F.min("completed_at").alias("completed_at"))
-        out.write(arrivals, "arrivals", batch_id)
-        dur = (F.unix_micros("completed_at") - F.unix_micros("received_at")) / 1e6
-        timed = batch.where(F.col("new_arrival") & F.col("completed_at").isNotNull()).select(dur.alias("d"))
-        out.write(timed.agg(*[F.count_if(F.col("d") <= b).alias(f"le_{i}")
-                              for i, b in enumerate(LATENCY_BUCKETS)],
-                            F.coalesce(F.sum("d"), F.lit(0.0)).alias("sum_seconds"),
-                            F.count(F.lit(1)).alias("observations")), "latency", batch_id)
-
-        first = batch.where("is_first").drop("is_first", "new_arrival")
-        checked = validate(first).select("request_id", KEY, "client_id", "received_at",
-                                         "event_time", "payload", "valid", "reason")
-        out.write(checked, "validated", batch_id)
-        checked = out.spark.read.parquet(out.path("validated", batch_id))
-        # Accepted requests and the quarantine (rejected, with reason) as separate tables.
-        out.write(checked.where("valid").drop("reason"), "accepted", batch_id)
-        out.write(checked.where(~F.col("valid")), "quarantine", batch_id)
-        accepted = checked.where("valid")
-        decisions, undecided = decide_requests(accepted, known_ids, scores)
-        out.write(decisions, "decisions", batch_id)
-        out.write(undecided, "undecided", batch_id)
-        decided = out.spark.read.parquet(out.path("decisions", batch_id))
-        out.write(decided.groupBy("strategy_used", "verdict").agg(
-            F.count(F.lit(1)).alias("decisions")), "counters", batch_id)
-        # One-hour event-time windows (aligned to the epoch, so whole UTC hours).
-        hour = F.window(F.col("event_time"), "1 hour")["start"]
-        out.write(decided.groupBy(hour.alias("window_start"), "strategy_used", "verdict").agg(
-            F.count(F.lit(1)).alias("decisions")), "hourly", batch_id)
-        _log_append(out, decided.drop("event_time"), batch_id)
+            F.min("completed_at").alias("completed_at")), "arrivals", batch_id)
+        answers = answer(first_arrivals(batch), known_ids, scores)
+        answers.write.mode("overwrite").partitionBy("outcome").parquet(out.path("answers", batch_id))
     finally:
         batch.unpersist()
 
@@ -319,80 +198,101 @@ def live_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def run_request_stream(spark: SparkSession, data_dir: str, out_dir: str,
                        checkpoint: str | None = None, scores: DataFrame | None = None,
-                       retry_horizon: str | None = None) -> BatchFolders:
+                       files_per_trigger: int | None = None) -> BatchFolders:
     """Process every available request (``availableNow``) and return the output folders.
 
-    ``scores`` (``SK_ID_CURR, p``) replaces the stored live-model scores, for
-    example with scores from a freshly trained model.
+    ``scores`` (``SK_ID_CURR, p``) replaces the stored live-model scores, for example with scores
+    from a freshly trained model. With another ``checkpoint`` the whole stream is replayed, which
+    changes no answer.
     """
     out = BatchFolders(spark, out_dir)
     known, stored = live_lookups(spark, data_dir)
     scores = stored if scores is None else scores
     handler: Callable[[DataFrame, int], None] = (
         lambda b, i: process_batch(out, known, scores, b, i))
-    query = (flagged_stream(request_stream(spark, data_dir), retry_horizon).writeStream
+    query = (request_stream(spark, data_dir, files_per_trigger).writeStream
              .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).foreachBatch(handler).start())
     query.awaitTermination()
     return out
 
 
-def replay_log(out: BatchFolders) -> None:
-    """Append every batch's decisions to the log again (must change nothing)."""
-    decisions = out.read("decisions")
-    if decisions is None:
-        return
-    for row in decisions.select("batch").distinct().collect():
-        b = row["batch"]
-        _log_append(out, decisions.where(F.col("batch") == b).drop("batch", "event_time"), b)
+# ---------------------------------------------------------------- final views
 
+ANSWERS = (f"request_id string, {KEY} long, client_id long, received_at timestamp, event_time timestamp, payload string, "
+           "reason string, probability_of_default double, credit_score int, strategy_used string, verdict string, "
+           "risk_level string, batch int, outcome string")
+ARRIVALS = "request_id string, received_at timestamp, copies long, event_time timestamp, completed_at timestamp, batch int"
+
+
+def answers_view(out: BatchFolders) -> DataFrame:
+    """The valid answer to each request: that to its earliest arrival (equal arrivals are copies)."""
+    answers = out.read("answers", ANSWERS).drop("payload", "batch")
+    columns = [name for name in answers.columns if name != "request_id"]
+    return answers.groupBy("request_id").agg(
+        F.min_by(F.struct(*columns), "received_at").alias("a")).select("request_id", "a.*")
+
+
+def arrivals_view(out: BatchFolders) -> DataFrame:
+    """Every arrival of each request once; ``copies`` counts its re-deliveries too."""
+    return out.read("arrivals", ARRIVALS).groupBy("request_id", "received_at").agg(
+        F.sum("copies").alias("copies"), F.min("event_time").alias("event_time"),
+        F.min("completed_at").alias("completed_at"))
 
-# ---------------------------------------------------------------- final views
 
 def validated_view(out: BatchFolders) -> DataFrame:
-    return out.read_all("validated", "request_id string").select(
-        "request_id", F.col("client_id").alias(KEY), "received_at", "valid", "reason")
+    valid = F.col("outcome") != "rejected"
+    return answers_view(out).select("request_id", F.col("client_id").alias(KEY), "received_at", valid.alias("valid"),
+                                    F.when(~valid, F.col("reason")).alias("reason"))
 
 
 def dedup_view(out: BatchFolders) -> DataFrame:
-    arr = out.read_all("arrivals", "request_id string")
-    return arr.groupBy("request_id").agg(
+    return arrivals_view(out).groupBy("request_id").agg(
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count_distinct("received_at").alias("arrivals"),
+        F.count(F.lit(1)).alias("arrivals"),
         F.sum("copies").alias("copies"),
         F.min_by("event_time", "received_at").alias("_sent")).select(
         "request_id", "first_received_at", "last_received_at", "arrivals", "copies",
         ((F.unix_micros("first_received_at") - F.unix_micros("_sent")) / 1e6).alias("lag_seconds"))
 
 
+def _decided(out: BatchFolders) -> DataFrame:
+    return answers_view(out).where("outcome = 'decided'").withColumnRenamed("received_at", "timestamp")
+
+
 def decisions_view(out: BatchFolders) -> DataFrame:
-    return out.read_all("decisions", "request_id string").select(
+    return _decided(out).select(
         "request_id", "client_id", "timestamp", "probability_of_default", "credit_score",
         "strategy_used", "verdict", "risk_level")
 
 
 def log_view(out: BatchFolders) -> DataFrame:
-    return out.read_all("decision_log", "id long").drop("batch")
+    """The decision log: one row per request, with an ``id`` that depends on the request alone."""
+    return _decided(out).select(
+        F.xxhash64("request_id").alias("id"), "request_id", "client_id", "timestamp", "credit_score", "verdict",
+        "risk_level", "probability_of_default", "strategy_used",
+        F.lit(None).cast("string").alias("final_memo"),
+        F.lit(None).cast("array<struct<feature:string,shap_impact:double>>").alias("top_risk_drivers"))
 
 
 def counters_view(out: BatchFolders) -> DataFrame:
-    c = out.read_all("counters", "strategy_used string, verdict string, decisions long")
-    return c.groupBy("strategy_used", "verdict").agg(F.sum("decisions").alias("decisions"))
+    return _decided(out).groupBy("strategy_used", "verdict").agg(F.count(F.lit(1)).alias("decisions"))
 
 
 def hourly_view(out: BatchFolders) -> DataFrame:
-    h = out.read_all("hourly", "window_start timestamp, strategy_used string, verdict string, decisions long")
-    return h.groupBy("window_start", "strategy_used", "verdict").agg(
-        F.sum("decisions").alias("decisions"))
+    """Decisions per hour in which the request's first arrival was sent, however late it came."""
+    hour = F.window(F.col("event_time"), "1 hour")["start"]
+    return _decided(out).groupBy(hour.alias("window_start"), "strategy_used", "verdict").agg(
+        F.count(F.lit(1)).alias("decisions"))
 
 
 def latency_view(out: BatchFolders) -> DataFrame:
-    lat = out.read_all("latency", "observations long")
-    sums = lat.agg(*[F.coalesce(F.sum(f"le_{i}"), F.lit(0)).alias(f"le_{i}")
-                     for i in range(len(LATENCY_BUCKETS))],
-                   F.coalesce(F.sum("sum_seconds"), F.lit(0.0)).alias("sum_seconds"),
-                   F.coalesce(F.sum("observations"), F.lit(0)).alias("observations"))
+    seconds = (F.unix_micros("completed_at") - F.unix_micros("received_at")) / 1e6
+    timed = arrivals_view(out).where("completed_at is not null").select(seconds.alias("d"))
+    sums = timed.agg(*[F.count_if(F.col("d") <= b).alias(f"le_{i}") for i, b in enumerate(LATENCY_BUCKETS)],
+                     F.coalesce(F.sum("d"), F.lit(0.0)).alias("sum_seconds"),
+                     F.count(F.lit(1)).alias("observations"))
     labels = [_bound_label(b) for b in LATENCY_BUCKETS] + ["+Inf"]
     entries = [F.struct(F.lit(lbl).alias("le"),
                         (F.col(f"le_{i}") if i < len(LATENCY_BUCKETS) else F.col("observations"))

@@ -62,11 +62,11 @@ def test_validation_matches_python_reading(spark, sf001, stream_run):
 
 def test_restart_and_replay_add_nothing(spark, sf001, stream_run):
     before = rq.log_view(stream_run).orderBy("request_id").collect()
-    # Same checkpoint: a restart finds nothing new to process.
-    again = rq.run_request_stream(spark, sf001, stream_run.root)
-    rq.replay_log(again)
-    after = rq.log_view(again).orderBy("request_id").collect()
-    assert before == after
+    # Same checkpoint: a restart finds nothing new to process. A new one replays everything.
+    for checkpoint in (None, f"{stream_run.root}/_again"):
+        again = rq.run_request_stream(spark, sf001, stream_run.root, checkpoint)
+        after = rq.log_view(again).orderBy("request_id").collect()
+        assert before == after
     ids = [r["request_id"] for r in after]
     assert len(ids) == len(set(ids))
     assert len({r["id"] for r in after}) == len(after)
@@ -80,33 +80,31 @@ def test_counters_sum_to_decisions(spark, stream_run):
     assert hourly == total
 
 
-def test_many_small_batches_equal_one_batch(spark, sf001, stream_run, tmp_path_factory):
-    # Split the request table into several files so the stream sees several batches.
-    raw = pd.read_parquet(os.path.join(sf001, "appraisal_requests.parquet"))
+VIEWS = [rq.validated_view, rq.dedup_view, rq.decisions_view, rq.log_view, rq.counters_view, rq.hourly_view]
+
+
+@pytest.fixture(scope="module")
+def one_batch(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    return rq.run_request_stream(spark, sf001, os.path.join(out, "whole"))
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_files_in_any_order_give_the_answers_of_one_batch(spark, sf001, one_batch, tmp_path_factory, latest_first):
+    raw = pd.read_parquet(os.path.join(sf001, "appraisal_requests.parquet")).sort_values("received_at", ascending=not latest_first)
     raw["SK_ID_CURR"] = raw["SK_ID_CURR"].astype("Int64")
+    assert raw.drop_duplicates(["request_id", "received_at"])["request_id"].duplicated().any()
     src = tmp_path_factory.mktemp("requests")
     folder = src / "appraisal_requests.parquet"
     folder.mkdir()
-    for i, part in enumerate([raw.iloc[k:k + 97] for k in range(0, len(raw), 97)]):
-        part.to_parquet(folder / f"part-{i:04d}.parquet")
+    for i, k in enumerate(range(0, len(raw), 97)):
+        raw.iloc[k:k + 97].to_parquet(folder / f"part-{i:04d}.parquet")
+        os.utime(folder / f"part-{i:04d}.parquet", (1_700_000_000 + i,) * 2)  # files are read oldest first
     for t in ["application", "score_snapshots"]:
         os.symlink(os.path.join(sf001, f"{t}.parquet"), src / f"{t}.parquet")
-    out = rq.run_request_stream(spark, str(src), str(src / "out"))
-    cols = ["request_id", "client_id", "credit_score", "verdict", "strategy_used"]
-    many = sorted(tuple(r) for r in rq.decisions_view(out).select(*cols).collect())
-    one = sorted(tuple(r) for r in rq.decisions_view(stream_run).select(*cols).collect())
-    assert many == one
-    d1 = sorted(tuple(r) for r in rq.dedup_view(out).collect())
-    d2 = sorted(tuple(r) for r in rq.dedup_view(stream_run).collect())
-    assert d1 == d2
-
-
-def test_retry_horizon_longer_than_the_data_changes_nothing(spark, sf001, stream_run):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    bounded = rq.run_request_stream(spark, sf001, os.path.join(out, "s"), retry_horizon="60 days")
-    cols = ["request_id", "client_id", "credit_score", "verdict"]
-    a = sorted(tuple(r) for r in rq.decisions_view(bounded).select(*cols).collect())
-    b = sorted(tuple(r) for r in rq.decisions_view(stream_run).select(*cols).collect())
-    assert a == b
-    assert sorted(tuple(r) for r in rq.dedup_view(bounded).collect()) == \
-        sorted(tuple(r) for r in rq.dedup_view(stream_run).collect())
+    out = rq.run_request_stream(spark, str(src), str(src / "out"), files_per_trigger=1)
+    assert out.read("answers", rq.ANSWERS).select("batch").distinct().count() > 1
+    for view in VIEWS:
+        assert sorted(map(repr, view(out).collect())) == sorted(map(repr, view(one_batch).collect()))
+    many, one = (rq.latency_view(x).orderBy("le").collect() for x in (out, one_batch))
+    assert [r[:2] for r in many] == [r[:2] for r in one] and many[0][2] == pytest.approx(one[0][2])
