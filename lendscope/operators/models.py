@@ -18,16 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, RandomForestClassificationModel,
+                                       RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.decisions import scorecard
 from lendscope.sources.tables import KEY, LABEL
 
+TreeModel = GBTClassificationModel | RandomForestClassificationModel
+
 # Candidate learners compared for the champion, in listed order.
 CANDIDATES = [
+    ("forest", {"numTrees": 200, "maxDepth": 6, "minInstancesPerNode": 10, "subsamplingRate": 0.7}),
     ("gbt_shallow", {"maxIter": 60, "maxDepth": 3, "stepSize": 0.1}),
     ("gbt_medium", {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1}),
     ("gbt_deep", {"maxIter": 30, "maxDepth": 7, "stepSize": 0.05, "subsamplingRate": 0.8}),
@@ -53,18 +58,32 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn("fv", array_to_vector(F.col(col)))
 
 
-def fit_gbt(train: DataFrame, params: dict, seed: int = 42) -> GBTClassificationModel:
-    """Fit one class-weighted GBT; the weight is recomputed on the rows given."""
-    learner = GBTClassifier(featuresCol="fv", labelCol=LABEL, weightCol="weight", seed=seed,
-                            maxBins=64, **params)
+def fit_trees(train: DataFrame, params: dict, seed: int = 42) -> TreeModel:
+    """Fit one class-weighted model, a forest if ``params`` sets ``numTrees``, else boosted trees.
+
+    The weight is recomputed on the rows given.
+    """
+    kind = RandomForestClassifier if "numTrees" in params else GBTClassifier
+    learner = kind(featuresCol="fv", labelCol=LABEL, weightCol="weight", seed=seed, maxBins=64, **params)
     data = as_vectors(with_weights(train.drop("weight"))).select(
         "fv", F.col(LABEL).cast("double").alias(LABEL), "weight")
     return learner.fit(data)
 
 
-def predict(model: GBTClassificationModel, df: DataFrame, keep=(KEY, LABEL)) -> DataFrame:
-    out = model.transform(as_vectors(df))
-    return out.select(*keep, vector_to_array(F.col("probability"))[1].alias("p"))
+def load_model(path: str) -> TreeModel:
+    """A saved model of either kind."""
+    return DefaultParamsReader.loadParamsInstance(path, SparkSession.active())
+
+
+#: A forest's probabilities stay this far from 0 and 1, so that their log-odds are finite.
+MARGIN = 1e-6
+
+
+def predict(model: TreeModel, df: DataFrame, keep=(KEY, LABEL)) -> DataFrame:
+    p = vector_to_array(F.col("probability"))[1]
+    if isinstance(model, RandomForestClassificationModel):
+        p = F.greatest(F.least(p, F.lit(1 - MARGIN)), F.lit(MARGIN))
+    return model.transform(as_vectors(df)).select(*keep, p.alias("p"))
 
 
 def evaluate(scored: DataFrame, name: str) -> DataFrame:
@@ -77,7 +96,7 @@ def train_candidates(fit_rows: DataFrame, valid_rows: DataFrame, seed: int = 42)
     models = {}
     for name, params in CANDIDATES:
         start = time.time()
-        model = fit_gbt(fit_rows, params, seed)
+        model = fit_trees(fit_rows, params, seed)
         seconds = time.time() - start
         m = evaluate(predict(model, valid_rows), name).first().asDict()
         m["fit_seconds"] = seconds
@@ -109,34 +128,32 @@ def draw_settings(trials: int = 30, seed: int = 42) -> list[dict]:
     return out
 
 
-def gbt_params(setting: dict) -> dict:
-    return {"maxIter": int(setting["maxIter"]), "maxDepth": int(setting["maxDepth"]),
-            "stepSize": setting["stepSize"], "subsamplingRate": setting["subsamplingRate"],
-            "featureSubsetStrategy": str(setting["featureSubsetStrategy"]),
-            "minInstancesPerNode": int(setting["minInstancesPerNode"])}
-
-
 # ---------------------------------------------------------------- attributions
 
 @dataclass
 class TreeTable:
-    """Flattened trees: per tree, arrays indexed by node id."""
+    """Flattened trees: per tree, its factor in the sum, and arrays indexed by node id.
+
+    The sum over boosted trees is in log-odds, that over a forest a probability.
+    """
 
-    weights: list[float]
+    factors: list[float]
     trees: list[dict]
+    forest: bool
 
-    def base_value(self) -> float:
-        total = 0.0
-        for w, t in zip(self.weights, self.trees):
-            total += 2.0 * w * t["expected"]
-        return total
+    def base(self) -> float:
+        return sum(factor * t["expected"] for factor, t in zip(self.factors, self.trees))
 
 
 def load_trees(spark: SparkSession, model_path: str) -> TreeTable:
-    """Read a saved GBT model's node table (trees x nodes rows) and tree weights."""
+    """Read a saved model's node table (trees x nodes rows) and tree weights."""
+    forest = "RandomForest" in spark.read.json(f"{model_path}/metadata").first()["class"]
+    stats = F.col("nodeData.impurityStats")
+    # A forest's nodes count their rows by class, boosted ones hold the number of rows first.
+    rows = F.try_add(stats[0], stats[1]) if forest else stats[0]
     nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("cover"),
+        "treeID", "nodeData.id", (stats[1] / rows if forest else F.col("nodeData.prediction")).alias("prediction"),
+        "nodeData.leftChild", "nodeData.rightChild", rows.alias("cover"),
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold")).collect()
     meta_df = spark.read.parquet(f"{model_path}/treesMetadata")
@@ -167,7 +184,8 @@ def load_trees(spark: SparkSession, model_path: str) -> TreeTable:
         t["root"] = root
         t["expected"] = expected_value(t)
         trees.append(t)
-    return TreeTable([weights[tid] for tid in sorted(by_tree)], trees)
+    scale = 1 / len(trees) if forest else 2.0
+    return TreeTable([scale * (1.0 if forest else weights[tid]) for tid in sorted(by_tree)], trees, forest)
 
 
 def _root(t: dict) -> int:
@@ -224,10 +242,18 @@ def add_shapley(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
             phi[:, feature] += scale * value * (agrees[:, i] - share[i]) * others
 
 
+def log_odds(p: np.ndarray | float) -> np.ndarray | float:
+    p = np.clip(p, MARGIN, 1 - MARGIN)
+    return np.log(p / (1 - p))
+
+
 def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key: str = KEY) -> DataFrame:
-    """Long ``(key, feature, contribution, base_value)`` in log-odds units for every row."""
-    base = trees.base_value()
-    names = list(feature_names)
+    """Long ``(key, feature, contribution, base_value)`` in log-odds units for every row.
+
+    A forest's Shapley values explain its probability; each row's are stretched alike, so that they
+    add up to the change in log-odds.
+    """
+    names, base = list(feature_names), trees.base()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -235,11 +261,16 @@ def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key:
                 continue
             x = np.array(b["features"].tolist(), dtype=float)
             phi = np.zeros((len(x), len(names)))
-            for w, t in zip(trees.weights, trees.trees):
-                add_shapley(t, x, phi, 2.0 * w)
+            for factor, t in zip(trees.factors, trees.trees):
+                add_shapley(t, x, phi, factor)
+            if trees.forest:
+                change = phi.sum(axis=1)
+                moved = np.abs(change) > 1e-12
+                phi *= np.where(moved, (log_odds(base + change) - log_odds(base)) / np.where(moved, change, 1),
+                                1 / (base * (1 - base)) if 0 < base < 1 else 0)[:, None]
             yield pd.DataFrame({key: np.repeat(b[key].values, len(names)),
                                 "feature": np.tile(np.array(names, dtype=object), len(x)),
-                                "contribution": phi.reshape(-1), "base_value": base})
+                                "contribution": phi.reshape(-1), "base_value": float(log_odds(base)) if trees.forest else base})
 
     return df.select(key, "features").mapInPandas(
         run, f"{key} long, feature string, contribution double, base_value double")

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.classification import GBTClassificationModel
 
-from lendscope.operators import models, preprocess, sampling, unsupervised as unsup
+from lendscope.operators import boosting, models, preprocess, sampling, unsupervised as unsup
 from lendscope.plans import history
 from lendscope.session import work_path
 from lendscope.sources.tables import KEY, LABEL, applicants, numeric_columns, string_columns
@@ -278,9 +278,9 @@ def train_champion(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "pr_auc double, brier double, fit_seconds double, champion boolean")
 
 
-def champion(spark: SparkSession, data_dir: str) -> tuple[Fitted, GBTClassificationModel]:
+def champion(spark: SparkSession, data_dir: str) -> tuple[Fitted, models.TreeModel]:
     f = trained(spark, data_dir)
-    return f, GBTClassificationModel.load(f.champion_path)
+    return f, models.load_model(f.champion_path)
 
 
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,38 +332,19 @@ def reason_query(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_SAMPLE = 50_000
 
 
-def tune_model(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3,
-               parallelism: int = 4) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str, trials: int = 30, folds: int = 3) -> DataFrame:
     """Seeded random search of boosted-tree settings by mean held-out-fold AUC.
 
-    Rows: the train side of the preprocessed matrix, at most 50,000 applicants
-    drawn as by ``sample_n``; folds as ``stratified_folds``. Fits run
-    ``parallelism`` at a time from driver threads (Spark schedules their jobs
-    side by side); every fit reads the same persisted, class-weighted input.
-    Costly: thirty settings of 100-500 trees in three folds are about 27,000
-    trees.
+    Rows: the train side of the preprocessed matrix, at most ``TUNE_SAMPLE`` applicants drawn as by
+    ``sample_n``; folds as ``stratified_folds``. Every fit is one task.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    f = trained(spark, data_dir)
-    train = f.enriched.where(F.col("split") == "train")
-    rows = sampling.sample_n(train, TUNE_SAMPLE)
-    rows = rows.join(sampling.stratified_folds(rows.select(KEY, LABEL), k=folds).select(KEY, "fold"), KEY)
-    rows = models.with_weights(rows).checkpoint()
+    rows = sampling.sample_n(fitted(spark, data_dir).app_matrix.where(F.col("split") == "train"), TUNE_SAMPLE)
+    rows = (rows.join(sampling.stratified_folds(rows.select(KEY, LABEL), k=folds).select(KEY, "fold"), KEY)
+            .select(KEY, LABEL, "fold", "features").toPandas().sort_values(KEY))
     settings = models.draw_settings(trials)
-
-    def run(args):
-        t, setting = args
-        aucs = []
-        for k in range(folds):
-            model = models.fit_gbt(rows.where(F.col("fold") != k), models.gbt_params(setting))
-            card = models.evaluate(models.predict(model, rows.where(F.col("fold") == k)), "trial").first()
-            aucs.append(card["auc"])
-        ok = [a for a in aucs if a is not None]
-        return t, setting, (sum(ok) / len(ok) if ok else None)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = sorted(pool.map(run, enumerate(settings)))
-    best = max((r for r in results if r[2] is not None), key=lambda r: (r[2], -r[0]), default=None)
-    out = [(t, s, auc, best is not None and t == best[0]) for t, s, auc in results]
+    fits = boosting.search(spark, np.array(rows["features"].tolist(), dtype=float), rows[LABEL].to_numpy(np.int64),
+                           rows["fold"].to_numpy(), settings).toPandas()
+    mean = fits.groupby("trial")["auc"].mean()
+    best = mean.idxmax() if mean.notna().any() else None
+    out = [(t, setting, None if np.isnan(mean[t]) else float(mean[t]), bool(t == best)) for t, setting in enumerate(settings)]
     return spark.createDataFrame(out, "trial int, params map<string,double>, mean_auc double, best boolean")

@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from lendscope.operators import models, unsupervised
@@ -40,7 +39,7 @@ def test_unused_features_have_zero_attribution(spark, sf001, trained):
 
 
 def test_scores_reload_and_do_not_depend_on_partitioning(spark, sf001, trained):
-    model = GBTClassificationModel.load(trained.champion_path)
+    model = models.load_model(trained.champion_path)
     a = models.predict(model, trained.enriched, keep=("SK_ID_CURR",))
     b = models.predict(model, trained.enriched.repartition(5), keep=("SK_ID_CURR",))
     diff = a.join(b.withColumnRenamed("p", "q"), "SK_ID_CURR").agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0]
@@ -49,6 +48,17 @@ def test_scores_reload_and_do_not_depend_on_partitioning(spark, sf001, trained):
     assert 0.0 <= p[0] and p[1] <= 1.0
 
 
+@pytest.mark.parametrize("name", ["forest", "gbt_shallow"])
+def test_every_kind_of_learner_explains_its_log_odds(spark, trained, tmp_path, name):
+    params = dict(models.CANDIDATES)[name]
+    params = {**params, **{size: 15 for size in ("numTrees", "maxIter") if size in params}}
+    models.fit_trees(trained.enriched, params).save(str(tmp_path / "model"))
+    scores = models.predict(models.load_model(str(tmp_path / "model")), trained.enriched)
+    rows = (models.attributions(trained.enriched, models.load_trees(spark, str(tmp_path / "model")), trained.model_names)
+            .groupBy("SK_ID_CURR").agg((F.sum("contribution") + F.first("base_value")).alias("total")).join(scores, "SK_ID_CURR"))
+    assert rows.agg(F.max(F.abs(F.col("total") - F.log(F.col("p") / (1 - F.col("p")))))).first()[0] < 1e-6
+
+
 def test_leaderboard_has_one_champion(spark, sf001, trained):
     rows = modeling.train_champion(spark, sf001).collect()
     assert sum(r["champion"] for r in rows) == 1
