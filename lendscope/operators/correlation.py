@@ -9,6 +9,7 @@ Pearson correlation of the ranks is one grouped aggregation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -126,18 +127,20 @@ def collinearity_walk(candidates: list[tuple[str, float]], rho: dict[tuple[str,
     return [(name, power[name], kept[name], lost_to[name]) for name in order]
 
 
-# Value buckets per column for the approximate matrix; ties inside a bucket
-# move a normalised rank by at most 1 / APPROX_BUCKETS.
+# Value buckets per column for the approximate matrix, and its largest error.
 APPROX_BUCKETS = 2048
+APPROX_ERROR = 0.01
 
 
 def spearman_matrix_approx(df: DataFrame, columns: Sequence[str], buckets: int = APPROX_BUCKETS) -> DataFrame:
-    """Spearman per pair on complete rows, with values replaced by quantile buckets.
-
-    Pairs are reduced at once to ``(pair, bucket_a, bucket_b)`` cell counts by
-    map-side aggregation, so the shuffle carries cells, not rows; ranks and the
-    Pearson moments come from the cells. Columns with fewer distinct values than
-    buckets keep their exact ranks.
+    """Spearman per pair on complete rows, at most ``APPROX_ERROR`` from the exact value.
+
+    Values are replaced by quantile buckets, and pairs reduced at once to ``(pair, bucket_a, bucket_b)``
+    cell counts by map-side aggregation, so the shuffle carries cells, not rows; ranks and the Pearson
+    moments come from the cells. Seen as a vector, the bucketed ranks of a column lie at an angle to
+    the exact ones whose sine follows from the spread of ranks within buckets that mix values. The two
+    angles of a pair bound its error; pairs with a larger bound (of rare values, or with few complete
+    rows) are ranked exactly.
     """
     cols = list(columns)
     probs = [i / buckets for i in range(1, buckets)]
@@ -156,26 +159,42 @@ def spearman_matrix_approx(df: DataFrame, columns: Sequence[str], buckets: int =
     bucketed = binned.select(*[F.when(~F.isnan(F.col(f"_x{i}")), F.col(f"_b{i}").cast("int")).alias(c)
                                for i, c in enumerate(cols)])
     cells = pairs_long(bucketed, cols).groupBy("pair_id", "a", "b").agg(F.count(F.lit(1)).alias("c"))
-    w_a = Window.partitionBy("pair_id").orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
-    w_b = Window.partitionBy("pair_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    side_a = cells.groupBy("pair_id", "a").agg(F.sum("c").alias("na")).select(
-        "pair_id", "a", (F.coalesce(F.sum("na").over(w_a), F.lit(0)) + (F.col("na") + 1) / 2.0).alias("ra"))
-    side_b = cells.groupBy("pair_id", "b").agg(F.sum("c").alias("nb")).select(
-        "pair_id", "b", (F.coalesce(F.sum("nb").over(w_b), F.lit(0)) + (F.col("nb") + 1) / 2.0).alias("rb"))
+    # Buckets that hold a single value lose nothing: one row for each bucket of a column.
+    held = F.array(*[F.when(~F.isnan(f"_x{i}"), F.struct(
+        F.lit(i).alias("column"), F.col(f"_b{i}").cast("int").alias("bucket"), F.col(f"_x{i}").alias("x"))) for i in range(len(cols))])
+    mixed = (binned.select(F.inline(F.filter(held, lambda e: e.isNotNull()))).groupBy("column", "bucket")
+             .agg((F.min("x") < F.max("x")).alias("mixed")).where("mixed"))
+
+    def side(name: str, column) -> DataFrame:
+        """Mean rank of each bucket within the pair's complete rows, and the spread lost in it."""
+        before = Window.partitionBy("pair_id").orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+        n = F.col("n").cast("double")
+        return (cells.groupBy("pair_id", name).agg(F.sum("c").alias("n"))
+                .withColumn(f"r_{name}", F.coalesce(F.sum("n").over(before), F.lit(0)) + (F.col("n") + 1) / 2.0)
+                .withColumns({"column": column.cast("int"), "bucket": F.col(name)})
+                .join(mixed, ["column", "bucket"], "left")
+                .select("pair_id", name, f"r_{name}", (F.when(F.col("mixed"), n * n * n - n).otherwise(0) / 12 / n).alias(f"lost_{name}")))
+
+    side_a, side_b = side("a", F.floor(F.col("pair_id") / len(cols))), side("b", F.col("pair_id") % len(cols))
     ranked = cells.join(side_a, ["pair_id", "a"]).join(side_b, ["pair_id", "b"])
-    m = ranked.groupBy("pair_id").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("ra")).alias("sa"),
-        F.sum(F.col("c") * F.col("rb")).alias("sb"),
-        F.sum(F.col("c") * F.col("ra") * F.col("ra")).alias("saa"),
-        F.sum(F.col("c") * F.col("rb") * F.col("rb")).alias("sbb"),
-        F.sum(F.col("c") * F.col("ra") * F.col("rb")).alias("sab"))
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / F.col("n")
-    va = F.col("saa") - F.col("sa") * F.col("sa") / F.col("n")
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / F.col("n")
-    ok = (F.col("n") >= 2) & (va > 1e-9) & (vb > 1e-9)
-    rho = F.when(ok, F.least(F.lit(1.0), F.abs(cov / F.sqrt(va * vb))))
-    names = df.sparkSession.createDataFrame(
-        [(i * len(cols) + j, cols[i], cols[j]) for i in range(len(cols)) for j in range(i + 1, len(cols))],
-        "pair_id long, variable_a string, variable_b string")
-    return (names.join(m, "pair_id", "left")
-            .select("variable_a", "variable_b", F.coalesce("n", F.lit(0)).alias("n"), rho.alias("rho")))
+    c, ra, rb = F.col("c"), F.col("r_a"), F.col("r_b")
+    sums = ranked.groupBy("pair_id").agg(
+        F.sum("c").alias("n"), F.sum(c * ra).alias("sa"), F.sum(c * rb).alias("sb"), F.sum(c * ra * ra).alias("saa"),
+        F.sum(c * rb * rb).alias("sbb"), F.sum(c * ra * rb).alias("sab"),
+        F.sum(c * F.col("lost_a")).alias("lost_a"), F.sum(c * F.col("lost_b")).alias("lost_b"))
+    close, exact = [], []
+    found = {r.pair_id: r for r in sums.collect()}  # one row for each pair of columns
+    for i, j in _all_pairs(len(cols)):
+        r = found.get(i * len(cols) + j)
+        if r is None:
+            close.append((cols[i], cols[j], 0, None))
+            continue
+        va, vb = (max(0.0, square - total * total / r.n) for square, total in ((r.saa, r.sa), (r.sbb, r.sb)))
+        if sum(math.asin(math.sqrt(lost / (v + lost))) if lost else 0.0 for v, lost in ((va, r.lost_a), (vb, r.lost_b))) > APPROX_ERROR:
+            exact.append((i, j))
+        elif r.n < 2 or va < 1e-9 * r.saa or vb < 1e-9 * r.sbb:
+            close.append((cols[i], cols[j], r.n, None))
+        else:
+            close.append((cols[i], cols[j], r.n, min(1.0, abs(r.sab - r.sa * r.sb / r.n) / math.sqrt(va * vb))))
+    out = df.sparkSession.createDataFrame(close, "variable_a string, variable_b string, n long, rho double")
+    return out.unionByName(_pairwise_ranked(df, cols, exact)) if exact else out

@@ -84,11 +84,11 @@ def _category_counts(stacked: DataFrame) -> DataFrame:
 def categorical_tests(stacked: DataFrame) -> DataFrame:
     """z-test for two-valued string fields, chi-square for the others."""
     counts = _category_counts(stacked)
-    values = counts.groupBy("field").agg(F.array_sort(F.collect_set("text")).alias("_vals"))
+    values = counts.groupBy("field").agg(F.count_distinct("text").alias("_values"), F.min("text").alias("_first"))
     sides = counts.groupBy("field", "side").agg(F.sum("o").alias("_n"))
     # Two-proportion z on the first value in code-point order, pooled variance.
-    first = (counts.join(F.broadcast(values.where(F.size("_vals") == 2)), "field")
-             .where(F.col("text") == F.col("_vals")[0])
+    first = (counts.join(F.broadcast(values.where(F.col("_values") == 2)), "field")
+             .where(F.col("text") == F.col("_first"))
              .groupBy("field").agg(F.sum(F.when(F.col("side") == "baseline", F.col("o"))).alias("_x1"),
                                    F.sum(F.when(F.col("side") == "current", F.col("o"))).alias("_x2")))
     n = sides.groupBy("field").agg(F.sum(F.when(F.col("side") == "baseline", F.col("_n"))).alias("_n1"),
@@ -103,7 +103,7 @@ def categorical_tests(stacked: DataFrame) -> DataFrame:
         "p_value", dist.normal_pvalue(F.col("statistic")))
     # Chi-square on the side-by-value table (zero cells included).
     from lendscope.operators.significance import chi_square
-    many = values.where(F.size("_vals") != 2).select("field")
+    many = values.where(F.col("_values") != 2).select("field")
     cat_long = (stacked.where((F.col("kind") == "string") & F.col("text").isNotNull())
                 .join(F.broadcast(many), "field")
                 .select(F.col("field").alias("variable"), F.col("text").alias("category"),

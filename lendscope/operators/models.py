@@ -238,7 +238,7 @@ def add_shapley(t: dict, x: np.ndarray, phi: np.ndarray, scale: float) -> None:
         share = np.array([part for *_, part in path.values()])
         factors = agrees[:, :, None] * chance + share[:, None] * (1 - chance)
         for i, feature in enumerate(path):
-            others = np.delete(factors, i, axis=1).prod(axis=1) @ (weights / 2)
+            others = (np.delete(factors, i, axis=1).prod(axis=1) * (weights / 2)).sum(axis=1)
             phi[:, feature] += scale * value * (agrees[:, i] - share[i]) * others
 
 
@@ -247,30 +247,55 @@ def log_odds(p: np.ndarray | float) -> np.ndarray | float:
     return np.log(p / (1 - p))
 
 
-def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key: str = KEY) -> DataFrame:
-    """Long ``(key, feature, contribution, base_value)`` in log-odds units for every row.
+def explain(x: np.ndarray, trees: TreeTable) -> tuple[np.ndarray, float]:
+    """Contributions (rows x features) and the base value they start from, in log-odds.
 
     A forest's Shapley values explain its probability; each row's are stretched alike, so that they
     add up to the change in log-odds.
     """
-    names, base = list(feature_names), trees.base()
+    base, phi = trees.base(), np.zeros(x.shape)
+    for factor, t in zip(trees.factors, trees.trees):
+        add_shapley(t, x, phi, factor)
+    if not trees.forest:
+        return phi, base
+    change = phi.sum(axis=1)
+    moved = np.abs(change) > 1e-12
+    phi *= np.where(moved, (log_odds(base + change) - log_odds(base)) / np.where(moved, change, 1),
+                    1 / (base * (1 - base)) if 0 < base < 1 else 0)[:, None]
+    return phi, float(log_odds(base))
+
+
+def attributions(df: DataFrame, trees: TreeTable, feature_names: list[str], key: str = KEY) -> DataFrame:
+    """Long ``(key, feature, contribution, base_value)`` in log-odds units for every row."""
+    names = list(feature_names)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.array(b["features"].tolist(), dtype=float)
-            phi = np.zeros((len(x), len(names)))
-            for factor, t in zip(trees.factors, trees.trees):
-                add_shapley(t, x, phi, factor)
-            if trees.forest:
-                change = phi.sum(axis=1)
-                moved = np.abs(change) > 1e-12
-                phi *= np.where(moved, (log_odds(base + change) - log_odds(base)) / np.where(moved, change, 1),
-                                1 / (base * (1 - base)) if 0 < base < 1 else 0)[:, None]
-            yield pd.DataFrame({key: np.repeat(b[key].values, len(names)),
-                                "feature": np.tile(np.array(names, dtype=object), len(x)),
-                                "contribution": phi.reshape(-1), "base_value": float(log_odds(base)) if trees.forest else base})
+            if len(b):
+                phi, base = explain(np.array(b["features"].tolist(), dtype=float), trees)
+                yield pd.DataFrame({key: np.repeat(b[key].values, len(names)),
+                                    "feature": np.tile(np.array(names, dtype=object), len(b)),
+                                    "contribution": phi.reshape(-1), "base_value": base})
 
     return df.select(key, "features").mapInPandas(
         run, f"{key} long, feature string, contribution double, base_value double")
+
+
+def top_drivers(df: DataFrame, trees: TreeTable, feature_names: list[str], k: int = 5, key: str = KEY) -> DataFrame:
+    """Per row the ``k`` features with the largest signed contributions, ties by name.
+
+    They are picked where the row is explained, so nothing is shuffled.
+    """
+    by_name = np.argsort(np.array(feature_names, dtype=object))
+    names = [feature_names[i] for i in by_name]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                phi = explain(np.array(b["features"].tolist(), dtype=float), trees)[0][:, by_name]
+                first = np.argsort(-phi, axis=1, kind="stable")[:, :k]
+                yield pd.DataFrame({key: b[key].values, "top_risk_drivers": [
+                    [{"feature": names[i], "shap_impact": float(row[i])} for i in own] for row, own in zip(phi, first)]})
+
+    return df.select(key, "features").mapInPandas(
+        run, f"{key} long, top_risk_drivers array<struct<feature:string,shap_impact:double>>")

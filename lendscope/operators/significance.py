@@ -40,10 +40,6 @@ def categorical_long(df: DataFrame, columns: Sequence[str], label: str = LABEL)
             .where(F.col("category").isNotNull() & F.col(label).isNotNull()))
 
 
-def _gap(cell):
-    return F.abs(cell["o"] - cell["e"])
-
-
 def chi_square(cat_long: DataFrame, label: str = LABEL) -> DataFrame:
     """Chi-square independence test of category by label, zero cells included.
 
@@ -63,14 +59,13 @@ def chi_square(cat_long: DataFrame, label: str = LABEL) -> DataFrame:
     total = F.sum("o").over(by_var)
     cells = grid.select("variable", "category", label, "o",
                         (row_t * col_t / total).alias("e"))
+    gap = F.abs(F.col("o") - F.col("e"))
     per = cells.groupBy("variable").agg(
         F.count_distinct("category").alias("r"), F.count_distinct(label).alias("c"),
-        F.collect_list(F.struct("o", "e")).alias("_cells"))
+        F.sum(F.pow(gap - F.least(F.lit(0.5), gap), 2) / F.col("e")).alias("_corrected"),
+        F.sum(F.pow(gap, 2) / F.col("e")).alias("_plain"))
     dof = (F.col("r") - 1) * (F.col("c") - 1)
-    yates = F.aggregate("_cells", F.lit(0.0),
-                        lambda acc, x: acc + F.pow(_gap(x) - F.least(F.lit(0.5), _gap(x)), 2) / x["e"])
-    plain = F.aggregate("_cells", F.lit(0.0), lambda acc, x: acc + F.pow(_gap(x), 2) / x["e"])
-    chi2 = F.when(dof == 0, F.lit(0.0)).when(dof == 1, yates).otherwise(plain)
+    chi2 = F.when(dof == 0, F.lit(0.0)).when(dof == 1, F.col("_corrected")).otherwise(F.col("_plain"))
     staged = per.select("variable", F.col("r").cast("int").alias("categories"),
                         dof.cast("int").alias("df"), chi2.alias("chi2"))
     return staged.withColumn("p_value", F.when(F.col("df") == 0, F.lit(1.0))

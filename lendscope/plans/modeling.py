@@ -303,18 +303,9 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "importance")
 
 
-def reason_codes_from(attr: DataFrame, k: int = 5) -> DataFrame:
-    """Per applicant the ``k`` largest signed contributions (ties by feature name)."""
-    ordered = F.array_sort(
-        F.collect_list(F.struct(F.negative("contribution").alias("neg"), "feature", "contribution")))
-    return attr.groupBy(KEY).agg(F.slice(ordered, 1, k).alias("_top")).select(
-        KEY, F.transform("_top", lambda e: F.struct(e["feature"].alias("feature"),
-                                                     e["contribution"].alias("shap_impact")))
-        .alias("top_risk_drivers"))
-
-
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reason_codes_from(tree_attributions(spark, data_dir))
+    f = trained(spark, data_dir)
+    return models.top_drivers(f.enriched, models.load_trees(spark, f.champion_path), f.model_names)
 
 
 QUERY_PREFIX = "Credit constraints, limits and rules related to: "

@@ -68,11 +68,14 @@ def test_leaderboard_has_one_champion(spark, sf001, trained):
     assert [r for r in rows if r["champion"]][0]["auc"] == best
 
 
-def test_reason_codes_are_top_signed(spark, sf001, trained):
-    codes = modeling.reason_codes(spark, sf001).limit(20).collect()
+def test_reason_codes_are_the_largest_contributions(spark, sf001, trained):
+    own = {}
+    for r in modeling.tree_attributions(spark, sf001).collect():
+        own.setdefault(r["SK_ID_CURR"], []).append((-r["contribution"], r["feature"]))
+    codes = modeling.reason_codes(spark, sf001).collect()
+    assert len(codes) == len(own)
     for r in codes:
-        impacts = [d["shap_impact"] for d in r["top_risk_drivers"]]
-        assert len(impacts) == 5 and impacts == sorted(impacts, reverse=True)
+        assert [(-d["shap_impact"], d["feature"]) for d in r["top_risk_drivers"]] == sorted(own[r["SK_ID_CURR"]])[:5]
 
 
 def test_cluster_feature_laws(spark, sf001, trained):

@@ -2,12 +2,14 @@
 
 import math
 import os
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from lendscope.functions.distributions import chi2_upper, f_upper, t_two_sided
+from lendscope.operators import correlation
 from lendscope.plans import audit
 
 STRINGS = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "NAME_TYPE_SUITE",
@@ -111,3 +113,22 @@ def test_density_by_class(spark, data):
         want = np.exp(-(((grid[:, None] - x[None, :]) / h) ** 2) / 2).sum(1) / (len(x) * h * math.sqrt(2 * math.pi))
         assert np.allclose(rows.density.values, want, rtol=1e-9)
         assert np.allclose(rows.x.values, grid, rtol=1e-12)
+
+
+def test_approximate_rank_correlation_of_rare_and_missing_values(spark):
+    """Rare flags, a value that only few complete rows share, and constants, against the exact matrix."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(20_000):
+        x = draw.gauss(0, 1)
+        rare = 1.0 if i % 5000 == 7 else 0.0
+        few = draw.random() if i < 300 else None
+        rows.append((x, x + draw.gauss(0, 1), rare, rare, few, few and few ** 2 + x / 1e9, 3.0, draw.random() * 1e-3 if i < 40 else float(i)))
+    cols = ["x", "y", "flag", "same_flag", "few", "few_too", "constant", "late"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    exact = {(r.variable_a, r.variable_b): (r.n, r.rho) for r in correlation.spearman_matrix(df, cols).collect()}
+    found = {(r.variable_a, r.variable_b): (r.n, r.rho) for r in correlation.spearman_matrix_approx(df, cols, buckets=256).collect()}
+    assert found.keys() == exact.keys() and found["flag", "same_flag"][1] == pytest.approx(1.0)
+    for pair, (n, rho) in exact.items():
+        assert found[pair][0] == n and (found[pair][1] is None) == (rho is None), pair
+        assert rho is None or abs(found[pair][1] - rho) <= 0.01, pair
