@@ -240,6 +240,32 @@ def card_rollup(card: DataFrame) -> DataFrame:
         ("SK_DPD_MAX", "max", "SK_DPD"), ("SK_DPD_MEAN", "mean", "SK_DPD")], ["status_share"])
 
 
+def vintage_curves(previous: DataFrame, pos_cash: DataFrame, card: DataFrame, late_days: int = 30) -> DataFrame:
+    """Share of each year's loans that have ever been ``late_days`` past due, by month of age.
+
+    A loan is at risk from its first to its last monthly snapshot, gaps included, until it turns late.
+    ``late_share`` multiplies the shares that stay on time from month to month, so loans that are
+    observed for a shorter time count for as long as they are seen. ``vintage`` is the number of full
+    years between the loan and the application.
+    """
+    columns = ["SK_ID_PREV", "MONTHS_BALANCE", "SK_DPD"]
+    # One row per loan and month, however many rows a hot loan has.
+    snapshots = (pos_cash.select(columns).unionByName(card.select(columns)).groupBy("SK_ID_PREV", "MONTHS_BALANCE")
+                 .agg(F.coalesce(F.max(F.col("SK_DPD") >= late_days), F.lit(False)).alias("late")))
+    loans = previous.where("DAYS_DECISION is not null").select(
+        "SK_ID_PREV", F.floor(-F.col("DAYS_DECISION") / 365.25).cast("int").alias("vintage"),
+        F.floor(F.col("DAYS_DECISION") / 30.4375).alias("start")).distinct()
+    months = snapshots.join(loans, "SK_ID_PREV").withColumn(
+        "month", (F.col("MONTHS_BALANCE") - F.col("start")).cast("int")).where("month >= 0")
+    spans = months.groupBy("SK_ID_PREV", "vintage").agg(
+        F.min("month").alias("first"), F.max("month").alias("last"), F.min(F.when(F.col("late"), F.col("month"))).alias("turned"))
+    counts = (spans.select("vintage", "turned", F.explode(F.sequence("first", F.coalesce("turned", "last"))).alias("month"))
+              .groupBy("vintage", "month").agg(F.count(F.lit(1)).alias("at_risk"),
+                                               F.count_if(F.col("month") == F.col("turned")).alias("turned_late")))
+    so_far = Window.partitionBy("vintage").orderBy("month")  # one row per month of age
+    return counts.withColumn("late_share", 1 - F.product(1 - F.col("turned_late") / F.col("at_risk")).over(so_far))
+
+
 # Previous-application columns summarised by min, max and mean.
 PREVIOUS_FULL = ["AMT_ANNUITY", "AMT_APPLICATION", "AMT_CREDIT", "AMT_GOODS_PRICE", "DAYS_DECISION"]
 # Other numeric hub columns, summarised by their mean only (values as stored).

@@ -6,7 +6,7 @@ says "as stored") and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions import ranks
@@ -268,6 +268,34 @@ def significance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.significance_gate(people, numeric_columns(people), string_columns(people))
 
 
+#: Per ranking: how many columns it lists, and whether the highest value comes first.
+RANKINGS = {"iv": (10, True), "kurtosis": (20, True), "skewness": (20, True), "numeric_significance": (20, False),
+            "category_significance": (10, False)}
+
+
+def feature_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading columns by information value, outlier weight, skewness and significance.
+
+    Values that agree to nine significant digits are ties, which go by name; p-values below 1e-300
+    count as 0.
+    """
+    shape, tests = shape_moments(spark, data_dir), {"numeric_significance": welch_ttest, "category_significance": chi_square}
+    parts = [("iv", information_value(spark, data_dir), F.col("iv")),
+             *[(name, shape, F.col(f"{name}_corrected")) for name in ("kurtosis", "skewness")],
+             *[(name, test(spark, data_dir), F.when(F.col("p_value") < 1e-300, 0.0).otherwise(F.col("p_value")))
+               for name, test in tests.items()]]
+    rows = None
+    for name, values, value in parts:
+        size, highest_first = RANKINGS[name]
+        close = F.format_string("%.8e", value.cast("double")).cast("double")
+        part = values.where(value.isNotNull()).select(
+            F.lit(name).alias("ranking"), "variable", value.cast("double").alias("value"), F.lit(size).alias("size"),
+            (-close if highest_first else close).alias("order"))
+        rows = part if rows is None else rows.unionByName(part)
+    place = F.row_number().over(Window.partitionBy("ranking").orderBy("order", "variable"))  # one row per column
+    return rows.withColumn("rank", place).where(F.col("rank") <= F.col("size")).select("ranking", "rank", "variable", "value")
+
+
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     people = _people(spark, data_dir)
     return correlation.spearman_matrix(people, numeric_columns(people))

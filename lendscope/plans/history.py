@@ -54,6 +54,11 @@ def previous_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "credit_card_balance"))
 
 
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.vintage_curves(*[
+        read_table(spark, data_dir, name) for name in ("previous_application", "pos_cash_balance", "credit_card_balance")])
+
+
 def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.payment_gaps(read_table(spark, data_dir, "installments_payments"))
 

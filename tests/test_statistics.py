@@ -132,3 +132,19 @@ def test_approximate_rank_correlation_of_rare_and_missing_values(spark):
     for pair, (n, rho) in exact.items():
         assert found[pair][0] == n and (found[pair][1] is None) == (rho is None), pair
         assert rho is None or abs(found[pair][1] - rho) <= 0.01, pair
+
+
+def test_feature_rankings_order_the_named_statistics(spark, sf001):
+    shape = audit.shape_moments(spark, sf001).collect()
+    values = {"iv": [(r.variable, r.iv) for r in audit.information_value(spark, sf001).collect()],
+              "kurtosis": [(r.variable, r.kurtosis_corrected) for r in shape],
+              "skewness": [(r.variable, r.skewness_corrected) for r in shape],
+              "numeric_significance": [(r.variable, r.p_value) for r in audit.welch_ttest(spark, sf001).collect()],
+              "category_significance": [(r.variable, r.p_value) for r in audit.chi_square(spark, sf001).collect()]}
+    found = {}
+    for r in audit.feature_rankings(spark, sf001).orderBy("ranking", "rank").collect():
+        found.setdefault(r.ranking, []).append((r.rank, r.variable))
+    assert found.keys() == values.keys()
+    for name, (size, highest_first) in audit.RANKINGS.items():
+        rows = sorted((float(f"{-value if highest_first else value:.8e}"), variable) for variable, value in values[name] if value is not None)
+        assert found[name] == [(rank, variable) for rank, (_, variable) in enumerate(rows[:size], 1)]
