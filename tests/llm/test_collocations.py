@@ -66,3 +66,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 98_765_432_109, 99_999_999_999, 98_765_432_111
     row = spark.range(1).select(collocations.strength(F.lit(a), F.lit(left), F.lit(right))).first()
     assert row[0] == 10**6 * a * a // (left * right)
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    text = ("one two,three\tFour" * 3 + " five\n" * 9 + "x" * 50).encode()
+    whole = [word for part in collocations.words_of(text) for word in part]
+    monkeypatch.setattr(collocations, "BLOCK", 7)
+    parts = list(collocations.words_of(text))
+    assert len(parts) > 5 and [word for part in parts for word in part] == whole
