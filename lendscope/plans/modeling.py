@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendscope.operators import boosting, models, preprocess, sampling, unsupervised as unsup
 from lendscope.plans import history
 from lendscope.session import work_path
-from lendscope.sources.tables import KEY, LABEL, applicants, numeric_columns, string_columns
+from lendscope.sources.tables import KEY, LABEL, applicants, data_version, numeric_columns, string_columns
 
 EMBED_SAMPLE = 50_000
 KM_COLUMNS = [f"KM_DIST_C{j}" for j in range(unsup.PERSONAS)]
@@ -44,7 +44,7 @@ class Fitted:
     champion_path: str | None = None
 
 
-_FITTED: dict[tuple[int, str, str], Fitted] = {}
+_FITTED: dict[tuple, Fitted] = {}
 
 
 def split_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def fit_app_state(spark: SparkSession, data_dir: str) -> tuple[preprocess.Matrix
 
 
 def fitted(spark: SparkSession, data_dir: str) -> Fitted:
-    """Fit (once per session and data folder) the matrix state and cluster enrichment."""
+    """Fit (once per session and state of the data folder) the matrix state and cluster enrichment."""
     from lendscope.session import checkpoint_root
-    cache_key = (id(spark.sparkContext), checkpoint_root(spark), data_dir)
+    cache_key = (id(spark.sparkContext), checkpoint_root(spark), data_dir, data_version(spark, data_dir))
     if cache_key in _FITTED:
         return _FITTED[cache_key]
     root = work_path(spark, "models")
@@ -244,9 +244,8 @@ def neighbour_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted(spark, data_dir)
-    train = f.embedded.where(F.col("split") == "train")
-    return f.density.assign(train, "embedding").select(KEY, F.col("density_cluster").alias("cluster"))
+    """The density cluster of every applicant, -1 for noise."""
+    return density_assign(spark, data_dir).select(KEY, F.col("HDBSCAN_CLUSTER_ID").alias("cluster"))
 
 
 def density_assign(spark: SparkSession, data_dir: str) -> DataFrame:

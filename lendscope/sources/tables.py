@@ -77,6 +77,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def data_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes with the names, sizes or write times of the raw tables' files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in RAW_TABLES]))  # contents are not read
+    return files.select(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("v")).first()["v"]
+
+
 def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 

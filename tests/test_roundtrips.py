@@ -1,6 +1,7 @@
 """Round trips and consistency checks for jobs without an SQL statement of their result."""
 
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import preprocess, quality
 from lendscope.plans import audit, history, modeling, policies, requests
+from lendscope.sources import tables
 
 
 def test_master_table_is_applicants_plus_rollups(spark, odd_dir):
@@ -101,3 +103,18 @@ def test_drift_share_matches_tests(spark, sf001):
     assert share["fields_tested"] == len(tests)
     assert share["fields_drifted"] == sum(bool(r["drifted"]) for r in tests)
     assert share["alert"] == (share["share"] > 0.10)
+
+
+def test_changed_tables_are_another_version(spark, sf0001, tmp_path):
+    for name in tables.RAW_TABLES:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+    before = tables.data_version(spark, str(tmp_path))
+    assert tables.data_version(spark, str(tmp_path)) == before
+    shutil.copy(os.path.join(sf0001, "bureau.parquet"), tmp_path / "application.parquet")
+    assert tables.data_version(spark, str(tmp_path)) != before
+
+
+def test_density_clusters_hold_every_applicant(spark, sf0001):
+    people = spark.read.parquet(os.path.join(sf0001, "application.parquet")).select("SK_ID_CURR").distinct()
+    found = modeling.density_clusters(spark, sf0001)
+    assert found.count() == people.count() == found.join(people, "SK_ID_CURR").count()
