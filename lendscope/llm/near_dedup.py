@@ -34,7 +34,9 @@ PERCENT = 80
 #: Counters for n-grams and for words (as powers of two).
 SLOTS, WORD_SLOTS = 20, 16
 #: Bits of a set's bitmap for each of its n-grams, at least; the number of bits is a power of two.
-BITS = 4
+#: One is enough: sets with nothing in common then differ in about half of their n-grams' number of
+#: bits or more, linked ones in 22 % at most.
+BITS = 1
 #: Bits of the sketch, a shorter bitmap that discards pairs of short documents while they meet.
 SKETCH = 256
 #: Bits that mark the documents of candidate pairs (as a power of two).
@@ -137,7 +139,10 @@ def rare_first(codes: np.ndarray, common: np.ndarray, common_words: np.ndarray)
 
 
 def ngram_sets(docs: DataFrame) -> DataFrame:
-    """Per document: ``n`` n-grams, a ``digest`` of the set, a ``bitmap``, a ``sketch`` and the ``prefix``."""
+    """Per row: ``n`` n-grams, a ``digest`` of the set, a ``bitmap``, a ``sketch`` and the ``prefix``.
+
+    ``row`` tells rows apart, once the result is stored.
+    """
     levels = docs.sparkSession.sparkContext.broadcast(common_slots(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +163,8 @@ def ngram_sets(docs: DataFrame) -> DataFrame:
                     ["doc_id", "n", "digest", "bitmap", "sketch", "prefix"])
 
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        describe, "doc_id long, n long, digest binary, bitmap binary, sketch array<long>, prefix array<long>")
+        describe, "doc_id long, n long, digest binary, bitmap binary, sketch array<long>, prefix array<long>"
+    ).withColumn("row", F.monotonically_increasing_id())
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -234,8 +240,9 @@ def open_ngrams(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def link_groups(docs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of all linked documents among ``distinct`` ids, whose sets differ from each other."""
-    met = sets.select("doc_id", "n", "prefix").join(distinct, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n", F.posexplode("prefix").alias("place", "ngram"))
+    """``node`` and ``root`` of all linked documents among the ``distinct`` rows, whose sets differ from each other."""
+    own = sets.join(distinct, "row", "left_semi")
+    met = own.select("doc_id", "n", F.posexplode("prefix").alias("place", "ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n", "doc_id")
     rows = store(met.select("*", F.lag("doc_id").over(by_size).alias("previous"), F.lead("doc_id").over(by_size).alias("following"))
                  .filter("previous is not null or following is not null").drop("following"), "shared-ngrams")
@@ -247,7 +254,8 @@ def link_groups(docs: DataFrame, sets: DataFrame, distinct: DataFrame) -> DataFr
         groups = components(links if groups is None else links.unionByName(groups.toDF("b", "a")))
         rows = open_ngrams(rows, groups)
 
-    rows = rows.join(sets.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    # Dealt by n-gram once, for both sides of the join.
+    rows = rows.join(store(own.select("doc_id", "sketch"), "sketches"), "doc_id").repartition("ngram")
     one, two = (rows.select("ngram", *[F.col(c).alias(c + side) for c in ("doc_id", "n", "place", "root", "sketch")]) for side in "12")
     overlap = F.ceil(F.lit(PERCENT) * (F.col("n1") + F.col("n2")) / F.lit(100 + PERCENT))
     behind = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
@@ -269,10 +277,11 @@ def near_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.filter("doc_id is not null")
     sets = store(ngram_sets(docs), "ngram-sets")
-    own = Window.partitionBy("digest")
-    classes = store(sets.select("doc_id", "n", "digest").withColumn(
-        "first", F.when(F.col("n") > 0, F.min("doc_id").over(own)).otherwise(F.col("doc_id"))).drop("digest"), "ngram-classes")
-    distinct = classes.filter("doc_id = first and n > 0").select("doc_id").distinct()
+    least = F.min(F.struct("doc_id", "row")).over(Window.partitionBy("digest"))
+    classes = store(sets.select("doc_id", "n", "row", least.alias("least")).select(
+        "doc_id", "n", "row", F.expr("if(n > 0, least.doc_id, doc_id)").alias("first"),
+        F.expr("n > 0 and row = least.row").alias("leads")), "ngram-classes")
+    distinct = classes.filter("leads").select("row")
     groups = link_groups(docs, sets, distinct)
     return classes.join(groups, classes["first"] == groups["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "first").alias("component_id"))
