@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -171,21 +170,14 @@ def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is in ``ids``, and a few others.
 
     A bitmap of fixed size with one bit per hash value keeps most texts that a join would discard
-    out of its shuffle.
+    out of its shuffle. It lies in a table of at most a million words, which goes to all executors.
     """
     slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << ID_SLOTS))
     words = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
-    bitmap = np.zeros(1 << ID_SLOTS >> 6, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def marked(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy(np.int64)
-        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
-
-    return docs.filter(marked(slot))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")))
+    marked = docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64"))
+    return (marked.join(F.broadcast(words), "word")
+            .filter("shiftright(bits, cast(slot % 64 as int)) & 1 = 1").select(*docs.columns))
 
 
 def promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.chunks import once_per_worker
@@ -77,10 +77,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, size: int = 1024, ids: bool =
     return texts(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(tokenize, kinds)
 
 
-def widened(ids: pd.Series, length: pd.Series) -> pd.Series:
-    """Ids as 32-bit numbers; those of 16 bits take two bytes for each of ``length`` tokens."""
-    return pd.Series([np.frombuffer(own, "<u2").astype("<u4").tobytes() if len(own) == 2 * n else own
-                      for own, n in zip(ids, length)], dtype=object)
+def widened() -> Column:
+    """The column ``ids`` as 32-bit numbers; those of 16 bits take two bytes for each of ``length`` tokens."""
+    wide = F.unhex(F.regexp_replace(F.hex("ids"), "(.{4})", "$10000"))
+    return F.when(F.length("ids") == 2 * F.col("length"), wide).otherwise(F.col("ids"))
 
 
 class Stock:
@@ -215,7 +215,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, size: int = 1024) -> DataFr
     """
     # Short ids halve what is stored and shuffled.
     placed = pack(store(token_pieces(docs, ranks_file, size, ids=True, short=True), "token-pieces"), size)
-    return placed.withColumn("ids", F.pandas_udf(widened, "binary")("ids", "length"))
+    return placed.withColumn("ids", widened())
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
