@@ -86,17 +86,23 @@ def fitted(spark: SparkSession, data_dir: str) -> Fitted:
     embedded = (unsup.embed_frame(projected, KEY, "projected", embedding)
                 .join(projected.select(KEY, "split"), KEY).checkpoint())
     density = unsup.fit_density(embedded.where(F.col("split") == "train"), "embedding")
+    clusters = _cluster_rows(projected, embedded, personas, density).checkpoint()
+    _save_cluster_state(spark, root, projection, personas, embedding, density, clusters)
+    out = Fitted(root, state, matrix, projection, projected, personas, embedding, embedded, density, clusters)
+    _FITTED[cache_key] = out
+    return out
+
+
+def _cluster_rows(projected: DataFrame, embedded: DataFrame, personas: unsup.Personas,
+                  density: unsup.DensityModel) -> DataFrame:
+    """The eleven cluster features of every applicant."""
     dists = personas.distances(F.col("projected"))
     km = projected.select(KEY, *[d.cast("float").alias(c) for d, c in zip(dists, KM_COLUMNS)],
                           unsup.nearest(dists).alias("KM_CLUSTER_ID"))
     dens = density.assign(embedded, "embedding").select(
         KEY, F.col("density_cluster").alias("HDBSCAN_CLUSTER_ID"),
         F.col("membership").cast("float").alias("HDBSCAN_PROB"))
-    clusters = km.join(dens, KEY).checkpoint()
-    _save_cluster_state(spark, root, projection, personas, embedding, density, clusters)
-    out = Fitted(root, state, matrix, projection, projected, personas, embedding, embedded, density, clusters)
-    _FITTED[cache_key] = out
-    return out
+    return km.join(dens, KEY)
 
 
 def _save_cluster_state(spark: SparkSession, root: str, projection: unsup.Projection,
@@ -115,12 +121,33 @@ def _save_cluster_state(spark: SparkSession, root: str, projection: unsup.Projec
         "landmark int, centre array<double>, basis array<double>, mean double") \
         .withColumn("sigma", F.lit(float(embedding.sigma))).coalesce(1).write.mode("overwrite").parquet(
             f"{root}/landmarks")
-    density.cells.withColumn("lo", F.array(*[F.lit(v) for v in density.lo])) \
-        .withColumn("width", F.array(*[F.lit(v) for v in density.width])) \
-        .write.mode("overwrite").parquet(f"{root}/density_cells")
+    density.cells.write.mode("overwrite").parquet(f"{root}/density_cells")
+    spark.createDataFrame([(density.lo, density.width)], "lo array<double>, width array<double>") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{root}/density_grid")
     clusters.write.mode("overwrite").parquet(f"{root}/cluster_features")
 
 
+def saved_cluster_features(spark: SparkSession, root: str, matrix: DataFrame) -> DataFrame:
+    """The eleven cluster features of new or known applicants, by the state saved in ``root``.
+
+    ``matrix`` holds the applicant key and the preprocessed ``features``. Nothing is fitted again,
+    so applicants that the state was fitted with get the same values as then.
+    """
+    def rows(name: str, order: str) -> list:
+        return spark.read.parquet(f"{root}/{name}").orderBy(order).collect()  # one row per component or centre
+
+    pca, land = rows("pca", "component"), rows("landmarks", "landmark")
+    projection = unsup.Projection(pca[0]["means"], [r["weights"] for r in pca],
+                                  [r["explained_variance_ratio"] for r in pca])
+    personas = unsup.Personas([r["centre"] for r in rows("personas", "cluster")], 0.0)
+    embedding = unsup.Embedding(np.array([r["centre"] for r in land]), land[0]["sigma"],
+                                np.array([r["mean"] for r in land]), np.array([r["basis"] for r in land]))
+    grid = spark.read.parquet(f"{root}/density_grid").first()
+    density = unsup.DensityModel(grid["lo"], grid["width"], spark.read.parquet(f"{root}/density_cells"))
+    projected = matrix.select(KEY, projection.apply(F.col("features")).alias("projected"))
+    return _cluster_rows(projected, unsup.embed_frame(projected, KEY, "projected", embedding), personas, density)
+
+
 def trained(spark: SparkSession, data_dir: str) -> Fitted:
     """Fit the enriched model matrix and the champion (once per session and data folder)."""
     f = fitted(spark, data_dir)

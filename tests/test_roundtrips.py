@@ -118,3 +118,10 @@ def test_density_clusters_hold_every_applicant(spark, sf0001):
     people = spark.read.parquet(os.path.join(sf0001, "application.parquet")).select("SK_ID_CURR").distinct()
     found = modeling.density_clusters(spark, sf0001)
     assert found.count() == people.count() == found.join(people, "SK_ID_CURR").count()
+
+
+def test_saved_cluster_state_gives_the_same_features(spark, sf0001):
+    known = modeling.fitted(spark, sf0001)
+    again = modeling.saved_cluster_features(spark, known.root, known.app_matrix.repartition(3))
+    want = {tuple(r) for r in known.clusters.collect()}
+    assert want and {tuple(r) for r in again.select(known.clusters.columns).collect()} == want
