@@ -10,6 +10,7 @@ nothing announces.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,9 +39,10 @@ FOUND = ("array<struct<start: long, end: long, before: string, value: string, af
 
 @dataclass(frozen=True)
 class Settings:
-    """``sample`` bounds how many findings of each label are learned from; a quarter of them only
-    calibrates the scores and sets the threshold, which keeps at least ``recall`` of the secrets."""
-    sample: int = 4_000
+    """All findings are learned from, in at most ``parts`` parts of ``share`` or more; a quarter of them
+    only calibrates the scores and sets the threshold, which keeps at least ``recall`` of the secrets."""
+    share: int = 8_000
+    parts: int = 32
     recall: float = 0.95
     width: int = 5
     filters: int = 32
@@ -101,14 +103,22 @@ def chance(total: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, settings: Settings) -> Network:
-    """Learn by gradient steps with per-weight rates (Adam)."""
-    draw = np.random.default_rng(7)
-    network = Network(draw.normal(0, 0.1, (settings.width, 256, settings.filters)), np.zeros(settings.filters + 1))
-    network.weights[:-1] = draw.normal(0, 0.1, settings.filters)
-    held = [(own, np.zeros_like(own), np.zeros_like(own)) for own in (network.filters, network.weights)]
-    step = 0
-    for _ in range(settings.passes):
+class Learner:
+    """A network that learns by gradient steps with per-weight rates (Adam)."""
+
+    def __init__(self, settings: Settings):
+        self.draw, self.step, self.rate = np.random.default_rng(7), 0, settings.rate
+        self.network = Network(self.draw.normal(0, 0.1, (settings.width, 256, settings.filters)), np.zeros(settings.filters + 1))
+        self.network.weights[:-1] = self.draw.normal(0, 0.1, settings.filters)
+        self.moments = [np.zeros_like(own) for own in (self.network.filters, self.network.weights) for _ in range(2)]
+
+    def arrays(self) -> list[np.ndarray]:
+        return [self.network.filters, self.network.weights, *self.moments]
+
+    def see(self, rows: np.ndarray, labels: np.ndarray) -> None:
+        """One pass over the rows."""
+        network, draw, (width, _, filters) = self.network, self.draw, self.network.filters.shape
+        held = [(network.filters, *self.moments[:2]), (network.weights, *self.moments[2:])]
         for own in np.array_split(draw.permutation(len(rows)), max(1, len(rows) // 128)):
             batch, label = rows[own].copy(), labels[own]
             moved = draw.random(len(batch)) < 0.5
@@ -120,31 +130,35 @@ def fit(rows: np.ndarray, labels: np.ndarray, settings: Settings) -> Network:
             slope = (chance(strongest @ network.weights[:-1] + network.weights[-1]) - label) / len(batch)
             back = slope[:, None] * network.weights[:-1] * (strongest > 0)
             slopes = np.zeros_like(network.filters), np.append(slope @ strongest, slope.sum())
-            for i in range(settings.width):
-                np.add.at(slopes[0][i], (np.take_along_axis(batch, place + i, 1), np.arange(settings.filters)), back)
-            step += 1
+            for i in range(width):
+                np.add.at(slopes[0][i], (np.take_along_axis(batch, place + i, 1), np.arange(filters)), back)
+            self.step += 1
             for (values, mean, square), found in zip(held, slopes):
                 mean += 0.1 * (found - mean)
                 square += 0.001 * (found * found - square)
-                values -= settings.rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return network
+                values -= self.rate * (mean / (1 - 0.9 ** self.step)) / (np.sqrt(square / (1 - 0.999 ** self.step)) + 1e-8)
 
 
-def calibrate(totals: np.ndarray, labels: np.ndarray, recall: float) -> tuple[float, float, float]:
+def calibrate(totals: np.ndarray, labels: np.ndarray, recall: float, counts: np.ndarray | None = None) -> tuple[float, float, float]:
     """Slope and offset that turn totals into probabilities, and the threshold for these.
 
-    That is 0.5, or as much lower as it takes to keep the ``recall``.
+    That is 0.5, or as much lower as it takes to keep the ``recall``. Each total counts once, or as
+    often as ``counts`` says.
     """
+    counts = np.ones(len(totals), np.int64) if counts is None else counts
     slope, offset = 1.0, 0.0
     x = np.stack([totals, np.ones_like(totals)], axis=1)
     # Targets a little inside 0 and 1 keep the curve finite when all findings are told apart.
-    target = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    bad, good = (labels * counts).sum(), ((1 - labels) * counts).sum()
+    target = np.where(labels == 1, (bad + 1) / (bad + 2), 1 / (good + 2))
     for _ in range(20):
         p = chance(x @ (slope, offset))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        slope, offset = (slope, offset) - np.linalg.solve(curve, x.T @ (p - target) + 1e-3 * np.array([slope - 1, offset]))
-    secrets = np.sort(chance(slope * totals[labels == 1] + offset))
-    return slope, offset, min(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        slope, offset = (slope, offset) - np.linalg.solve(curve, x.T @ (counts * (p - target)) + 1e-3 * np.array([slope - 1, offset]))
+    secrets = chance(slope * totals[labels == 1] + offset)
+    order = np.argsort(secrets)
+    lost = np.searchsorted(counts[labels == 1][order].cumsum(), int((1 - recall) * bad), side="right")
+    return slope, offset, min(0.5, float(secrets[order[lost]]))
 
 
 def learn(findings: DataFrame, settings: Settings = Settings()) -> dict | None:
@@ -152,15 +166,46 @@ def learn(findings: DataFrame, settings: Settings = Settings()) -> dict | None:
 
     None if there are fewer than eight findings of either label: then nothing can be learned.
     """
-    order = F.xxhash64("before", "value", "after")
-    drawn = pd.concat([findings.filter(F.col("label") == label).orderBy(order, "value", "before", "after")
-                       .limit(settings.sample).toPandas() for label in (0, 1)], ignore_index=True)
-    labels = drawn["label"].to_numpy(np.int64)
-    if min(labels.sum(), (1 - labels).sum()) < 8:
+    sizes = {row["label"]: row["count"] for row in findings.groupBy("label").count().collect()}
+    if min(sizes.get(0, 0), sizes.get(1, 0)) < 8:
         return None
-    rows, last = codes(drawn["before"], drawn["value"], drawn["after"]), np.arange(len(drawn)) % 4 == 3
-    network = fit(rows[~last], labels[~last], settings)
-    slope, offset, threshold = calibrate(network.totals(rows[last]), labels[last], settings.recall)
+    parts = min(settings.parts, -(-(sizes[0] + sizes[1]) // settings.share))
+    dealt = (findings.withColumn("order", F.xxhash64("before", "value", "after")).withColumn("part", F.pmod("order", F.lit(parts)))
+             .repartition(parts, "part").sortWithinPartitions("label", "order", "value", "before", "after")
+             .select("before", "value", "after", "label").checkpoint())
+    spark, learner = findings.sparkSession, Learner(settings)
+
+    def coded(frames: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A part's findings and labels, and which of them only calibrate."""
+        found = [(codes(x["before"], x["value"], x["after"]), x["label"].to_numpy(np.int64)) for x in frames]
+        rows, labels = map(np.concatenate, zip(*found)) if found else (np.zeros((0, 0), np.uint8), np.zeros(0, np.int64))
+        return rows, labels, np.arange(len(rows)) % 4 == 3
+
+    # Every part goes on from the same network; what they have learned is averaged after each pass.
+    for _ in range(settings.passes):
+        shared = spark.sparkContext.broadcast(learner)
+
+        def teach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows, labels, last = coded(frames)
+            if len(rows):
+                own = pickle.loads(pickle.dumps(shared.value))
+                own.see(rows[~last], labels[~last])
+                yield pd.DataFrame({"findings": [len(rows)], "learner": [pickle.dumps(own)]})
+
+        taught = dealt.mapInPandas(teach, "findings long, learner binary").collect()  # one row a part
+        learners, weights = [pickle.loads(row["learner"]) for row in taught], [row["findings"] for row in taught]
+        learner = learners[0]
+        for own, *others in zip(*[x.arrays() for x in learners]):
+            own[...] = np.average([own, *others], axis=0, weights=weights) if others else own
+    network = learner.network
+
+    def judged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, labels, last = coded(frames)
+        yield pd.DataFrame({"total": np.floor(network.totals(rows[last]) * 1000) / 1000, "label": labels[last]})
+
+    # Totals are counted in steps of a thousandth, so their number does not grow with the findings.
+    held = dealt.mapInPandas(judged, "total double, label long").groupBy("total", "label").count().orderBy("total", "label").toPandas()
+    slope, offset, threshold = calibrate(held["total"].to_numpy(), held["label"].to_numpy(), settings.recall, held["count"].to_numpy())
     return {"network": network, "slope": slope, "offset": offset, "threshold": threshold}
 
 

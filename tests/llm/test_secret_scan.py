@@ -65,6 +65,16 @@ def test_network_adds_secrets_that_no_rule_names(spark, frame):
     assert sum("learned" in found[i] for i in range(600)) <= 6
 
 
+def test_all_findings_count(spark):
+    """Where nothing tells made-up secrets from the rest, their chance is their share of all findings."""
+    draw = random.Random(5)
+    rows = [("the loan ", made_up(draw), " and", int(i % 4 == 0)) for i in range(18_000)]
+    findings = spark.createDataFrame(rows, "before string, value string, after string, label int")
+    model = secret_scan.learn(findings, secret_scan.Settings(passes=1))
+    totals = model["network"].totals(secret_scan.codes(*[[x[i] for x in rows[::20]] for i in range(3)]))
+    assert abs(secret_scan.chance(model["slope"] * totals + model["offset"]).mean() - 0.25) < 0.04
+
+
 def test_threshold_keeps_the_recall():
     draw = np.random.default_rng(1)
     labels = (draw.random(4000) < 0.3).astype(int)
