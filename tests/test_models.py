@@ -2,6 +2,7 @@
 
 import math
 import random
+import threading
 from itertools import combinations
 
 import numpy as np
@@ -145,3 +146,15 @@ def test_attributions_are_shapley_values_over_all_subsets(seed):
             want = sum((payment(tree, row, {*known, i}) - payment(tree, row, set(known))) / (n * math.comb(n - 1, size))
                        for size in range(n) for known in combinations(others, size))
             assert own[i] == pytest.approx(want, abs=1e-12)
+
+
+def test_candidates_are_fitted_side_by_side(spark, monkeypatch):
+    """Each fit waits until all have begun."""
+    begun = threading.Barrier(len(models.CANDIDATES), timeout=60)
+    monkeypatch.setattr(models, "fit_trees", lambda rows, params, seed: begun.wait())
+    monkeypatch.setattr(models, "predict", lambda model, rows: rows)
+    monkeypatch.setattr(models, "evaluate", lambda rows, name: spark.createDataFrame(
+        [(name, 0.5 + len(name) % 8 / 10, 0.0, 0.0, 0.0, 0.0)], "model_name string, auc double, gini double, ks double, pr_auc double, brier double"))
+    rows, champion, _ = models.train_candidates(spark.range(3), spark.range(3))
+    assert [r[0] for r in rows] == [name for name, _ in models.CANDIDATES]
+    assert champion == "forest"
