@@ -148,3 +148,25 @@ def test_feature_rankings_order_the_named_statistics(spark, sf001):
     for name, (size, highest_first) in audit.RANKINGS.items():
         rows = sorted((float(f"{-value if highest_first else value:.8e}"), variable) for variable, value in values[name] if value is not None)
         assert found[name] == [(rank, variable) for rank, (_, variable) in enumerate(rows[:size], 1)]
+
+
+def test_rank_correlation_ranks_columns_once_for_all_partners(spark):
+    draw = np.random.default_rng(3)
+    values = draw.integers(0, 40, (3000, 6)).astype(float)
+    values[:, 1] += values[:, 0]
+    values[draw.random(3000) < 0.3, 2:4] = np.nan  # both missing in the same rows
+    values[draw.random(3000) < 0.6, 4] = np.nan
+    values[:, 5] = 7
+    names = [f"c{i}" for i in range(6)]
+    frame = pd.DataFrame(values, columns=names)
+    rows = spark.createDataFrame(frame.astype(object).where(frame.notna(), None), ", ".join(f"{n} double" for n in names))
+    found = {(r.variable_a, r.variable_b): r for r in correlation.spearman_matrix(rows, names).collect()}
+    assert len(found) == 15
+    for (a, b), r in found.items():
+        both = frame[[a, b]].dropna()
+        assert r.n == len(both)
+        if "c5" in (a, b):
+            assert r.rho is None
+        else:
+            assert r.rho == pytest.approx(abs(both[a].rank().corr(both[b].rank())), abs=1e-12)
+    assert correlation._partner_sets(rows, 6) == [0, 0, 1, 1, 2, 0]
