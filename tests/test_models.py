@@ -158,3 +158,17 @@ def test_candidates_are_fitted_side_by_side(spark, monkeypatch):
     rows, champion, _ = models.train_candidates(spark.range(3), spark.range(3))
     assert [r[0] for r in rows] == [name for name, _ in models.CANDIDATES]
     assert champion == "forest"
+
+
+def test_starts_of_k_means_share_their_passes(spark):
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(10 * c, 1, (200, 3)) for c in range(4)])
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>")
+    fits = [x[[0, 250, 500]], x[[10, 700]]]
+    for centres, sums in zip(fits, unsupervised.assigned_sums(rows, "v", fits)):
+        far = ((x[:, None] - centres) ** 2).sum(axis=2)
+        for c in range(len(centres)):
+            own = far.argmin(axis=1) == c
+            assert sums[c] == pytest.approx([*x[own].sum(axis=0), own.sum(), far[own, c].sum()])
+    found = unsupervised.fit_personas(rows, "v", k=4, starts=3)
+    assert sorted(c[0] for c in found.centres) == pytest.approx([x[200 * c:200 * c + 200, 0].mean() for c in range(4)])
