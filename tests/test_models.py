@@ -172,3 +172,8 @@ def test_starts_of_k_means_share_their_passes(spark):
             assert sums[c] == pytest.approx([*x[own].sum(axis=0), own.sum(), far[own, c].sum()])
     found = unsupervised.fit_personas(rows, "v", k=4, starts=3)
     assert sorted(c[0] for c in found.centres) == pytest.approx([x[200 * c:200 * c + 200, 0].mean() for c in range(4)])
+
+
+def test_dense_cells_connect_by_sides_and_corners():
+    cells = [[0, 0, 0, 0, 0], [1, 1, 1, 1, 1], [1, 1, 1, 1, 2], [3, 1, 1, 1, 2], [7, 7, 7, 7, 7], [7, 7, 7, 7, 6]]
+    assert unsupervised.connected_labels(cells, [5, -3, 9, 4, 8, 2]) == [-3, -3, -3, 4, 2, 2]
