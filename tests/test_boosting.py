@@ -51,3 +51,15 @@ def test_search_keeps_its_rules(spark, sf001):
             assert low <= r.params[name] <= high
     again = modeling.tune_model(spark, sf001, trials=3).orderBy("trial").collect()
     assert [r.mean_auc for r in again] == [r.mean_auc for r in rows[:3]]
+
+
+def test_columns_of_two_bins_are_summed_over_their_ones(monkeypatch):
+    """The best cut is still found among all columns."""
+    draw = np.random.default_rng(7)
+    x = np.column_stack([draw.normal(size=400), draw.random(400) < 0.1, draw.random(400) < 0.05]).astype(float)
+    slope, curve, sizes, sums_by = np.where(x[:, 1] == 1, -1.0, 0.2), np.ones(400), [], boosting.sums_by
+    monkeypatch.setattr(boosting, "sums_by", lambda place, *rest: sizes.append(len(place)) or sums_by(place, *rest))
+    found = boosting.grow(boosting.binned(x), slope, curve, np.arange(400), np.arange(3), 1, 5)
+    for side in (x[:, 1] == 0, x[:, 1] == 1):
+        assert np.allclose(found[side], -slope[side].sum() / (side.sum() + 1))
+    assert int(x[:, 1:].sum()) in sizes
