@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import models, unsupervised
 from lendscope.plans import modeling
+from lendscope.session import dealt_out
+from lendscope.sources.tables import KEY
 
 
 @pytest.fixture(scope="module")
@@ -177,3 +179,10 @@ def test_starts_of_k_means_share_their_passes(spark):
 def test_dense_cells_connect_by_sides_and_corners():
     cells = [[0, 0, 0, 0, 0], [1, 1, 1, 1, 1], [1, 1, 1, 1, 2], [3, 1, 1, 1, 2], [7, 7, 7, 7, 7], [7, 7, 7, 7, 6]]
     assert unsupervised.connected_labels(cells, [5, -3, 9, 4, 8, 2]) == [-3, -3, -3, 4, 2, 2]
+
+
+def test_a_fit_gets_partitions_enough(spark):
+    rows = spark.range(9_000).withColumnRenamed("id", KEY).coalesce(1)
+    dealt = dealt_out(rows, KEY)
+    assert dealt.rdd.getNumPartitions() == 3 and sorted(r[0] for r in dealt.collect()) == list(range(9_000))
+    assert dealt_out(rows.where(f"{KEY} < 4000"), KEY).rdd.getNumPartitions() == 1
