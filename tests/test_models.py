@@ -186,3 +186,14 @@ def test_a_fit_gets_partitions_enough(spark):
     dealt = dealt_out(rows, KEY)
     assert dealt.rdd.getNumPartitions() == 3 and sorted(r[0] for r in dealt.collect()) == list(range(9_000))
     assert dealt_out(rows.where(f"{KEY} < 4000"), KEY).rdd.getNumPartitions() == 1
+
+
+def test_drivers_are_worked_out_once(spark, monkeypatch):
+    fitted, asked = modeling.Fitted("", *[None] * 9), []
+    monkeypatch.setattr(modeling, "trained", lambda *_: fitted)
+    monkeypatch.setattr(models, "load_trees", lambda *_: None)
+    monkeypatch.setattr(models, "top_drivers", lambda *_: asked.append(1) or spark.createDataFrame(
+        [(1, [("age", 0.5), ("income", 0.2)])], f"{KEY} long, top_risk_drivers array<struct<feature:string,shap_impact:double>>"))
+    assert modeling.reason_codes(spark, "").count() == 1
+    assert modeling.reason_query(spark, "").first()["query"].endswith("age, income")
+    assert len(asked) == 1
