@@ -107,10 +107,10 @@ def test_drift_share_matches_tests(spark, sf001):
 
 def test_changed_tables_are_another_version(spark, sf0001, tmp_path):
     for name in tables.RAW_TABLES:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     before = tables.data_version(spark, str(tmp_path))
     assert tables.data_version(spark, str(tmp_path)) == before
-    shutil.copy(os.path.join(sf0001, "bureau.parquet"), tmp_path / "application.parquet")
+    shutil.copyfile(os.path.join(sf0001, "bureau.parquet"), tmp_path / "application.parquet")
     assert tables.data_version(spark, str(tmp_path)) != before
 
 
