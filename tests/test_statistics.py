@@ -6,9 +6,12 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lendscope.functions.distributions import chi2_upper, f_upper, t_two_sided
+from lendscope.functions.matrices import whole_groups
 from lendscope.operators import correlation
 from lendscope.plans import audit
 
@@ -170,3 +173,23 @@ def test_rank_correlation_ranks_columns_once_for_all_partners(spark):
         else:
             assert r.rho == pytest.approx(abs(both[a].rank().corr(both[b].rank())), abs=1e-12)
     assert correlation._partner_sets(rows, 6) == [0, 0, 1, 1, 2, 0]
+
+
+def test_rank_correlation_never_broadcasts_its_rows(spark):
+    """Rows unfolded by column are many times larger than their source, so the driver must not gather them."""
+    names = [f"c{i}" for i in range(8)]
+    rows = spark.range(30_000).select(*[((F.col("id") * (i + 3)) % 11).cast("double").alias(c) for i, c in enumerate(names)])
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "2m")
+    try:
+        found = correlation.spearman_matrix(rows, names).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert len(found) == 28 and all(r.n == 30_000 for r in found)
+
+
+def test_groups_stay_whole_across_batches():
+    batches = [pa.RecordBatch.from_pydict({"key": keys}) for keys in ([1, 1, 2], [], [2, 2], [2, 3], [4])]
+    assert [b.column(0).to_pylist() for b in whole_groups(iter(batches))] == [[1, 1], [2, 2, 2, 2], [3], [4]]
+    assert list(whole_groups(iter([]))) == []
