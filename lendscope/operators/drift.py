@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions import distributions as dist
 from lendscope.functions import ranks
+from lendscope.operators.significance import chi_square_of_counts
 
 ALPHA = 0.05
 DISTANCE_LIMIT = 0.1
@@ -52,15 +53,26 @@ def dataset_summary(stacked: DataFrame) -> DataFrame:
         F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "mean", "std", "min", "max")
 
 
-def _numeric_long(stacked: DataFrame) -> DataFrame:
-    return stacked.where((F.col("kind") == "numeric") & F.col("num").isNotNull()).select(
-        F.col("field").alias("variable"), F.col("num").alias("value"),
-        (F.col("side") == "current").cast("int").alias("_cur"))
+def side_counts(stacked: DataFrame) -> DataFrame:
+    """``(field, kind, num, text, n_good, n_bad)``: how many baseline and current rows hold each value.
 
+    The tests read these counts several times, so they are worked out once (reliable checkpoint); reading
+    and checking the requests costs far more than the tests themselves.
+    """
+    return (stacked.where(F.col("num").isNotNull() | F.col("text").isNotNull()).groupBy("field", "kind", "num", "text")
+            .agg(F.count_if(F.col("side") != "current").alias("n_good"), F.count_if(F.col("side") == "current").alias("n_bad"))
+            .checkpoint())
+
+
+def _running(counts: DataFrame) -> DataFrame:
+    numeric = counts.where((F.col("kind") == "numeric") & F.col("num").isNotNull()).select(
+        F.col("field").alias("variable"), F.col("num").alias("value"), "n_bad", "n_good")
+    return ranks.with_running(numeric, ("n_bad", "n_good"), ranks.default_ranges(numeric))
 
-def numeric_running(stacked: DataFrame) -> DataFrame:
-    """Materialised running counts of numeric values split by side (current = 1)."""
-    return ranks.class_running(_numeric_long(stacked), "_cur")
+
+def numeric_running(stacked: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Materialised running counts of numeric values split by side (``n_bad``: current)."""
+    return _running(counts if counts is not None else side_counts(stacked)).checkpoint()
 
 
 def ks_tests(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
@@ -76,14 +88,11 @@ def ks_tests(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
                     dist.ks_pvalue(lam).alias("p_value"))
 
 
-def _category_counts(stacked: DataFrame) -> DataFrame:
-    return (stacked.where((F.col("kind") == "string") & F.col("text").isNotNull())
-            .groupBy("field", "side", "text").agg(F.count(F.lit(1)).alias("o")))
-
-
-def categorical_tests(stacked: DataFrame) -> DataFrame:
-    """z-test for two-valued string fields, chi-square for the others."""
-    counts = _category_counts(stacked)
+def categorical_tests(sides_of_values: DataFrame) -> DataFrame:
+    """z-test for two-valued string fields, chi-square for the others, from :func:`side_counts`."""
+    each = F.array(*[F.struct(F.lit(side).alias("side"), F.col(n).alias("o")) for side, n in (("baseline", "n_good"), ("current", "n_bad"))])
+    counts = (sides_of_values.where((F.col("kind") == "string") & F.col("text").isNotNull())
+              .select("field", "text", F.inline(each)).where(F.col("o") > 0))
     values = counts.groupBy("field").agg(F.count_distinct("text").alias("_values"), F.min("text").alias("_first"))
     sides = counts.groupBy("field", "side").agg(F.sum("o").alias("_n"))
     # Two-proportion z on the first value in code-point order, pooled variance.
@@ -102,20 +111,17 @@ def categorical_tests(stacked: DataFrame) -> DataFrame:
     ztests = z_in.select("field", F.lit("z").alias("test"), z.alias("statistic")).withColumn(
         "p_value", dist.normal_pvalue(F.col("statistic")))
     # Chi-square on the side-by-value table (zero cells included).
-    from lendscope.operators.significance import chi_square
     many = values.where(F.col("_values") != 2).select("field")
-    cat_long = (stacked.where((F.col("kind") == "string") & F.col("text").isNotNull())
-                .join(F.broadcast(many), "field")
-                .select(F.col("field").alias("variable"), F.col("text").alias("category"),
-                        (F.col("side") == "current").cast("int").alias("_side")))
-    chi = chi_square(cat_long, "_side").select(
+    chi = chi_square_of_counts(counts.join(F.broadcast(many), "field").select(
+        F.col("field").alias("variable"), F.col("text").alias("category"), "side", "o"), "side").select(
         F.col("variable").alias("field"), F.lit("chi_square").alias("test"),
         F.col("chi2").alias("statistic"), "p_value")
     return ztests.unionByName(chi)
 
 
-def drift_tests(stacked: DataFrame, running: DataFrame | None = None) -> DataFrame:
-    tests = ks_tests(stacked, running).unionByName(categorical_tests(stacked))
+def drift_tests(stacked: DataFrame, running: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
+    counts = counts if counts is not None else side_counts(stacked)
+    tests = ks_tests(stacked, running if running is not None else _running(counts)).unionByName(categorical_tests(counts))
     return tests.withColumn("drifted", F.col("p_value") < ALPHA)
 
 

@@ -66,3 +66,21 @@ def test_sample_n_exact_size_and_repeatable(spark):
     b = sampling.sample_n(df.repartition(3), 1000).collect()
     assert len(a) == 1000 and sorted(a) == sorted(b)
     assert sampling.sample_n(df.limit(10), 1000).count() == 10
+
+
+def test_drift_tests_read_their_rows_once(spark):
+    """Rows come from parsed and checked requests, which cost much more than the tests."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [("baseline" if i % 3 else "current", field, kind, float(i % 7) if kind == "numeric" else None,
+             None if kind == "numeric" else "xyz"[i % values])
+            for i in range(60) for field, kind, values in (("n", "numeric", 0), ("two", "string", 2), ("three", "string", 3))]
+    schema = "side string, field string, kind string, num double, text string"
+    tests = drift.drift_tests(spark.createDataFrame(rows, schema).mapInPandas(watched, schema))
+    assert {r["field"]: r["test"] for r in tests.collect()} == {"n": "ks", "two": "z", "three": "chi_square"}
+    assert seen.value == len(rows)
