@@ -83,4 +83,5 @@ def test_drift_tests_read_their_rows_once(spark):
     schema = "side string, field string, kind string, num double, text string"
     tests = drift.drift_tests(spark.createDataFrame(rows, schema).mapInPandas(watched, schema))
     assert {r["field"]: r["test"] for r in tests.collect()} == {"n": "ks", "two": "z", "three": "chi_square"}
+    assert drift.drift_share(tests).first()["fields_tested"] == 3
     assert seen.value == len(rows)
