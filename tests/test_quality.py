@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lendscope.operators import quality
 from lendscope.plans import audit, ingest
 from lendscope.sources.tables import RAW_TABLES
 
@@ -105,3 +106,14 @@ def test_csv_scan_with_declared_schema(spark, sf0001, tmp_path):
     back = read_csv_table(spark, path, "bureau")
     assert back.schema == src.schema
     assert sorted(back.collect()) == sorted(src.collect())
+
+
+def test_sparse_or_constant_flags_the_columns_of_the_full_report(spark):
+    rows = [(i, i % 2, 7.0, None if i else 5.0, float(i % 3), "a", "ab"[i % 2], None, float("nan") if i % 2 else 1.0)
+            for i in range(40)]
+    table = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET long, constant double, sparse double, varied double, "
+                                        "one_word string, words string, empty string, one_or_nan double")
+    for df in (table, table.limit(0)):
+        report = quality.drop_sparse_constant(df).where("dropped").collect()
+        assert set(quality.sparse_or_constant(df)) == {r["column_name"] for r in report}
+    assert quality.sparse_or_constant(table) == ["constant", "sparse", "one_word", "empty", "one_or_nan"]
